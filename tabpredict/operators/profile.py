@@ -152,3 +152,50 @@ def duplicate_counts(df: DataFrame, key: Sequence[str], table_name: str) -> Data
     keys = per_key.agg(F.count(F.lit(1)).alias("key_groups"), F.count_if(F.col("_c") > 1).alias("repeated_keys"))
     out = rows.join(distinct_rows, how="inner", on=F.lit(True)).join(keys, how="inner", on=F.lit(True))
     return out.select(F.lit(table_name).alias("table_name"), "rows", "distinct_rows", "key_groups", "repeated_keys")
+
+
+def describe_column(df: DataFrame, col: str, probs: Sequence[float] = (0.05, 0.10, 0.25, 0.50, 0.75, 0.90, 0.95),
+                    extremes: int = 5) -> DataFrame:
+    """n, missing, distinct, mean, Gini mean difference, tail quantiles and extreme distinct values.
+
+    Values are first counted (one row per distinct value), then running counts
+    over the sorted distinct values give every rank-based statistic: the
+    quantiles, the Gini mean difference as sum x_(k) (2k - n - 1), and the
+    lowest and highest distinct values.
+    """
+    from tabpredict.operators.ordered import interpolated_position, running_sums
+    vals = df.select(F.col(col).cast("double").alias("_v"))
+    counts = (vals.where(F.col("_v").isNotNull()).groupBy("_v").agg(F.count(F.lit(1)).alias("_m"))
+              .withColumn("_one", F.lit(1)))
+    basic = vals.agg(F.count("_v").alias("n"), F.sum(F.col("_v").isNull().cast("long")).alias("missing"),
+                     F.avg("_v").alias("mean"))
+    distinct = counts.agg(F.count(F.lit(1)).alias("distinct"))
+    head = basic.join(distinct, on=F.lit(True), how="inner").withColumn("_g", F.lit(0))
+    prefix = running_sums(counts, "_v", ["_m", "_one"]).withColumn("_g", F.lit(0)).join(head, on="_g", how="inner")
+    cum, before = F.col("_m_cum"), F.col("_m_cum") - F.col("_m")
+    aggs = [F.first("n").alias("n"), F.first("missing").alias("missing"), F.first("distinct").alias("distinct"),
+            F.first("mean").alias("mean"),
+            F.sum(F.col("_v") * F.col("_m") * (2 * before + F.col("_m") - F.col("n"))).alias("_gsum")]
+    names = []
+    for i, p in enumerate(probs):
+        lo, hi, _ = interpolated_position(F.col("n"), p)
+        aggs.append(F.max(F.when((before < lo) & (lo <= cum), F.col("_v"))).alias(f"_lo{i}"))
+        aggs.append(F.max(F.when((before < hi) & (hi <= cum), F.col("_v"))).alias(f"_hi{i}"))
+        names.append(f"p{int(round(p * 100)):02d}")
+    aggs.append(F.sort_array(F.collect_list(F.when(F.col("_one_cum") <= extremes, F.col("_v")))).alias("lowest"))
+    aggs.append(F.sort_array(F.collect_list(
+        F.when(F.col("_one_cum") > F.col("distinct") - extremes, F.col("_v")))).alias("highest"))
+    picked = prefix.groupBy("_g").agg(*aggs)
+    outs = []
+    for i, name in enumerate(names):
+        _, _, frac = interpolated_position(F.col("n"), probs[i])
+        outs.append((F.col(f"_lo{i}") + frac * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(name))
+    gmd = F.when(F.col("n") >= 2, 2 * F.col("_gsum") / (F.col("n") * (F.col("n") - 1)))
+    result = picked.select(F.lit(col).alias("column_name"), "n", "missing", "distinct", "mean", gmd.alias("gmd"),
+                           *outs, "lowest", "highest")
+    empty = head.select(F.lit(col).alias("column_name"), "n", "missing", "distinct", "mean",
+                        F.lit(None).cast("double").alias("gmd"),
+                        *[F.lit(None).cast("double").alias(nm) for nm in names],
+                        F.array().cast("array<double>").alias("lowest"),
+                        F.array().cast("array<double>").alias("highest")).where(F.col("n") == 0)
+    return result.unionByName(empty)

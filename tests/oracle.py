@@ -43,6 +43,17 @@ def _norm(v):
     return v
 
 
+def _sort_key(v):
+    if hasattr(v, "__len__") and not isinstance(v, str):
+        return (2, str(list(v)))
+    v = _norm(v)
+    if v is None:
+        return (0, "")
+    if isinstance(v, str):
+        return (1, v)
+    return (1, v)
+
+
 def _same(a, b, tol: float) -> bool:
     a, b = _norm(a), _norm(b)
     if a is None or b is None:
@@ -77,7 +88,7 @@ def compare(spark_df, sql: str, folder: str, key: list[str] | None = None, tol:
         tmp = df.copy()
         sort_cols = []
         for c in cols:
-            tmp[f"__{c}"] = tmp[c].map(lambda v: (0, "") if _norm(v) is None else (1, str(_norm(v))) if isinstance(_norm(v), str) else (1, _norm(v)))
+            tmp[f"__{c}"] = tmp[c].map(_sort_key)
             sort_cols.append(f"__{c}")
         tmp = tmp.sort_values(sort_cols, kind="mergesort").drop(columns=sort_cols).reset_index(drop=True)
         return tmp
