@@ -44,30 +44,51 @@ def range_buckets(df: DataFrame, order_col: str, buckets: int | None = None, out
     return bucketizer.transform(with_src).withColumn(out_col, F.col(out_col).cast("int")).drop(tmp)
 
 
-def running_sums(df: DataFrame, order_col: str, sum_cols: Sequence[str], by: Sequence[str] = (),
-                 buckets: int | None = None) -> DataFrame:
-    """Inclusive running sums of ``sum_cols`` in ascending ``order_col`` within ``by``.
-
-    ``df`` must hold one row per (by, order_col) -- collapse repeats with a
-    ``groupBy`` first. Adds ``<col>_cum`` (sum over keys <= this one) for every
-    summed column. Work is spread over ``buckets`` ranges of the key.
+def running_sums(df: DataFrame, order_col: str | Sequence[str], sum_cols: Sequence[str], by: Sequence[str] = (),
+                 buckets: int | None = None, prev_col: str | None = None) -> DataFrame:
+    """Inclusive running sums of ``sum_cols`` in ascending key order within ``by``.
+
+    ``order_col`` is one column or a list (ranges are cut on the first); the
+    full key must be unique within ``by`` -- collapse repeats with a
+    ``groupBy`` first. Adds ``<col>_cum`` (sum over keys <= this one) for each
+    summed column and, with ``prev_col``, the previous key's first column
+    (NULL for the first key). Work is spread over ``buckets`` ranges of the key;
+    only the per-range totals, a table bounded by the range count, cross
+    range boundaries.
     """
     by = list(by)
-    bucketed = range_buckets(df, order_col, buckets)
-    totals = bucketed.groupBy(*by, "_bucket").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
+    keys = [order_col] if isinstance(order_col, str) else list(order_col)
+    first = keys[0]
+    bucketed = range_buckets(df, first, buckets)
+    totals = bucketed.groupBy(*by, "_bucket").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols],
+                                                 F.max(first).alias("_bmax"))
     w_off = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    w_lag = Window.partitionBy(*by).orderBy("_bucket")
     offsets = totals.select(
         *by, "_bucket",
-        *[F.coalesce(F.sum(f"_tot_{c}").over(w_off), F.lit(0)).alias(f"_off_{c}") for c in sum_cols])
+        *[F.coalesce(F.sum(f"_tot_{c}").over(w_off), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
+        F.lag("_bmax").over(w_lag).alias("_prev_bmax"))
     joined = bucketed.join(offsets, on=[*by, "_bucket"], how="left")
-    w_in = (Window.partitionBy(*by, "_bucket").orderBy(order_col)
-            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    w_order = Window.partitionBy(*by, "_bucket").orderBy(*keys)
+    w_in = w_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    extra = []
+    if prev_col:
+        extra.append(F.coalesce(F.lag(first).over(w_order), F.col("_prev_bmax")).alias(prev_col))
     return joined.select(
         *[c for c in bucketed.columns if c != "_bucket"],
         *[(F.col(f"_off_{c}") + F.sum(c).over(w_in)).alias(f"{c}_cum") for c in sum_cols],
+        *extra,
     )
 
 
+def exact_ranks(df: DataFrame, order_cols: Sequence[str], by: Sequence[str] = (), out_col: str = "rank",
+                buckets: int | None = None) -> DataFrame:
+    """1-based ranks in ascending ``order_cols`` within ``by``; the key must be unique within ``by``."""
+    ones = df.withColumn("_one", F.lit(1).cast("long"))
+    ranked = running_sums(ones, list(order_cols), ["_one"], by=by, buckets=buckets)
+    return ranked.withColumnRenamed("_one_cum", out_col).drop("_one")
+
+
 def interpolated_position(n: Column, p: float) -> tuple[Column, Column, Column]:
     """Positions for the linearly interpolated quantile of n sorted values.
 
