@@ -75,7 +75,7 @@ def running_sums(df: DataFrame, order_col: str | Sequence[str], sum_cols: Sequen
     if prev_col:
         extra.append(F.coalesce(F.lag(first).over(w_order), F.col("_prev_bmax")).alias(prev_col))
     return joined.select(
-        *[c for c in bucketed.columns if c != "_bucket"],
+        *[F.col("`" + c.replace("`", "``") + "`") for c in bucketed.columns if c != "_bucket"],
         *[(F.col(f"_off_{c}") + F.sum(c).over(w_in)).alias(f"{c}_cum") for c in sum_cols],
         *extra,
     )
@@ -131,3 +131,18 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], by: S
         outs.append((F.col(f"_lo{i}") + frac * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(name))
     result = picked.select(*by, "n", *outs)
     return result.drop("_all") if whole else result
+
+
+def order_statistic(df: DataFrame, value_col: str, k: int | Column, by: Sequence[str] = (),
+                    name: str = "value", buckets: int | None = None) -> DataFrame:
+    """The k-th smallest non-NULL value (1-based, repeats counted) within each group."""
+    whole = not by
+    by = list(by) or ["_all"]
+    src = df.withColumn("_all", F.lit(0)) if whole else df
+    vals = src.where(F.col(value_col).isNotNull()).select(*by, F.col(value_col).cast("double").alias("_v"))
+    counts = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_m"))
+    prefix = running_sums(counts, "_v", ["_m"], by=by, buckets=buckets)
+    kk = F.lit(k) if isinstance(k, int) else k
+    hit = (F.col("_m_cum") - F.col("_m") < kk) & (kk <= F.col("_m_cum"))
+    result = prefix.groupBy(*by).agg(F.max(F.when(hit, F.col("_v"))).alias(name))
+    return result.drop("_all") if whole else result
