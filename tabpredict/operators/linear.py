@@ -316,21 +316,52 @@ def _logit_pass(df: DataFrame, cols: list[str], label: str, beta: np.ndarray) ->
     return info, score, float(s[q * q + q]), float(m[q * q + q + 1]), int(s[q * q + q + 2])
 
 
+def single_class_levels(df: DataFrame, label: str, dummies: Sequence[str]) -> list[str]:
+    """Dummy columns (and the baseline, all dummies 0) whose rows hold only one class of the label.
+
+    Such a level separates the classes, so the logit optimum does not exist.
+    One aggregation; the result is bounded by the number of levels.
+    """
+    dummies = list(dummies)
+    y = F.col(label).cast("double")
+    aggs = []
+    for i, d in enumerate(dummies):
+        on = F.col(f"`{d}`") == 1
+        aggs += [F.count_if(on).alias(f"n{i}"), F.sum(F.when(on, y)).alias(f"p{i}")]
+    base = F.lit(True)
+    for d in dummies:
+        base = base & (F.col(f"`{d}`") == 0)
+    aggs += [F.count_if(base).alias("nb"), F.sum(F.when(base, y)).alias("pb")]
+    row = df.where(y.isNotNull()).agg(*aggs).first()
+    out = []
+    for i, d in enumerate(dummies):
+        n, p = row[f"n{i}"], row[f"p{i}"] or 0.0
+        if n and (p == 0 or p == n):
+            out.append(d)
+    if row["nb"] and ((row["pb"] or 0.0) == 0 or row["pb"] == row["nb"]):
+        out.append("(baseline)")
+    return out
+
+
 def fit_logit(df: DataFrame, label: str, terms: Sequence[str], max_iter: int = 50, tol: float = 1e-10,
-              separation_eta: float = 30.0) -> LogitFit:
+              separation_eta: float = 20.0, factor_dummies: Sequence[str] = ()) -> LogitFit:
     """Binomial GLM with a logistic link by Newton-Raphson (IRLS); one distributed pass per step.
 
     Aliased columns are removed first (in order). The fit is reported as not
-    existing when the iterations diverge or fitted probabilities reach 0 or 1
-    numerically (|eta| above ``separation_eta``), the mark of separation.
+    existing when a factor level holds a single class (``factor_dummies``),
+    when the iterations diverge, or when fitted probabilities reach 0 or 1
+    numerically (|eta| above ``separation_eta``): the marks of separation.
     """
     terms = list(terms)
-    _, g = gram(df, terms)[None]
-    names = [INTERCEPT] + terms
-    aliased = set(aliased_columns(g, names))
-    kept = [t for t in terms if t not in aliased]
-    design = df.select(*[F.col(f"`{t}`") for t in kept], F.col(label)).persist(StorageLevel.MEMORY_AND_DISK)
+    design = df.select(*[F.col(f"`{t}`").cast("double").alias(t) for t in terms],
+                       F.col(label).cast("double").alias(label)).dropna().persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        _, g = gram(design, terms)[None]
+        names = [INTERCEPT] + terms
+        aliased = set(aliased_columns(g, names))
+        kept = [t for t in terms if t not in aliased]
+        if factor_dummies and single_class_levels(design, label, [d for d in factor_dummies if d in kept]):
+            return LogitFit([INTERCEPT] + kept, None, None, False, True, 0, sorted(aliased))
         beta = np.zeros(len(kept) + 1)
         dev_old = math.inf
         converged = False
@@ -445,6 +476,90 @@ def lasso_path(g: np.ndarray, n: int, lambdas: Sequence[float], tol: float = 1e-
     return np.asarray(lambdas, dtype=float), slopes, np.asarray(intercepts), active
 
 
+def _penalized_quadratic(info: np.ndarray, score: np.ndarray, gamma0: np.ndarray, penalty: float,
+                         active: np.ndarray, tol: float = 1e-13, max_iter: int = 10000) -> np.ndarray:
+    """Coordinate descent for  1/2 d'I d - s'd + penalty sum_{j>0} |gamma0_j + d_j|  over the new gamma.
+
+    ``info`` and ``score`` are the information matrix and score of the
+    log-likelihood at ``gamma0`` (intercept first, unpenalised).
+    """
+    g = gamma0.copy()
+    q = len(g)
+    for _ in range(max_iter):
+        delta = 0.0
+        for j in range(q):
+            if j > 0 and not active[j - 1]:
+                g[j] = 0.0
+                continue
+            ijj = info[j, j]
+            if ijj <= 0:
+                continue
+            r = score[j] - info[j] @ (g - gamma0) + ijj * (g[j] - gamma0[j]) + ijj * gamma0[j]
+            new = r / ijj if j == 0 else np.sign(r) * max(abs(r) - penalty, 0.0) / ijj
+            delta = max(delta, abs(new - g[j]) * math.sqrt(ijj))
+            g[j] = new
+        if delta < tol:
+            break
+    return g
+
+
+def fit_lasso_logit(df: DataFrame, label: str, terms: Sequence[str], lam: float, max_iter: int = 100,
+                    tol: float = 1e-10) -> tuple[float, np.ndarray, bool]:
+    """L1-penalised logistic regression: minimises mean deviance / 2 + lam x sum |b_j|.
+
+    Features are standardised by mean and population sd (constant ones get
+    0); the intercept is unpenalised. Proximal Newton: every step is one
+    distributed pass giving the information matrix and score (p x p, bounded
+    by the design width); the penalised quadratic model is then solved on the
+    driver by coordinate descent, with step halving if the objective rises.
+    Returns intercept, slopes on the original scale, and whether it converged.
+    """
+    terms = list(terms)
+    rows = df.select(*[F.col(f"`{t}`").cast("double").alias(t) for t in terms],
+                     F.col(label).cast("double").alias(label)).dropna().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n, g = gram(rows, terms)[None]
+        if n == 0:
+            return float("nan"), np.zeros(len(terms)), False
+        mean = g[0, 1:] / n
+        var = np.maximum(np.diag(g)[1:] / n - mean * mean, 0.0)
+        sd = np.sqrt(var)
+        active = sd > 1e-12 * np.maximum(1.0, np.abs(mean))
+        scale = np.where(active, sd, 1.0)
+        q = len(terms) + 1
+        # [1, z] = [1, x] A  with  z_j = (x_j - m_j) / s_j
+        a = np.eye(q)
+        a[0, 1:] = -mean / scale
+        a[1:, 1:] = np.diag(1.0 / scale)
+
+        def to_x(gamma: np.ndarray) -> np.ndarray:
+            return a @ gamma
+
+        gamma = np.zeros(q)
+        objective_old = math.inf
+        converged = False
+        last = None
+        for _ in range(max_iter):
+            beta = to_x(gamma)
+            info, score, dev, _, m = _logit_pass(rows, terms, label, beta)
+            objective = dev / (2 * m) + lam * float(np.sum(np.abs(gamma[1:])))
+            if objective > objective_old + 1e-12 * abs(objective_old) and last is not None:
+                gamma = (gamma + last) / 2
+                continue
+            if abs(objective_old - objective) <= tol * (abs(objective) + 1e-3):
+                converged = True
+                break
+            objective_old = objective
+            last = gamma
+            info_z = a.T @ info @ a / m
+            score_z = a.T @ score / m
+            gamma = _penalized_quadratic(info_z, score_z, gamma, lam, active)
+        beta = to_x(gamma)
+        return float(beta[0]), np.where(active, beta[1:], 0.0), converged
+    finally:
+        rows.unpersist()
+
+
 def lasso_table(terms: Sequence[str], intercept: float, slopes: np.ndarray, spark) -> DataFrame:
     rows = [(INTERCEPT, float(intercept))] + [(t, float(b)) for t, b in zip(terms, slopes)]
     return spark.createDataFrame(rows, "term string, coefficient double")
