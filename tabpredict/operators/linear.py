@@ -592,10 +592,12 @@ def loess_grid(df: DataFrame, x: str, y: str, span: float = 0.9, points: int = 8
     pairs = pairs.withColumn("_d", F.abs(F.col("_x") - F.col("gx")))
     radius = order_statistic(pairs, "_d", q, by=["grid_index"], name="_radius")
     joined = pairs.join(radius, on="grid_index", how="inner")
-    u = F.col("_x") - F.col("gx")
     ratio = F.when(F.col("_radius") > 0, F.col("_d") / F.col("_radius")).otherwise(F.lit(0.0))
-    w = F.when(F.col("_d") <= F.col("_radius"), F.pow(1 - F.pow(ratio, 3), 3)).otherwise(F.lit(0.0))
-    mom = joined.groupBy("grid_index").agg(
+    weighted = joined.select(
+        "grid_index", "gx", "_y", (F.col("_x") - F.col("gx")).alias("_u"),
+        F.when(F.col("_d") <= F.col("_radius"), F.pow(1 - F.pow(ratio, 3), 3)).otherwise(F.lit(0.0)).alias("_w"))
+    u, w = F.col("_u"), F.col("_w")
+    mom = weighted.groupBy("grid_index").agg(
         F.first("gx").alias("x"),
         *[F.sum(w * F.pow(u, k)).alias(f"s{k}") for k in range(5)],
         *[F.sum(w * F.pow(u, k) * F.col("_y")).alias(f"t{k}") for k in range(3)])

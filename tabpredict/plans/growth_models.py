@@ -143,3 +143,152 @@ def lasso_logit_path(spark: SparkSession, folder: str) -> DataFrame:
         rows.append((float(lam), float(b0), int(sum(1 for b in slopes if b != 0)), ok))
     return spark.createDataFrame(rows, "penalty double, intercept double, nonzero int, converged boolean")
 
+
+
+# --------------------------------------------------------------------------- trees and forests
+
+TREE_NUMERIC = ["sales_mil_log", "d1_ln_fat_mod", "profit_loss_year_pl", "ind2_cat", "urban_m"]
+TREE_FACTORS = ["region_m"]
+SEED = 20240101
+FP_COST, FN_COST = 1000.0, 5000.0
+# Probability forest grid: features tried per split and minimum rows per child.
+PROB_FOREST_MTRY = (2, 3)
+PROB_FOREST_MIN_NODE = (10, 15)
+FOREST_TREES, FOREST_DEPTH = 100, 10
+VOTE_TREES = 101
+
+
+def tree_design(sample: DataFrame, levels: dict | None = None, keep=("comp_id", "label")):
+    """Tree inputs: numeric predictors (industry and urban codes as numbers) and region dummies, as a vector."""
+    from tabpredict.operators.trees import assemble
+    complete = sample.dropna(subset=["label", *TREE_NUMERIC, *TREE_FACTORS])
+    levels = levels or {f: sorted_levels(complete, f) for f in TREE_FACTORS}
+    design = design_matrix(complete, TREE_NUMERIC, levels, keep=[k for k in keep if k in complete.columns])
+    return assemble(design.frame.withColumn("label", F.col("label").cast("double")), design.terms), design.terms, \
+        design.factor_levels
+
+
+def split_growth(spark: SparkSession, folder: str, p: float = 0.8, k: int = 5) -> DataFrame:
+    """Growth sample with a class-stratified 80% training flag and k stratified folds on training rows."""
+    from tabpredict.operators.sampling import assign_folds, stratified_split
+    sample = growth_sample(spark, folder).checkpoint()
+    split = stratified_split(sample, "comp_id", "label", p, SEED)
+    train = assign_folds(split.where("train = 1"), "comp_id", k, SEED + 2, strata=["label"])
+    return train.unionByName(split.where("train = 0").withColumn("fold", F.lit(-1))).checkpoint()
+
+
+def fit_tree_classifier(spark: SparkSession, folder: str, min_leaf: int = 100, cp: float = 0.0028,
+                        max_depth: int = 10) -> DataFrame:
+    """Classification tree of future fast growth as rules: leaves of at least 100 firms, pruned at cp 0.0028.
+
+    MLlib grows the tree with every child holding at least ``min_leaf`` rows;
+    weakest-link pruning on misclassification risk then removes splits that
+    improve the risk by less than ``cp`` times the root risk per leaf.
+    """
+    from pyspark.ml.classification import DecisionTreeClassifier
+
+    from tabpredict.operators.trees import node_tables, prune_by_complexity, rule_rows
+    data, names, _ = tree_design(growth_sample(spark, folder))
+    model = DecisionTreeClassifier(labelCol="label", featuresCol="features", minInstancesPerNode=min_leaf,
+                                   maxDepth=max_depth, maxBins=64, impurity="gini", seed=SEED).fit(data)
+    tree = node_tables(model, spark, value="class_share")[0]
+    keep, collapsed = prune_by_complexity(tree, cp)
+    rows = rule_rows(tree, names, keep, collapsed)
+    return spark.createDataFrame(rows, "node int, rule string, n long, positive_rate double, predicted int")
+
+
+def _prob_forest(mtry=None, min_node=None, trees: int = FOREST_TREES):
+    from pyspark.ml.classification import RandomForestClassifier
+    rf = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=trees, maxDepth=FOREST_DEPTH,
+                                impurity="gini", maxBins=64, seed=SEED)
+    if mtry is not None:
+        rf = rf.setFeatureSubsetStrategy(str(mtry))
+    if min_node is not None:
+        rf = rf.setMinInstancesPerNode(min_node)
+    return rf
+
+
+def _probability(scored: DataFrame) -> DataFrame:
+    from pyspark.ml.functions import vector_to_array
+    return scored.withColumn("score", vector_to_array("probability")[1])
+
+
+def probability_forest_cv(train: DataFrame) -> tuple[DataFrame, list[tuple], dict]:
+    """Out-of-fold class-1 probabilities for every grid point, root Brier per point, and the best point."""
+    from pyspark.ml.tuning import ParamGridBuilder
+
+    from tabpredict.operators.trees import fold_predictions, grid_rows
+    rf = _prob_forest()
+    grid = ParamGridBuilder().addGrid(rf.featureSubsetStrategy, [str(m) for m in PROB_FOREST_MTRY]) \
+        .addGrid(rf.minInstancesPerNode, list(PROB_FOREST_MIN_NODE)).build()
+    oof = fold_predictions(rf, grid, train, "fold", ["comp_id", "fold", "label"],
+                           lambda s: _probability(s).select("comp_id", "fold", "label", "score"))
+    per = {r["param_id"]: r["rmse"] for r in oof.groupBy("param_id").agg(
+        F.sqrt(F.avg(F.pow(F.col("score") - F.col("label"), 2))).alias("rmse")).collect()}
+    points = grid_rows(grid)
+    rows = [(int(p["featureSubsetStrategy"]), int(p["minInstancesPerNode"]), per[i]) for i, p in enumerate(points)]
+    best_i = min(range(len(rows)), key=lambda i: (rows[i][2], i))
+    return oof.where(F.col("param_id") == best_i).drop("param_id"), rows, \
+        {"mtry": rows[best_i][0], "min_node": rows[best_i][1]}
+
+
+def fit_probability_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Gini forest averaging leaf class shares, tuned by five-fold CV root Brier score on training firms."""
+    from tabpredict.operators.evaluate import auc
+    split = split_growth(spark, folder)
+    data, _, _ = tree_design(split, keep=("comp_id", "label", "fold"))
+    oof, rows, best = probability_forest_cv(data.where("fold >= 0"))
+    auc_value = auc(oof, "label", "score").first()["auc"]
+    return spark.createDataFrame(
+        [(m, n, r, int(m == best["mtry"] and n == best["min_node"]),
+          auc_value if (m == best["mtry"] and n == best["min_node"]) else None) for m, n, r in rows],
+        "mtry int, min_node int, cv_rmse double, selected int, cv_auc double")
+
+
+def fit_vote_forest(spark: SparkSession, folder: str, trees: int = VOTE_TREES) -> DataFrame:
+    """Majority-vote forest fitted on training firms; holdout confusion counts of the voted class."""
+    from tabpredict.operators.evaluate import confusion_matrix
+    from tabpredict.operators.trees import node_tables, vote_predictions
+    split = split_growth(spark, folder)
+    data, names, _ = tree_design(split, keep=("comp_id", "label", "fold"))
+    model = _prob_forest(trees=trees).fit(data.where("fold >= 0"))
+    forest = node_tables(model, spark, value="class_share")
+    hold = data.where("fold < 0").select("comp_id", "label", *[F.col(f"`{n}`") for n in names])
+    voted = vote_predictions(hold, forest, names, ["comp_id", "label"])
+    return confusion_matrix(voted, "label", "vote_class", threshold=0.5)
+
+
+def segment_models(spark: SparkSession, folder: str,
+                   segments: dict[str, list[int]] | None = None) -> DataFrame:
+    """For each industry segment: its own stratified split, a probability forest and the holdout loss.
+
+    Segments are named sets of pooled industry codes (by default
+    manufacturing and services); the threshold is the loss-minimising one on
+    the segment's training rows.
+    """
+    from tabpredict.operators import evaluate as ev
+    from tabpredict.operators.sampling import stratified_split
+    segments = segments or {"manufacturing": [20, 26, 27, 28, 29, 30, 33], "services": [35, 40, 55, 56, 60]}
+    sample = growth_sample(spark, folder).checkpoint()
+    out = []
+    for name, codes in segments.items():
+        part = sample.where(F.col("ind2_cat").isin(*codes))
+        split = stratified_split(part, "comp_id", "label", 0.8, SEED)
+        data, _, _ = tree_design(split, keep=("comp_id", "label", "train"))
+        counts = data.groupBy("train").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).collect()
+        info = {r["train"]: (r["n"], r["pos"]) for r in counts}
+        if not info.get(1) or not info.get(0) or info[1][1] in (0, info[1][0]):
+            out.append((name, info.get(1, (0, 0))[0], info.get(0, (0, 0))[0], None, None, None))
+            continue
+        train = data.where("train = 1")
+        model = _prob_forest(3, 10).fit(train)
+        scored_train = _probability(model.transform(train))
+        thr = ev.optimal_threshold(scored_train, "label", "score", FP_COST, FN_COST).first()["threshold"]
+        thr = min(max(thr, 0.0), 1.0)
+        scored = _probability(model.transform(data.where("train = 0")))
+        loss = ev.expected_loss(scored.withColumn("g", F.lit(0)), "label", "score", thr, FP_COST, FN_COST, "g") \
+            .where("fold = 'all'").first()
+        auc_value = ev.auc(scored, "label", "score").first()["auc"]
+        out.append((name, info[1][0], info[0][0], float(thr), float(loss["loss"]), auc_value))
+    return spark.createDataFrame(out, "segment string, train_rows long, holdout_rows long, threshold double, "
+                                      "holdout_loss double, holdout_auc double")
