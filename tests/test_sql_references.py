@@ -29,6 +29,8 @@ JOBS = {
     "tabpredict.plans.evaluation": [
         "scored_sample", "probability_metrics", "confusion_matrix", "threshold_sweep", "roc_curve", "auc",
         "expected_loss", "optimal_threshold", "cv_threshold"],
+    "tabpredict.streaming.ingest": [
+        "wage_sample_stream", "listing_scrape_stream", "listing_latest_state", "firm_panel_upsert"],
 }
 CASES = [(m, n) for m, names in JOBS.items() for n in names]
 
