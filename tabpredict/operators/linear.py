@@ -504,7 +504,8 @@ def _penalized_quadratic(info: np.ndarray, score: np.ndarray, gamma0: np.ndarray
 
 
 def fit_lasso_logit(df: DataFrame, label: str, terms: Sequence[str], lam: float, max_iter: int = 100,
-                    tol: float = 1e-10) -> tuple[float, np.ndarray, bool]:
+                    tol: float = 1e-10, start: tuple[float, np.ndarray] | None = None,
+                    persisted: bool = False) -> tuple[float, np.ndarray, bool]:
     """L1-penalised logistic regression: minimises mean deviance / 2 + lam x sum |b_j|.
 
     Features are standardised by mean and population sd (constant ones get
@@ -513,10 +514,13 @@ def fit_lasso_logit(df: DataFrame, label: str, terms: Sequence[str], lam: float,
     by the design width); the penalised quadratic model is then solved on the
     driver by coordinate descent, with step halving if the objective rises.
     Returns intercept, slopes on the original scale, and whether it converged.
+    ``start`` (intercept, slopes) warm-starts a penalty path; ``persisted``
+    says ``df`` is already a persisted, NULL-free design of these columns.
     """
     terms = list(terms)
-    rows = df.select(*[F.col(f"`{t}`").cast("double").alias(t) for t in terms],
-                     F.col(label).cast("double").alias(label)).dropna().persist(StorageLevel.MEMORY_AND_DISK)
+    rows = df if persisted else df.select(*[F.col(f"`{t}`").cast("double").alias(t) for t in terms],
+                                          F.col(label).cast("double").alias(label)).dropna().persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
         n, g = gram(rows, terms)[None]
         if n == 0:
@@ -536,6 +540,9 @@ def fit_lasso_logit(df: DataFrame, label: str, terms: Sequence[str], lam: float,
             return a @ gamma
 
         gamma = np.zeros(q)
+        if start is not None:
+            gamma[1:] = np.where(active, np.asarray(start[1], dtype=float) * scale, 0.0)
+            gamma[0] = float(start[0]) + float(np.sum(np.where(active, np.asarray(start[1], dtype=float), 0.0) * mean))
         objective_old = math.inf
         converged = False
         last = None
@@ -557,7 +564,8 @@ def fit_lasso_logit(df: DataFrame, label: str, terms: Sequence[str], lam: float,
         beta = to_x(gamma)
         return float(beta[0]), np.where(active, beta[1:], 0.0), converged
     finally:
-        rows.unpersist()
+        if not persisted:
+            rows.unpersist()
 
 
 def lasso_table(terms: Sequence[str], intercept: float, slopes: np.ndarray, spark) -> DataFrame:
