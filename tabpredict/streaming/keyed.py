@@ -57,8 +57,8 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, partition_col: s
 
 
 def file_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int | None = None):
-    """Stream the Parquet files named ``<name>.parquet`` that arrive in ``folder``, with a declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream the Parquet files named ``<name>*.parquet`` that arrive in ``folder``, with a declared schema."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
