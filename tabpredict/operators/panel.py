@@ -29,16 +29,22 @@ def dedupe_rows(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
     return df.dropDuplicates(list(key)) if key else df.dropDuplicates()
 
 
+MAX_PERIODS = 100_000
+
+
 def complete_panel(df: DataFrame, entity: str = "comp_id", time: str = "year",
-                   present_col: str | None = "present") -> DataFrame:
+                   present_col: str | None = "present", max_periods: int = MAX_PERIODS) -> DataFrame:
     """Every combination of observed entities and observed periods; other columns NULL where absent.
 
     The periods are collected once (a list bounded by the calendar, not by the
-    data) and exploded next to each distinct entity, so the grid is built
+    data, and checked against ``max_periods``) and exploded next to each distinct entity, so the grid is built
     without a cross join; the panel rows are then left-joined on
     (entity, time), co-partitioned by entity with the windows that follow.
     """
-    periods = sorted(r[0] for r in df.select(time).distinct().collect() if r[0] is not None)
+    distinct = df.select(time).distinct()
+    periods = sorted(r[0] for r in distinct.limit(max_periods + 1).collect() if r[0] is not None)
+    if len(periods) > max_periods:
+        raise ValueError(f"more than {max_periods} distinct periods in {time!r}; the grid would not be bounded")
     time_type = df.schema[time].dataType
     grid = (df.select(entity).distinct()
             .withColumn(time, F.explode(F.array(*[F.lit(p).cast(time_type) for p in periods]))))
