@@ -61,12 +61,20 @@ def constant_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         "dropped", ((F.col("n") >= 2) & (F.col("min") == F.col("max"))).cast("int"))
 
 
-def sorted_levels(df: DataFrame, col: str) -> list:
+MAX_LEVELS = 10_000
+
+
+def sorted_levels(df: DataFrame, col: str, max_levels: int = MAX_LEVELS) -> list:
     """Distinct non-NULL values present, in the column type's order (numbers numerically, text by code point).
 
-    Factor levels are bounded by design; the list reaches the driver.
+    Factor levels become design columns, so their number is bounded; the list
+    reaches the driver only after that bound is checked.
     """
-    return [r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct().orderBy(col).collect()]
+    levels = [r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct().orderBy(col)
+              .limit(max_levels + 1).collect()]
+    if len(levels) > max_levels:
+        raise ValueError(f"{col!r} has more than {max_levels} levels; it cannot be encoded as dummies")
+    return levels
 
 
 def level_text(col: Column, dtype: T.DataType) -> Column:

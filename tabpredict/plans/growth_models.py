@@ -187,8 +187,9 @@ def fit_tree_classifier(spark: SparkSession, folder: str, min_leaf: int = 100, c
     """
     from pyspark.ml.classification import DecisionTreeClassifier
 
-    from tabpredict.operators.trees import node_tables, prune_by_complexity, rule_rows
-    data, names, _ = tree_design(growth_sample(spark, folder))
+    from tabpredict.operators.trees import node_tables, prune_by_complexity, rule_rows, sized_for_fitting
+    data, names, _ = tree_design(growth_sample(spark, folder).checkpoint())
+    data = sized_for_fitting(data)
     model = DecisionTreeClassifier(labelCol="label", featuresCol="features", minInstancesPerNode=min_leaf,
                                    maxDepth=max_depth, maxBins=64, impurity="gini", seed=SEED).fit(data)
     tree = node_tables(model, spark, value="class_share")[0]
@@ -248,10 +249,10 @@ def fit_probability_forest(spark: SparkSession, folder: str) -> DataFrame:
 def fit_vote_forest(spark: SparkSession, folder: str, trees: int = VOTE_TREES) -> DataFrame:
     """Majority-vote forest fitted on training firms; holdout confusion counts of the voted class."""
     from tabpredict.operators.evaluate import confusion_matrix
-    from tabpredict.operators.trees import node_tables, vote_predictions
+    from tabpredict.operators.trees import node_tables, sized_for_fitting, vote_predictions
     split = split_growth(spark, folder)
     data, names, _ = tree_design(split, keep=("comp_id", "label", "fold"))
-    model = _prob_forest(trees=trees).fit(data.where("fold >= 0"))
+    model = _prob_forest(trees=trees).fit(sized_for_fitting(data.where("fold >= 0")))
     forest = node_tables(model, spark, value="class_share")
     hold = data.where("fold < 0").select("comp_id", "label", *[F.col(f"`{n}`") for n in names])
     voted = vote_predictions(hold, forest, names, ["comp_id", "label"])
@@ -268,6 +269,7 @@ def segment_models(spark: SparkSession, folder: str,
     """
     from tabpredict.operators import evaluate as ev
     from tabpredict.operators.sampling import stratified_split
+    from tabpredict.operators.trees import sized_for_fitting
     segments = segments or {"manufacturing": [20, 26, 27, 28, 29, 30, 33], "services": [35, 40, 55, 56, 60]}
     sample = growth_sample(spark, folder).checkpoint()
     out = []
@@ -280,7 +282,7 @@ def segment_models(spark: SparkSession, folder: str,
         if not info.get(1) or not info.get(0) or info[1][1] in (0, info[1][0]):
             out.append((name, info.get(1, (0, 0))[0], info.get(0, (0, 0))[0], None, None, None))
             continue
-        train = data.where("train = 1")
+        train = sized_for_fitting(data.where("train = 1"))
         model = _prob_forest(3, 10).fit(train)
         scored_train = _probability(model.transform(train))
         thr = ev.optimal_threshold(scored_train, "label", "score", FP_COST, FN_COST).first()["threshold"]

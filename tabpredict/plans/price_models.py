@@ -12,6 +12,7 @@ listing with ``mapInPandas``.
 
 from __future__ import annotations
 
+import concurrent.futures as cf
 import datetime as dt
 import math
 
@@ -26,7 +27,14 @@ from tabpredict.operators import explain
 from tabpredict.operators.clean import sorted_levels
 from tabpredict.operators.linear import INTERCEPT, Design, design_matrix, gram, lasso_path, linear_predictor
 from tabpredict.operators.sampling import assign_folds, holdout_split
-from tabpredict.operators.trees import assemble, fold_predictions, grid_rows, importance_rows, node_tables
+from tabpredict.operators.trees import (
+    assemble,
+    fold_predictions,
+    grid_rows,
+    importance_rows,
+    node_tables,
+    sized_for_fitting,
+)
 from tabpredict.plans.listing import (
     AMENITY_FLAGS,
     EARLIER_SCRAPE,
@@ -82,7 +90,7 @@ def split_sample(spark: SparkSession, folder: str, snapshot_date: str = LATEST_S
     flagged = holdout_split(feats, "id", HOLDOUT_FRACTION, SEED)
     train = assign_folds(flagged.where("holdout = 0"), "id", FOLDS, SEED + 1)
     hold = flagged.where("holdout = 1").withColumn("fold", F.lit(-1))
-    return train.unionByName(hold)
+    return train.unionByName(hold).checkpoint()
 
 
 # --------------------------------------------------------------------------- LASSO
@@ -202,9 +210,8 @@ def fit_forest_regressor(spark: SparkSession, folder: str) -> DataFrame:
 
 def boosting_cv(data: DataFrame, parallelism: int = 8) -> tuple[list[tuple], dict]:
     """CV RMSE of every (depth, tree count): one fit per (depth, fold), scored at each tree count."""
-    import concurrent.futures as cf
+    data = sized_for_fitting(data)
     folds = sorted(r[0] for r in data.select("fold").distinct().collect())
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     top = max(BOOST_TREES)
 
     def one(task):
@@ -237,7 +244,7 @@ def fit_boosting_price(spark: SparkSession, folder: str) -> DataFrame:
 def fitted_forest(spark: SparkSession, folder: str, mtry: int = 7, min_node: int = 5):
     """The price forest fitted on the whole apartment sample of the latest scrape."""
     data, names, levels = tree_frame(listing_features(spark, folder))
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data = sized_for_fitting(data)
     model = _forest(mtry, min_node).fit(data)
     return model, data, names, levels
 
@@ -307,19 +314,26 @@ def listing_price_study(spark: SparkSession, folder: str) -> DataFrame:
     out.append(("lasso", f"lambda={lam}", len(coef), cv, n, rmse, root_sse))
 
     data, names, levels = tree_frame(train)
+    data = sized_for_fitting(data)
     hold_data, _, _ = tree_frame(hold, levels)
-    frows, best = forest_cv(data)
-    model = _forest(best["mtry"], best["min_node"]).fit(data)
+    # The two searches are independent Spark jobs; run them side by side so neither leaves cores idle.
+    with cf.ThreadPoolExecutor(max_workers=2) as pool:
+        forest_search = pool.submit(forest_cv, data)
+        boost_search = pool.submit(boosting_cv, data)
+        frows, best = forest_search.result()
+        brows, bbest = boost_search.result()
+        forest_fit = pool.submit(_forest(best["mtry"], best["min_node"]).fit, data)
+        boost_fit = pool.submit(_boost(bbest["depth"], bbest["trees"]).fit, data)
+        model, gbt = forest_fit.result(), boost_fit.result()
     n, rmse, root_sse = _holdout_metrics(model.transform(hold_data))
     fcv = [r[2] for r in frows if r[0] == best["mtry"] and r[1] == best["min_node"]][0]
     out.append(("random_forest", f"mtry={best['mtry']},min_node={best['min_node']}", len(names), fcv, n, rmse,
                 root_sse))
 
-    brows, bbest = boosting_cv(data)
-    gbt = _boost(bbest["depth"], bbest["trees"]).fit(data)
     n, rmse, root_sse = _holdout_metrics(gbt.transform(hold_data))
     bcv = [r[2] for r in brows if r[0] == bbest["depth"] and r[1] == bbest["trees"]][0]
     out.append(("boosting", f"depth={bbest['depth']},trees={bbest['trees']}", len(names), bcv, n, rmse, root_sse))
+    data.unpersist()
     sample.unpersist()
     return spark.createDataFrame(out, "model string, params string, predictors int, cv_rmse double, "
                                       "holdout_n long, holdout_rmse double, holdout_root_sse double")
@@ -340,6 +354,7 @@ def listing_snapshot_validation(spark: SparkSession, folder: str, fit_on: str =
     b0, coef = lasso_fit(design, lam)
     lasso_pred = linear_predictor(list(coef), list(coef.values()), b0)
     data, names, levels = tree_frame(train)
+    data = sized_for_fitting(data)
     other_data, _, _ = tree_frame(other, levels)
     rf = _forest(7, 5).fit(data)
     gbt = _boost(max(BOOST_DEPTHS), max(BOOST_TREES)).fit(data)
