@@ -568,6 +568,112 @@ def fit_lasso_logit(df: DataFrame, label: str, terms: Sequence[str], lam: float,
             rows.unpersist()
 
 
+def _logit_pass_by_fold(rows: DataFrame, cols: list[str], label: str, fold: str,
+                        betas: Mapping[int, np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray, float, int]]:
+    """One pass giving every fold model's information matrix, score, deviance and row count.
+
+    The model of fold f trains on the rows of all other folds, so each row
+    adds to the sums of every model but its own fold's.
+    """
+    names = [f"c{i}" for i in range(len(cols))]
+    sel = [F.col(f"`{c}`").cast("double").alias(n) for c, n in zip(cols, names)]
+    data = rows.select(*sel, F.col(label).cast("double").alias("y"), F.col(fold).cast("long").alias("f"))
+    q = len(cols) + 1
+    folds = sorted(betas)
+    coefs = {f: np.asarray(betas[f], dtype=float) for f in folds}
+
+    def partial(batches):
+        acc = {f: [np.zeros((q, q)), np.zeros(q), 0.0, 0] for f in folds}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.hstack([np.ones((len(pdf), 1)), pdf[names].to_numpy(dtype=float)])
+            y = pdf["y"].to_numpy(dtype=float)
+            own = pdf["f"].to_numpy()
+            for f in folds:
+                m = own != f
+                if not m.any():
+                    continue
+                xm, ym = x[m], y[m]
+                eta = xm @ coefs[f]
+                p = 1 / (1 + np.exp(-eta))
+                a = acc[f]
+                a[0] += (xm * (p * (1 - p))[:, None]).T @ xm
+                a[1] += xm.T @ (ym - p)
+                a[2] += -2 * float(np.sum(ym * -np.logaddexp(0, -eta) + (1 - ym) * -np.logaddexp(0, eta)))
+                a[3] += int(m.sum())
+        for f, (info, score, dev, n) in acc.items():
+            vec = np.concatenate([info.ravel(), score, [dev, n]])
+            yield pd.DataFrame({"fold": f, "i": np.arange(len(vec)), "v": vec})
+
+    parts = data.mapInPandas(partial, "fold long, i int, v double")
+    out = {f: np.zeros(q * q + q + 2) for f in folds}
+    for r in parts.groupBy("fold", "i").agg(F.sum("v").alias("v")).collect():
+        out[r["fold"]][r["i"]] = r["v"]
+    return {f: (v[:q * q].reshape(q, q), v[q * q:q * q + q], float(v[q * q + q]), int(v[q * q + q + 1]))
+            for f, v in out.items()}
+
+
+def lasso_logit_paths_by_fold(df: DataFrame, label: str, terms: Sequence[str], fold: str, lams: Sequence[float],
+                              max_iter: int = 100, tol: float = 1e-10) -> dict[int, list[tuple[float, np.ndarray]]]:
+    """The L1-logit penalty path of every cross-validation fold model, all folds in lockstep.
+
+    Same objective and standardisation as :func:`fit_lasso_logit`, each fold
+    model standardised by its own training rows. Every proximal Newton step
+    is one pass over the rows for all folds together, and each penalty starts
+    from the previous penalty's solution. Returns, per fold, (intercept,
+    slopes) for each penalty in order.
+    """
+    terms = list(terms)
+    rows = df.select(*[F.col(f"`{t}`").cast("double").alias(t) for t in terms],
+                     F.col(label).cast("double").alias(label), F.col(fold).cast("long").alias(fold)) \
+        .dropna().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        per_fold = gram(rows, terms, group=fold)
+        total = sum(m for _, m in per_fold.values())
+        n_total = sum(n for n, _ in per_fold.values())
+        q = len(terms) + 1
+        setup = {}
+        for f, (nf, gf) in per_fold.items():
+            g, n = total - gf, n_total - nf
+            mean = g[0, 1:] / n
+            sd = np.sqrt(np.maximum(np.diag(g)[1:] / n - mean * mean, 0.0))
+            active = sd > 1e-12 * np.maximum(1.0, np.abs(mean))
+            scale = np.where(active, sd, 1.0)
+            a = np.eye(q)
+            a[0, 1:] = -mean / scale
+            a[1:, 1:] = np.diag(1.0 / scale)
+            setup[f] = (a, active)
+        gamma = {f: np.zeros(q) for f in setup}
+        paths: dict[int, list[tuple[float, np.ndarray]]] = {f: [] for f in setup}
+        for lam in lams:
+            state = {f: {"old": math.inf, "last": None, "done": False} for f in setup}
+            for _ in range(max_iter):
+                todo = [f for f in setup if not state[f]["done"]]
+                if not todo:
+                    break
+                sums = _logit_pass_by_fold(rows, terms, label, fold, {f: setup[f][0] @ gamma[f] for f in todo})
+                for f in todo:
+                    a, active = setup[f]
+                    info, score, dev, m = sums[f]
+                    st = state[f]
+                    objective = dev / (2 * m) + lam * float(np.sum(np.abs(gamma[f][1:])))
+                    if objective > st["old"] + 1e-12 * abs(st["old"]) and st["last"] is not None:
+                        gamma[f] = (gamma[f] + st["last"]) / 2
+                        continue
+                    if abs(st["old"] - objective) <= tol * (abs(objective) + 1e-3):
+                        st["done"] = True
+                        continue
+                    st["old"], st["last"] = objective, gamma[f]
+                    gamma[f] = _penalized_quadratic(a.T @ info @ a / m, a.T @ score / m, gamma[f], lam, active)
+            for f, (a, active) in setup.items():
+                beta = a @ gamma[f]
+                paths[f].append((float(beta[0]), np.where(active, beta[1:], 0.0)))
+        return paths
+    finally:
+        rows.unpersist()
+
+
 def lasso_table(terms: Sequence[str], intercept: float, slopes: np.ndarray, spark) -> DataFrame:
     rows = [(INTERCEPT, float(intercept))] + [(t, float(b)) for t, b in zip(terms, slopes)]
     return spark.createDataFrame(rows, "term string, coefficient double")

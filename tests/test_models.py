@@ -141,3 +141,20 @@ def test_forest_attributions_add_up_to_spark_predictions(spark, forest_data):
     total = wide[["a", "b", "c"]].sum(axis=1) + wide["baseline"]
     spark_pred = model.transform(forest_data).select("id", "prediction").toPandas().set_index("id")["prediction"]
     np.testing.assert_allclose(total.sort_index().to_numpy(), spark_pred.sort_index().to_numpy(), atol=1e-9)
+
+
+def test_fold_paths_in_lockstep_equal_separate_fits(spark):
+    from tabpredict.operators.linear import lasso_logit_paths_by_fold
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(300, 2))
+    y = (rng.uniform(size=300) < 1 / (1 + np.exp(-(x[:, 0] + 0.5)))).astype(float)
+    fold = np.arange(300) % 3
+    df = spark.createDataFrame([(float(a), float(b), float(c), int(f)) for (a, b), c, f in zip(x, y, fold)],
+                               "a double, b double, y double, fold long").repartition(4)
+    lams = [0.05, 0.01, 0.001]
+    paths = lasso_logit_paths_by_fold(df, "y", ["a", "b"], "fold", lams)
+    for f in range(3):
+        for lam, (b0, b) in zip(lams, paths[f]):
+            b0_alone, b_alone, _ = fit_lasso_logit(df.where(f"fold != {f}"), "y", ["a", "b"], lam)
+            assert b0 == pytest.approx(b0_alone, abs=1e-6)
+            np.testing.assert_allclose(b, b_alone, atol=1e-6)
