@@ -156,6 +156,8 @@ PROB_FOREST_MTRY = (2, 3)
 PROB_FOREST_MIN_NODE = (10, 15)
 FOREST_TREES, FOREST_DEPTH = 100, 10
 VOTE_TREES = 101
+# Industry segments by pooled two-digit code: manufacturing 26 to 33, accommodation and food services 55 and 56.
+SEGMENTS = {"manufacturing": list(range(26, 34)), "services": [55, 56]}
 
 
 def tree_design(sample: DataFrame, levels: dict | None = None, keep=("comp_id", "label")):
@@ -263,14 +265,15 @@ def segment_models(spark: SparkSession, folder: str,
                    segments: dict[str, list[int]] | None = None) -> DataFrame:
     """For each industry segment: its own stratified split, a probability forest and the holdout loss.
 
-    Segments are named sets of pooled industry codes (by default
-    manufacturing and services); the threshold is the loss-minimising one on
-    the segment's training rows.
+    Segments are named sets of pooled industry codes; by default
+    manufacturing is codes 26 to 33 and services (accommodation and food) 55
+    and 56. The threshold is the loss-minimising one on the segment's
+    training rows.
     """
     from tabpredict.operators import evaluate as ev
     from tabpredict.operators.sampling import stratified_split
     from tabpredict.operators.trees import sized_for_fitting
-    segments = segments or {"manufacturing": [20, 26, 27, 28, 29, 30, 33], "services": [35, 40, 55, 56, 60]}
+    segments = segments or SEGMENTS
     sample = growth_sample(spark, folder).checkpoint()
     out = []
     for name, codes in segments.items():
