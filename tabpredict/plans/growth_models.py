@@ -179,9 +179,14 @@ def split_growth(spark: SparkSession, folder: str, p: float = 0.8, k: int = 5) -
     return train.unionByName(split.where("train = 0").withColumn("fold", F.lit(-1))).checkpoint()
 
 
+# Predictors of the rule tree: size (log sales orders firms as sales does), profit or loss, foreign management.
+RULE_TREE_FEATURES = ["sales_mil_log", "profit_loss_year", "foreign_management"]
+
+
 def fit_tree_classifier(spark: SparkSession, folder: str, min_leaf: int = 100, cp: float = 0.0028,
-                        max_depth: int = 10) -> DataFrame:
-    """Classification tree of future fast growth as rules: leaves of at least 100 firms, pruned at cp 0.0028.
+                        max_depth: int = 10, year: int = 2012) -> DataFrame:
+    """Classification tree of future fast growth on the training firms as rules: leaves of at least 100
+    firms, pruned at cp 0.0028.
 
     MLlib grows the tree with every child holding at least ``min_leaf`` rows;
     weakest-link pruning on misclassification risk then removes splits that
@@ -189,14 +194,17 @@ def fit_tree_classifier(spark: SparkSession, folder: str, min_leaf: int = 100, c
     """
     from pyspark.ml.classification import DecisionTreeClassifier
 
-    from tabpredict.operators.trees import node_tables, prune_by_complexity, rule_rows, sized_for_fitting
-    data, names, _ = tree_design(growth_sample(spark, folder).checkpoint())
-    data = sized_for_fitting(data)
+    from tabpredict.operators.trees import assemble, node_tables, prune_by_complexity, rule_rows, sized_for_fitting
+    train = split_growth(spark, folder).where("fold >= 0").select("comp_id", "label", "sales_mil_log")
+    items = deduped_panel(spark, folder).where(F.col("year") == year).select(
+        "comp_id", "profit_loss_year", (F.col("foreign") >= 0.5).cast("double").alias("foreign_management"))
+    rows = train.join(items, on="comp_id", how="inner").dropna(subset=["label", *RULE_TREE_FEATURES])
+    data = sized_for_fitting(assemble(rows.withColumn("label", F.col("label").cast("double")), RULE_TREE_FEATURES))
     model = DecisionTreeClassifier(labelCol="label", featuresCol="features", minInstancesPerNode=min_leaf,
                                    maxDepth=max_depth, maxBins=64, impurity="gini", seed=SEED).fit(data)
     tree = node_tables(model, spark, value="class_share")[0]
     keep, collapsed = prune_by_complexity(tree, cp)
-    rows = rule_rows(tree, names, keep, collapsed)
+    rows = rule_rows(tree, RULE_TREE_FEATURES, keep, collapsed)
     return spark.createDataFrame(rows, "node int, rule string, n long, positive_rate double, predicted int")
 
 
