@@ -135,12 +135,21 @@ def one_hot_design_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lasso_logit_path(spark: SparkSession, folder: str) -> DataFrame:
-    """Non-zero coefficient counts along the ten-point penalty grid of the L1 logit."""
+    """Non-zero coefficient counts along the ten-point penalty grid of the L1 logit.
+
+    The design is persisted once and each penalty starts from the previous
+    solution, so the path costs a few passes per penalty.
+    """
+    from pyspark import StorageLevel
     design = growth_design(growth_sample(spark, folder))
-    rows = []
+    data = design.frame.select(*[F.col(f"`{t}`").cast("double").alias(t) for t in design.terms],
+                               F.col("label").cast("double")).dropna().persist(StorageLevel.MEMORY_AND_DISK)
+    rows, start = [], None
     for lam in LASSO_LOGIT_GRID:
-        b0, slopes, ok = fit_lasso_logit(design.frame, "label", design.terms, lam)
+        b0, slopes, ok = fit_lasso_logit(data, "label", design.terms, lam, start=start, persisted=True)
+        start = (b0, slopes)
         rows.append((float(lam), float(b0), int(sum(1 for b in slopes if b != 0)), ok))
+    data.unpersist()
     return spark.createDataFrame(rows, "penalty double, intercept double, nonzero int, converged boolean")
 
 
