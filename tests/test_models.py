@@ -158,3 +158,23 @@ def test_fold_paths_in_lockstep_equal_separate_fits(spark):
             b0_alone, b_alone, _ = fit_lasso_logit(df.where(f"fold != {f}"), "y", ["a", "b"], lam)
             assert b0 == pytest.approx(b0_alone, abs=1e-6)
             np.testing.assert_allclose(b, b_alone, atol=1e-6)
+
+
+def test_marginal_effects_match_numpy(spark):
+    from tabpredict.operators.linear import marginal_effects
+    rng = np.random.default_rng(7)
+    n = 400
+    a = rng.normal(size=n)
+    g = rng.integers(0, 3, n)
+    d1, d2 = (g == 1).astype(float), (g == 2).astype(float)
+    eta = -0.5 + 0.8 * a + 0.6 * d1 - 0.4 * d2
+    y = (rng.uniform(size=n) < 1 / (1 + np.exp(-eta))).astype(float)
+    df = frame(spark, ["a", "g1", "g2", "y"], np.column_stack([a, d1, d2, y]))
+    fit = fit_logit(df, "y", ["a", "g1", "g2"], factor_dummies=["g1", "g2"])
+    got = dict(marginal_effects(df, fit, ["a"], {"g": ["g1", "g2"]}))
+    b0, ba, b1, b2 = fit.coef
+    p = 1 / (1 + np.exp(-(b0 + ba * a + b1 * d1 + b2 * d2)))
+    base = 1 / (1 + np.exp(-(b0 + ba * a)))
+    assert got["a"] == pytest.approx(ba * np.mean(p * (1 - p)), rel=1e-9)
+    assert got["g1"] == pytest.approx(np.mean(1 / (1 + np.exp(-(b0 + ba * a + b1))) - base), rel=1e-9)
+    assert got["g2"] == pytest.approx(np.mean(1 / (1 + np.exp(-(b0 + ba * a + b2))) - base), rel=1e-9)
