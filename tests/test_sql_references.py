@@ -25,10 +25,7 @@ JOBS = {
         "wage_by_education"],
     "tabpredict.plans.listing": [
         "listing_features", "sample_funnel", "price_histogram", "box_stats", "listing_price_change",
-        "regression_metrics", "fold_summary", "trend_fit", "standardize_features"],
-    "tabpredict.plans.evaluation": [
-        "scored_sample", "probability_metrics", "confusion_matrix", "threshold_sweep", "roc_curve", "auc",
-        "expected_loss", "optimal_threshold", "cv_threshold"],
+        "trend_fit", "standardize_features"],
     "tabpredict.streaming.ingest": [
         "wage_sample_stream", "listing_scrape_stream", "listing_latest_state", "firm_panel_upsert"],
 }
