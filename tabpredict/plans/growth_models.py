@@ -171,12 +171,12 @@ SEGMENTS = {"manufacturing": list(range(26, 34)), "services": [55, 56]}
 
 def tree_design(sample: DataFrame, levels: dict | None = None, keep=("comp_id", "label")):
     """Tree inputs: numeric predictors (industry and urban codes as numbers) and region dummies, as a vector."""
-    from tabpredict.operators.trees import assemble
+    from tabpredict.operators.trees import assemble, binary_label
     complete = sample.dropna(subset=["label", *TREE_NUMERIC, *TREE_FACTORS])
     levels = levels or {f: sorted_levels(complete, f) for f in TREE_FACTORS}
     design = design_matrix(complete, TREE_NUMERIC, levels, keep=[k for k in keep if k in complete.columns])
-    return assemble(design.frame.withColumn("label", F.col("label").cast("double")), design.terms), design.terms, \
-        design.factor_levels
+    framed = design.frame.withColumn("label", binary_label())
+    return assemble(framed, design.terms), design.terms, design.factor_levels
 
 
 def split_growth(spark: SparkSession, folder: str, p: float = 0.8, k: int = 5) -> DataFrame:
@@ -203,12 +203,19 @@ def fit_tree_classifier(spark: SparkSession, folder: str, min_leaf: int = 100, c
     """
     from pyspark.ml.classification import DecisionTreeClassifier
 
-    from tabpredict.operators.trees import assemble, node_tables, prune_by_complexity, rule_rows, sized_for_fitting
+    from tabpredict.operators.trees import (
+        assemble,
+        binary_label,
+        node_tables,
+        prune_by_complexity,
+        rule_rows,
+        sized_for_fitting,
+    )
     train = split_growth(spark, folder).where("fold >= 0").select("comp_id", "label", "sales_mil_log")
     items = deduped_panel(spark, folder).where(F.col("year") == year).select(
         "comp_id", "profit_loss_year", (F.col("foreign") >= 0.5).cast("double").alias("foreign_management"))
     rows = train.join(items, on="comp_id", how="inner").dropna(subset=["label", *RULE_TREE_FEATURES])
-    data = sized_for_fitting(assemble(rows.withColumn("label", F.col("label").cast("double")), RULE_TREE_FEATURES))
+    data = sized_for_fitting(assemble(rows.withColumn("label", binary_label()), RULE_TREE_FEATURES))
     model = DecisionTreeClassifier(labelCol="label", featuresCol="features", minInstancesPerNode=min_leaf,
                                    maxDepth=max_depth, maxBins=64, impurity="gini", seed=SEED).fit(data)
     tree = node_tables(model, spark, value="class_share")[0]
@@ -229,8 +236,9 @@ def _prob_forest(mtry=None, min_node=None, trees: int = FOREST_TREES):
 
 
 def _probability(scored: DataFrame) -> DataFrame:
+    """The predicted probability of class 1 as ``score``."""
     from pyspark.ml.functions import vector_to_array
-    return scored.withColumn("score", vector_to_array("probability")[1])
+    return scored.withColumn("score", F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0)))
 
 
 def probability_forest_cv(train: DataFrame) -> tuple[DataFrame, list[tuple], dict]:

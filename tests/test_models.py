@@ -178,3 +178,14 @@ def test_marginal_effects_match_numpy(spark):
     assert got["a"] == pytest.approx(ba * np.mean(p * (1 - p)), rel=1e-9)
     assert got["g1"] == pytest.approx(np.mean(1 / (1 + np.exp(-(b0 + ba * a + b1))) - base), rel=1e-9)
     assert got["g2"] == pytest.approx(np.mean(1 / (1 + np.exp(-(b0 + ba * a + b2))) - base), rel=1e-9)
+
+
+def test_single_class_training_rows_still_give_two_class_trees(spark):
+    from tabpredict.operators.trees import binary_label
+    rows = spark.createDataFrame([(i, float(i % 7), 0.0) for i in range(60)], "id long, a double, label double")
+    data = assemble(rows.withColumn("label", binary_label()), ["a"])
+    model = RandomForestClassifier(labelCol="label", numTrees=3, maxDepth=2, seed=1).fit(data)
+    trees = node_tables(model, spark, value="class_share")
+    assert all(t.stats.shape[1] == 2 for t in trees)
+    voted = vote_predictions(data, trees, ["a"], ["id"]).collect()
+    assert {r["vote_class"] for r in voted} == {0} and {r["votes_1"] for r in voted} == {0}
