@@ -189,3 +189,14 @@ def test_single_class_training_rows_still_give_two_class_trees(spark):
     assert all(t.stats.shape[1] == 2 for t in trees)
     voted = vote_predictions(data, trees, ["a"], ["id"]).collect()
     assert {r["vote_class"] for r in voted} == {0} and {r["votes_1"] for r in voted} == {0}
+
+
+def test_partition_sizing_helpers(spark):
+    from tabpredict.operators.trees import sized_for_fitting, spread_rows
+    df = spark.range(0, 2500, numPartitions=12).withColumnRenamed("id", "k")
+    sized = sized_for_fitting(df, rows_per_partition=1000)
+    assert sized.rdd.getNumPartitions() == 3 and sized.count() == 2500
+    one = spark.range(0, 50, numPartitions=1).withColumnRenamed("id", "k")
+    spread = spread_rows(one, "k")
+    assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert sorted(r["k"] for r in spread.collect()) == list(range(50))
