@@ -48,6 +48,8 @@ from tabpredict.plans.listing import (
 LABEL = "price_numeric"
 FLAG_FEATURES = ["bathrooms_text_flag", "bedrooms_flag", "beds_flag"] + [name for _, name in AMENITY_FLAGS]
 FACTORS = ["district", "property_type"]
+# Interactions of the price LASSO in the studies: capacity by property type and by wifi, property type by wifi.
+PRICE_INTERACTIONS = [("accommodates", "property_type"), ("accommodates", "wifi"), ("property_type", "wifi")]
 SEED = 20240101
 HOLDOUT_FRACTION = 0.2
 FOLDS = 5
@@ -66,19 +68,22 @@ BOOST_RATE, BOOST_MIN_LEAF, BOOST_SUBSAMPLE = 0.1, 20, 0.5
 
 # --------------------------------------------------------------------------- design
 
-def price_design(feats: DataFrame, levels: dict | None = None, keep=("id", LABEL)) -> Design:
-    """Numeric features, flags and k-1 dummies of district and property type (levels by code point).
+def price_design(feats: DataFrame, levels: dict | None = None, keep=("id", LABEL),
+                 interactions=()) -> Design:
+    """Numeric features, flags and k-1 dummies of district and property type (levels by code point),
+    plus the products of the given ``interactions``.
 
     ``levels`` freezes the training levels for scoring another scrape; an
     unseen level then scores as the baseline.
     """
     levels = levels or {f: sorted_levels(feats, f) for f in FACTORS}
-    return design_matrix(feats, NUMERIC_FEATURES + FLAG_FEATURES, levels, keep=list(keep))
+    return design_matrix(feats, NUMERIC_FEATURES + FLAG_FEATURES, levels, list(interactions), keep=list(keep))
 
 
 def one_hot_design(spark: SparkSession, folder: str) -> DataFrame:
-    """The listing design in long form: one row per (listing, design column) with its value."""
-    design = price_design(listing_features(spark, folder))
+    """The listing design in long form: one row per (listing, design column) with its value, including the
+    products of the study's interaction terms."""
+    design = price_design(listing_features(spark, folder), interactions=PRICE_INTERACTIONS)
     return design.frame.select("id", F.explode(F.array(*[
         F.struct(F.lit(t).alias("term"), F.col(f"`{t}`").alias("value")) for t in design.terms])).alias("s")
     ).select("id", "s.term", "s.value")
@@ -148,9 +153,10 @@ def lasso_grid_search(design: Design, fold_col: str = "fold", grid=LASSO_GRID) -
 
 
 def grid_search_lasso(spark: SparkSession, folder: str) -> DataFrame:
-    """Five-fold CV of the LASSO over penalties 0.05 to 1 on the training rows; best refit on all of them."""
+    """Five-fold CV of the LASSO (features, dummies and the study's interaction products) over penalties
+    0.05 to 1 on the training rows; the best penalty is refitted on all of them."""
     sample = split_sample(spark, folder).where("holdout = 0")
-    design = price_design(sample, keep=("id", LABEL, "fold"))
+    design = price_design(sample, keep=("id", LABEL, "fold"), interactions=PRICE_INTERACTIONS)
     rows, best = lasso_grid_search(design)
     b0, coef = lasso_fit(design, best)
     nonzero = sum(1 for b in coef.values() if b != 0)
@@ -304,10 +310,10 @@ def listing_price_study(spark: SparkSession, folder: str) -> DataFrame:
     train = sample.where("holdout = 0")
     hold = sample.where("holdout = 1")
     out = []
-    design = price_design(train, keep=("id", LABEL, "fold"))
+    design = price_design(train, keep=("id", LABEL, "fold"), interactions=PRICE_INTERACTIONS)
     rows, lam = lasso_grid_search(design)
     b0, coef = lasso_fit(design, lam)
-    hold_design = price_design(hold, design.factor_levels)
+    hold_design = price_design(hold, design.factor_levels, interactions=PRICE_INTERACTIONS)
     pred = linear_predictor(list(coef), list(coef.values()), b0)
     n, rmse, root_sse = _holdout_metrics(hold_design.frame.withColumn("prediction", pred))
     cv = dict((r[0], r[1]) for r in rows)[lam]
@@ -350,7 +356,7 @@ def listing_snapshot_validation(spark: SparkSession, folder: str, fit_on: str =
     from tabpredict.operators.evaluate import regression_metrics
     train = listing_features(spark, folder, fit_on).persist(StorageLevel.MEMORY_AND_DISK)
     other = listing_features_frame(scrape_rows(spark, folder, score_on))
-    design = price_design(train)
+    design = price_design(train, interactions=PRICE_INTERACTIONS)
     b0, coef = lasso_fit(design, lam)
     lasso_pred = linear_predictor(list(coef), list(coef.values()), b0)
     data, names, levels = tree_frame(train)
@@ -360,7 +366,8 @@ def listing_snapshot_validation(spark: SparkSession, folder: str, fit_on: str =
     gbt = _boost(max(BOOST_DEPTHS), max(BOOST_TREES)).fit(data)
     parts = []
     for day, frame, tree_in in ((fit_on, design.frame, data),
-                                (score_on, price_design(other, design.factor_levels).frame, other_data)):
+                                (score_on, price_design(other, design.factor_levels,
+                                                        interactions=PRICE_INTERACTIONS).frame, other_data)):
         d = F.lit(dt.date.fromisoformat(day))
         parts.append(frame.select(F.lit("lasso").alias("model"), d.alias("snapshot_date"), LABEL,
                                   lasso_pred.alias("prediction")))
