@@ -200,3 +200,28 @@ def test_partition_sizing_helpers(spark):
     spread = spread_rows(one, "k")
     assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     assert sorted(r["k"] for r in spread.collect()) == list(range(50))
+
+
+def test_design_matrix_dummies_and_products(spark):
+    from tabpredict.operators.linear import design_matrix
+    df = spark.createDataFrame([(1, 2.0, "b", 1), (2, 3.0, "a", 0), (3, 4.0, "c", 1), (4, 5.0, None, 1)],
+                               "id int, x double, f string, w int")
+    design = design_matrix(df, ["x", "w"], {"f": ["a", "b", "c"]}, [("x", "f"), ("f", "w"), ("x", "f")],
+                           keep=["id"])
+    assert design.terms == ["x", "w", "fb", "fc", "x:fb", "x:fc", "fb:w", "fc:w"]
+    rows = {r["id"]: r for r in design.frame.collect()}
+    assert (rows[1]["fb"], rows[1]["fc"], rows[1]["x:fb"], rows[1]["fb:w"]) == (1.0, 0.0, 2.0, 1.0)
+    assert (rows[2]["fb"], rows[2]["fc"], rows[2]["x:fb"]) == (0.0, 0.0, 0.0)
+    assert rows[4]["fb"] is None and rows[4]["x:fc"] is None
+
+
+def test_aliased_columns_match_numpy_rank():
+    from tabpredict.operators.linear import aliased_columns
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(50, 3))
+    cols = np.column_stack([np.ones(50), x[:, 0], x[:, 1], x[:, 0] + 2 * x[:, 1], np.zeros(50), x[:, 2]])
+    names = ["(Intercept)", "a", "b", "a+2b", "zero", "c"]
+    dropped = aliased_columns(cols.T @ cols, names)
+    assert dropped == ["a+2b", "zero"]
+    kept = [i for i, n in enumerate(names) if n not in dropped]
+    assert np.linalg.matrix_rank(cols[:, kept]) == len(kept) == np.linalg.matrix_rank(cols)
