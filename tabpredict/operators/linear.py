@@ -570,7 +570,7 @@ def fit_lasso_logit(df: DataFrame, label: str, terms: Sequence[str], lam: float,
 
 def _logit_pass_by_fold(rows: DataFrame, cols: list[str], label: str, fold: str,
                         betas: Mapping[int, np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray, float, int]]:
-    """One pass giving every fold model's information matrix, score, deviance and row count.
+    """One pass giving every fold model's information matrix, score, deviance, row count and largest |eta|.
 
     The model of fold f trains on the rows of all other folds, so each row
     adds to the sums of every model but its own fold's.
@@ -583,7 +583,7 @@ def _logit_pass_by_fold(rows: DataFrame, cols: list[str], label: str, fold: str,
     coefs = {f: np.asarray(betas[f], dtype=float) for f in folds}
 
     def partial(batches):
-        acc = {f: [np.zeros((q, q)), np.zeros(q), 0.0, 0] for f in folds}
+        acc = {f: [np.zeros((q, q)), np.zeros(q), 0.0, 0, 0.0] for f in folds}
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -602,16 +602,99 @@ def _logit_pass_by_fold(rows: DataFrame, cols: list[str], label: str, fold: str,
                 a[1] += xm.T @ (ym - p)
                 a[2] += -2 * float(np.sum(ym * -np.logaddexp(0, -eta) + (1 - ym) * -np.logaddexp(0, eta)))
                 a[3] += int(m.sum())
-        for f, (info, score, dev, n) in acc.items():
-            vec = np.concatenate([info.ravel(), score, [dev, n]])
+                a[4] = max(a[4], float(np.max(np.abs(eta))))
+        for f, (info, score, dev, n, top) in acc.items():
+            vec = np.concatenate([info.ravel(), score, [dev, n, top]])
             yield pd.DataFrame({"fold": f, "i": np.arange(len(vec)), "v": vec})
 
     parts = data.mapInPandas(partial, "fold long, i int, v double")
-    out = {f: np.zeros(q * q + q + 2) for f in folds}
-    for r in parts.groupBy("fold", "i").agg(F.sum("v").alias("v")).collect():
-        out[r["fold"]][r["i"]] = r["v"]
-    return {f: (v[:q * q].reshape(q, q), v[q * q:q * q + q], float(v[q * q + q]), int(v[q * q + q + 1]))
-            for f, v in out.items()}
+    out = {f: np.zeros(q * q + q + 3) for f in folds}
+    for r in parts.groupBy("fold", "i").agg(F.sum("v").alias("v"), F.max("v").alias("m")).collect():
+        out[r["fold"]][r["i"]] = r["m"] if r["i"] == q * q + q + 2 else r["v"]
+    return {f: (v[:q * q].reshape(q, q), v[q * q:q * q + q], float(v[q * q + q]), int(v[q * q + q + 1]),
+                float(v[q * q + q + 2])) for f, v in out.items()}
+
+
+def logit_by_fold(df: DataFrame, label: str, terms: Sequence[str], fold: str, factor_dummies: Sequence[str] = (),
+                  max_iter: int = 50, tol: float = 1e-10, separation_eta: float = 20.0) -> dict[int, LogitFit]:
+    """The logit of every cross-validation fold model (trained on all other folds), all folds in lockstep.
+
+    Same rules as :func:`fit_logit` (aliased columns dropped per fold,
+    separation reported), but every Newton step is one pass over the rows
+    for all fold models together.
+    """
+    terms = list(terms)
+    names = [INTERCEPT] + terms
+    rows = df.select(*[F.col(f"`{t}`").cast("double").alias(t) for t in terms],
+                     F.col(label).cast("double").alias(label), F.col(fold).cast("long").alias(fold)) \
+        .dropna().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        per_fold = gram(rows, terms, group=fold)
+        total = sum(m for _, m in per_fold.values())
+        keep, aliased = {}, {}
+        for f, (_, gf) in per_fold.items():
+            dropped = set(aliased_columns(total - gf, names))
+            keep[f] = [i for i, n in enumerate(names) if n not in dropped]
+            aliased[f] = sorted(dropped)
+        blocked = set()
+        dummies = [d for d in factor_dummies if d in terms]
+        if dummies:
+            y = F.col(label)
+            base = F.lit(True)
+            for d in dummies:
+                base = base & (F.col(d) == 0)
+            levels = [(d, F.col(d) == 1) for d in dummies] + [("(baseline)", base)]
+            counts = rows.groupBy(fold).agg(*[x for i, (_, c) in enumerate(levels) for x in (
+                F.count_if(c).alias(f"n{i}"), F.sum(F.when(c, y)).alias(f"p{i}"))]).collect()
+            for f in per_fold:
+                for i, (d, _) in enumerate(levels):
+                    if d != "(baseline)" and names.index(d) not in keep[f]:
+                        continue
+                    n = sum(r[f"n{i}"] for r in counts if r[fold] != f)
+                    p = sum(r[f"p{i}"] or 0.0 for r in counts if r[fold] != f)
+                    if n and (p == 0 or p == n):
+                        blocked.add(f)
+        beta = {f: np.zeros(len(names)) for f in per_fold}
+        state = {f: {"old": math.inf, "done": f in blocked, "sep": f in blocked, "conv": False, "info": None,
+                     "it": 0} for f in per_fold}
+        for it in range(1, max_iter + 1):
+            todo = [f for f in per_fold if not state[f]["done"]]
+            if not todo:
+                break
+            sums = _logit_pass_by_fold(rows, terms, label, fold, {f: beta[f] for f in todo})
+            for f in todo:
+                info, score, dev, _, top = sums[f]
+                st, k = state[f], keep[f]
+                st["info"], st["it"] = info, it
+                if abs(st["old"] - dev) <= tol * (abs(dev) + 0.1):
+                    st.update(done=True, conv=True, sep=top > separation_eta)
+                    continue
+                try:
+                    step = np.linalg.solve(info[np.ix_(k, k)], score[k])
+                except np.linalg.LinAlgError:
+                    st.update(done=True, sep=True)
+                    continue
+                beta[f][k] = beta[f][k] + step
+                st["old"] = dev
+                if not np.all(np.isfinite(beta[f])) or np.max(np.abs(beta[f])) > 1e8:
+                    st.update(done=True, sep=True)
+        fits = {}
+        for f, st in state.items():
+            k = keep[f]
+            kept_names = [names[i] for i in k]
+            if not st["conv"] or st["sep"] or st["info"] is None:
+                fits[f] = LogitFit(kept_names, None, None, st["conv"], True, st["it"], aliased[f])
+                continue
+            try:
+                cov = np.linalg.inv(st["info"][np.ix_(k, k)])
+            except np.linalg.LinAlgError:
+                fits[f] = LogitFit(kept_names, None, None, True, True, st["it"], aliased[f])
+                continue
+            fits[f] = LogitFit(kept_names, beta[f][k], np.sqrt(np.maximum(np.diag(cov), 0)), True, False, st["it"],
+                               aliased[f])
+        return fits
+    finally:
+        rows.unpersist()
 
 
 def lasso_logit_paths_by_fold(df: DataFrame, label: str, terms: Sequence[str], fold: str, lams: Sequence[float],
@@ -655,7 +738,7 @@ def lasso_logit_paths_by_fold(df: DataFrame, label: str, terms: Sequence[str], f
                 sums = _logit_pass_by_fold(rows, terms, label, fold, {f: setup[f][0] @ gamma[f] for f in todo})
                 for f in todo:
                     a, active = setup[f]
-                    info, score, dev, m = sums[f]
+                    info, score, dev, m, _ = sums[f]
                     st = state[f]
                     objective = dev / (2 * m) + lam * float(np.sum(np.abs(gamma[f][1:])))
                     if objective > st["old"] + 1e-12 * abs(st["old"]) and st["last"] is not None:

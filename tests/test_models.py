@@ -225,3 +225,29 @@ def test_aliased_columns_match_numpy_rank():
     assert dropped == ["a+2b", "zero"]
     kept = [i for i, n in enumerate(names) if n not in dropped]
     assert np.linalg.matrix_rank(cols[:, kept]) == len(kept) == np.linalg.matrix_rank(cols)
+
+
+def test_logit_folds_in_lockstep_equal_separate_fits(spark):
+    from tabpredict.operators.linear import logit_by_fold
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(360, 2))
+    d = (rng.uniform(size=360) < 0.3).astype(float)
+    y = (rng.uniform(size=360) < 1 / (1 + np.exp(-(0.2 + x[:, 0] - 0.5 * d)))).astype(float)
+    fold = np.arange(360) % 3
+    df = spark.createDataFrame([(float(a), float(b), float(g), float(c), int(f))
+                                for (a, b), g, c, f in zip(x, d, y, fold)],
+                               "a double, b double, d double, y double, fold long").repartition(4)
+    fits = logit_by_fold(df, "y", ["a", "b", "d"], "fold", factor_dummies=["d"])
+    for f in range(3):
+        alone = fit_logit(df.where(f"fold != {f}"), "y", ["a", "b", "d"], factor_dummies=["d"])
+        assert fits[f].can_fit and alone.can_fit
+        np.testing.assert_allclose(fits[f].coef, alone.coef, rtol=1e-8)
+        np.testing.assert_allclose(fits[f].std_error, alone.std_error, rtol=1e-6)
+    # Only negatives where d = 1 outside fold 0: the model of fold 0 (trained on folds 1 and 2) sees a level
+    # holding one class, the others see both classes there.
+    y2 = np.where((d == 1) & (fold != 0), 0.0, y)
+    df2 = spark.createDataFrame([(float(a), float(g), float(c), int(f)) for (a, _), g, c, f in zip(x, d, y2, fold)],
+                                "a double, d double, y double, fold long")
+    sep = logit_by_fold(df2, "y", ["a", "d"], "fold", factor_dummies=["d"])
+    assert not sep[0].can_fit and sep[0].coef is None
+    assert sep[1].can_fit and sep[2].can_fit
