@@ -84,7 +84,10 @@ def test_latest_state_one_by_one_equals_one_pass_and_replays_change_nothing(spar
     def rows(path):
         return sorted(tuple(r) for r in ingest.latest_state_table(spark.read.parquet(path)).collect())
 
-    assert rows(step) == rows(once)
+    backwards = str(tmp_path / "backwards")
+    for batch in (s2, s1):
+        ingest.upsert(spark, backwards, batch.withColumn("bucket", bucket), "bucket", ingest.merge_latest)
+    assert rows(step) == rows(once) == rows(backwards)
     got = {r["id"]: r for r in ingest.latest_state_table(spark.read.parquet(step)).collect()}
     assert (got[1]["price"], got[1]["neighbourhood_cleansed"], got[1]["seen"]) == ("$12.00", "Nord", 2)
     assert got[2]["price"] == "$20.00" and got[2]["seen"] == 1
