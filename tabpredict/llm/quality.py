@@ -16,14 +16,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tabpredict.llm.tables import slices
+from tabpredict.llm.tables import broadcast_if_small, slices
 from tabpredict.llm.words import NON_BLANK, find_words
 
 STATISTICS = ("length", "word_length", "letters", "capitals", "digits", "marks", "distinct", "repeated", "lines", "bars")
 #: Weight of the covariance of all rows, and weight of the diagonal.
 SHRINK_TO_POOLED = 0.1
 SHRINK_TO_DIAGONAL = 0.05
+#: Documents are kept from this score on, which spares doubtful ones.
+LEAST_SCORE = 0.3
 _ROWS = 2000
 
 _LETTER = np.zeros(256, bool)
@@ -98,9 +101,8 @@ def fit_discriminant(count: np.ndarray, total: np.ndarray, product: np.ndarray)
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, _ROWS):
-        rows = text_statistics(batch.column(1))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(rows), pa.list_(pa.float64()))],
-                                         names=["row", "statistics"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(list(text_statistics(batch.column(1))), pa.list_(pa.float64()))], names=["label", "statistics"])
 
 
 def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,9 +120,9 @@ def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _score(model: Discriminant):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = np.stack(batch.column(1).to_numpy(zero_copy_only=False)) if batch.num_rows else np.zeros((0, len(STATISTICS)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.scores(rows))], names=["row", "score"])
+        for batch in slices(batches, _ROWS):
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.scores(text_statistics(batch.column(1))))],
+                                             names=["row", "score"])
     return run
 
 
@@ -136,31 +138,38 @@ def known_labels(labels: DataFrame, label_col: str, id_col: str = "doc_id") -> D
             .where("label = other").drop("other"))
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "quality") -> DataFrame:
-    """``row`` (all columns of ``docs`` but the text) and ``score``, the probability that a document is of good quality.
-
-    All labelled rows outside the held-out fifth are learnt from, by sums that
-    Spark adds up. NULL and blank texts are scored like any other, from statistics of an empty text.
-    """
-    kept = [F.col(c) for c in docs.columns if c != text_col]
-    measured = docs.select(F.struct(*kept).alias("row"), F.col(text_col).cast("string").alias("text"))
-    row_type = measured.schema["row"].dataType.simpleString()
-    measured = measured.mapInArrow(_measure, f"row {row_type}, statistics array<double>").checkpoint()
-    learnt = (measured.select(F.col("row").getField(id_col).alias("id"), "statistics")
-              .join(known_labels(labels, label_col, id_col), "id").select("label", "statistics"))
+def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                label_col: str = "quality") -> Discriminant:
+    """Learn from all labelled documents outside the held-out fifth, by sums that Spark adds up."""
+    known = broadcast_if_small(known_labels(labels, label_col, id_col).checkpoint())
+    learnt = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(known, "id")
+              .select("label", "text").mapInArrow(_measure, "label int, statistics array<double>"))
     sums = learnt.mapInArrow(_sums, "label long, part long, amount double").groupBy("label", "part").agg(F.sum("amount"))
     width = len(STATISTICS)
     parts = np.zeros((2, 1 + width + width * width))
     for label, part, amount in sums.collect():
         parts[label, part] = amount
-    model = fit_discriminant(parts[:, 0], parts[:, 1: width + 1], parts[:, width + 1:].reshape(2, width, width))
-    return measured.mapInArrow(_score(model), f"row {row_type}, score double")
+    return fit_discriminant(parts[:, 0], parts[:, 1: width + 1], parts[:, width + 1:].reshape(2, width, width))
+
+
+def quality_scores(docs: DataFrame, model: Discriminant, text_col: str = "text") -> DataFrame:
+    """``row`` (all columns of ``docs``) and ``score``, the probability that a document is of good quality.
+
+    NULL and blank texts are scored like any other, from the statistics of an empty text.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).cast("string").alias("text"))
+    schema = T.StructType([rows.schema["row"], T.StructField("score", T.DoubleType())])
+    return rows.mapInArrow(_score(model), schema)
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
+    """``docs`` without the documents that score below ``least``."""
+    return quality_scores(docs, fit_quality(docs, labels)).where(F.col("score") >= least).select("row.*")
 
 
 def document_quality(spark, folder: str) -> DataFrame:
     """Quality score of every document; ``predicted`` is 1 from a score of 0.3, which keeps doubtful documents."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    scored = quality_scores(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    scored = quality_scores(docs, fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet")))
     return scored.select("row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "score",
-                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+                         (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted"))

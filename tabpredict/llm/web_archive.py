@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabpredict.llm.tables import broadcast_if_small, slices
-from tabpredict.session import scratch_path
+from tabpredict.session import remove_scratch, scratch_path
 
 REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 16 << 20
@@ -180,6 +180,5 @@ def archive_round_trip(spark, folder: str) -> DataFrame:
     path = scratch_path(spark, "archives")
     write_archives(spark.read.parquet(f"{folder}/pages.parquet"), path)
     found = read_archives(spark, path, _RECORDS.names[:1] + _RECORDS.names[2:6]).checkpoint()
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+    remove_scratch(spark, path)
     return found
