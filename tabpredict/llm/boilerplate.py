@@ -7,13 +7,19 @@ per task. Only lines whose estimate lies near the threshold are counted exactly.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabpredict.llm.tables import broadcast_if_small
+from tabpredict.llm.tables import BROADCAST_ROWS, broadcast_if_small, slices
 
 MIN_SITES = 10
 SKETCH_BITS = 11
+_ROWS = 2000
 #: Four standard errors of a sketch with 2^11 registers; estimates this near the threshold are checked.
 MARGIN = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)
 
@@ -35,35 +41,47 @@ def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return counted.where(F.col("sites") > min_sites * (1 + MARGIN) + 1).select("line").union(exact)
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site_col: str = "source", id_col: str = "doc_id",
-                       text_col: str = "text") -> DataFrame:
+def _cut(gone: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, _ROWS):
+            keys = batch.column(3)
+            hit = np.isin(keys.flatten().fill_null(0).to_numpy(zero_copy_only=False), gone)
+            start = np.concatenate([[0], np.cumsum(keys.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
+            texts, removed = batch.column(1).to_pylist(), batch.column(2).to_numpy().copy()
+            for row in np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(hit)])[start])):
+                own = hit[start[row]: start[row + 1]]
+                texts[row] = "\n".join(line for line, out in zip(texts[row].split("\n"), own) if not out)
+                removed[row] += own.sum()
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(removed)],
+                                             names=["row", "text", "n_removed"])
+    return run
+
+
+def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site_col: str = "source", text_col: str = "text") -> DataFrame:
     """Documents without the lines that occur on at least ``min_sites`` sites.
 
     Returns a row per input row: ``row`` (all input columns), ``text`` without
-    those lines, ``n_lines`` before and ``n_removed``. Lines are compared without
-    the blanks around them; blank lines stay. A NULL text stays NULL and has no
-    lines. Documents without a site lose lines but do not spread them.
+    those lines and ``n_removed``, their number. Lines are compared without the
+    blanks around them; blank lines stay. A NULL text stays NULL and has no lines.
+    Documents without a site lose lines but do not spread them.
+
+    The lines to remove are sent to the tasks, BROADCAST_ROWS of them at a time, so the texts are never shuffled.
     """
     whole = F.col(text_col).cast("string")
-    text_key = F.xxhash64(whole)
-    lines = docs.select(F.col(id_col).alias("id"), text_key.alias("text_key"), F.col(site_col).cast("string").alias("site"),
-                        F.explode(F.split(whole, "\n")).alias("line")).withColumn("line", _line_key(F.col("line")))
+    lines = docs.select(F.col(site_col).cast("string").alias("site"), F.explode(F.split(whole, "\n")).alias("line")).withColumn(
+        "line", _line_key(F.col("line")))
     spread = spread_lines(lines, min_sites).checkpoint()
-    hit = (lines.join(broadcast_if_small(spread), "line").groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key"))
-           .agg(F.collect_set("line").alias("_gone")).checkpoint())
-    found = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("_own"), whole.alias("text")).withColumn(
-        "_own_key", F.xxhash64("text"))
-    found = found.join(broadcast_if_small(hit, 100_000),
-                       F.col("_own").eqNullSafe(F.col("_id")) & (F.col("_own_key") == F.col("_key")), "left")
-    found = found.withColumn("before", F.split("text", "\n"))
-    stays = F.filter("before", lambda x: ~F.coalesce(F.array_contains("_gone", _line_key(x)), F.lit(False)))
-    found = found.withColumn("after", F.when(F.col("_gone").isNull(), F.col("before")).otherwise(stays))
-    return found.select("row", F.array_join("after", "\n").alias("text"),
-                        F.coalesce(F.size("before"), F.lit(0)).cast("long").alias("n_lines"),
-                        F.coalesce(F.size("before") - F.size("after"), F.lit(0)).cast("long").alias("n_removed"))
+    found = docs.select(F.struct("*").alias("row"), whole.alias("text"), F.lit(0).cast("long").alias("n_removed"))
+    schema = found.schema
+    blocks = max(1, math.ceil(spread.count() / BROADCAST_ROWS))
+    for block in range(blocks):
+        gone = spread.where(F.pmod("line", F.lit(blocks)) == block).toArrow()["line"].to_numpy()
+        keys = F.transform(F.split("text", "\n"), _line_key)
+        found = found.select("row", "text", "n_removed", keys.alias("keys")).mapInArrow(_cut(gone), schema)
+    return found
 
 
 def boilerplate_removed(spark, folder: str) -> DataFrame:
     """All documents without the lines that ten or more sources share."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text")
-    return remove_boilerplate(docs).select("row.doc_id", "n_lines", "n_removed", "text")
+    return remove_boilerplate(docs).select("row.doc_id", "n_removed", "text")
