@@ -128,6 +128,9 @@ def _listed(spans: Column) -> Column:
 def personal_data_report(spark, folder: str) -> DataFrame:
     """Personal data of every document: counts by kind, all spans, and a digest of the certain ones."""
     found = personal_data(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
-    counts = [F.size(F.filter("certain", lambda x, k=kind: x["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in CERTAIN_KINDS]
-    return found.select("row.doc_id", *counts, F.sha2(_listed(F.col("certain")), 256).alias("base_sha256"),
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("certain", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("row.doc_id", *map(count, CERTAIN_KINDS), F.sha2(_listed(F.col("certain")), 256).alias("base_sha256"),
                         _listed(F.concat("certain", "more")).alias("spans"))
