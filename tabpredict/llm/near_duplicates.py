@@ -32,7 +32,7 @@ SHINGLE_WORDS = 5
 BANDS = 40
 BAND_BINS = 8
 BLOCK_TEXTS = 1000
-_ROWS = 2000
+_ROWS = 500
 
 
 def _distinct_sorted(hashes: np.ndarray) -> np.ndarray:

@@ -31,7 +31,7 @@ EPOCHS = 6
 #: Documents of the average toxic share that are added to each word's own when its log odds are taken.
 PRIOR = 8
 _GAP = max(WIDTHS) - 1
-_ROWS = 1000
+_ROWS = 500
 
 #: Frequent function words by which a language is recognised.
 FUNCTION_WORDS = {

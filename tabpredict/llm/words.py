@@ -69,6 +69,21 @@ _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 _INVERSE = np.uint64(pow(int(_MULTIPLIER), -1, 2**64))
 
 
+_STRETCH = 1 << 17
+_POWERS, _INVERSE_POWERS = _powers(2 * _STRETCH, _MULTIPLIER), _powers(2 * _STRETCH, _INVERSE)
+
+
+def _hash_words(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of neighbouring words, as differences of one running sum."""
+    begin, size = start[0], int(end[-1] - start[0])
+    powers, inverse = _POWERS, _INVERSE_POWERS
+    if size > len(powers):
+        powers, inverse = _powers(size, _MULTIPLIER), _powers(size, _INVERSE)
+    sums = np.zeros(size + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[_FOLD[data[begin: end[-1]]]] * powers[:size], out=sums[1:])
+    return mix((sums[end - begin] - sums[start - begin]) * inverse[start - begin] + (end - start).astype(np.uint64))
+
+
 def find_words(column: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray) -> Words:
     """Words of every row, folded to lower case and hashed by a polynomial over their bytes."""
     data, offsets = text_bytes(column)
@@ -82,10 +97,12 @@ def find_words(column: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray) -> Wo
     after[:-1] = inside[1:]
     after[cuts[cuts > 0] - 1] = False
     end = np.flatnonzero(inside & ~after) + 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[_FOLD[data]] * _powers(len(data), _MULTIPLIER), out=sums[1:])
-    inverse = _powers(len(data), _INVERSE)
-    hashes = mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
+    hashes = np.empty(len(start), np.uint64)
+    first = 0
+    while first < len(start):  # a stretch at a time, as the sums take eight bytes for each byte of text
+        last = max(first + 1, int(np.searchsorted(start, start[first] + _STRETCH)))
+        hashes[first:last] = _hash_words(data, start[first:last], end[first:last])
+        first = last
     return Words(data, start, end, hashes, np.searchsorted(start, offsets))
 
 
