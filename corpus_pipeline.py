@@ -16,21 +16,25 @@ from tabpredict.llm.mixing import alternating_weights, mixed_documents
 from tabpredict.llm.near_duplicates import drop_near_duplicates
 from tabpredict.llm.packing import packed_tokens
 from tabpredict.llm.quality import keep_good
+from tabpredict.llm.tables import use_small_batches
 from tabpredict.session import remove_scratch, scratch_path
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    use_small_batches(spark)
     return keep_good(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of benchmark items; ``n_chars`` follows the text."""
+    use_small_batches(spark)
     cleaned = remove_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     if "n_chars" not in docs.columns:
         return cleaned
@@ -44,6 +48,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def token_rows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents as packed rows of token ids."""
+    use_small_batches(spark)
     return packed_tokens(docs)
 
 

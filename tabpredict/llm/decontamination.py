@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabpredict.llm.tables import slices
+from tabpredict.llm.tables import slices, text_of
 from tabpredict.llm.word_index import WordIndex
 from tabpredict.llm.words import ALPHANUMERIC, find_words
 
@@ -86,13 +86,14 @@ def occurrences(hashes: np.ndarray, row_start: np.ndarray, phrases: Phrases) ->
     return back[index.locate(rows)], phrase
 
 
-def _search(phrases: Phrases | None, schema: pa.Schema):
+def _search(phrases: Phrases | None, names: list[str], text_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, SHARD_DOCUMENTS):
-            found = find_words(batch.column(1), ALPHANUMERIC)
+            texts = text_of(batch.column(0), text_col)
+            found = find_words(texts, ALPHANUMERIC)
             edges = np.zeros(len(found.hash) + 1, np.int64)
-            items = [set(x) for x in batch.column(3).to_pylist()]
-            for row, earlier in enumerate(batch.column(2).to_pylist()):
+            items = [set(x) for x in batch.column(2).to_pylist()]
+            for row, earlier in enumerate(batch.column(1).to_pylist()):
                 np.add.at(edges, np.array(earlier[::2], int) + found.row_start[row], 1)
                 np.add.at(edges, np.array(earlier[1::2], int) + found.row_start[row], -1)
             if phrases is not None and len(found.hash):
@@ -106,7 +107,7 @@ def _search(phrases: Phrases | None, schema: pa.Schema):
             hit = np.cumsum(edges)[:-1] > 0
             total = np.concatenate([[0], np.cumsum(hit)])
             hits, rest = [], []
-            for row, text in enumerate(batch.column(1)):
+            for row, text in enumerate(texts):
                 lo, hi = found.row_start[row: row + 2]
                 if total[lo] == total[hi]:
                     hits.append([])
@@ -116,16 +117,16 @@ def _search(phrases: Phrases | None, schema: pa.Schema):
                 spans = np.stack([np.flatnonzero(marks > 0), np.flatnonzero(marks < 0)], 1)
                 hits.append(spans.ravel().tolist())
                 own, at, kept = text.as_py().encode(), 0, []
-                base = _row_offset(batch.column(1), row)
+                base = _row_offset(texts, row)
                 for a, b in spans.tolist():
                     kept.append(own[at: found.start[lo + a] - base])
                     at = int(found.end[lo + b - 1]) - base
                 rest.append(b"".join([*kept, own[at:]]).decode())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(hits, pa.list_(pa.int64())),
+                [batch.column(0), pa.array(hits, pa.list_(pa.int64())),
                  pa.array([sorted(x) for x in items], pa.list_(pa.string())), pa.array(np.diff(found.row_start), pa.int64()),
                  pa.array(total[found.row_start[1:]] - total[found.row_start[:-1]], pa.int64()), pa.array(rest, pa.string())],
-                names=schema)
+                names=names)
     return run
 
 
@@ -155,17 +156,17 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).cast("string").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
-    found = docs.select(F.struct("*").alias("row"), F.col(text_col).cast("string").alias("text"),
-                        F.array().cast("array<long>").alias("hits"), F.array().cast("array<string>").alias("items"))
+    found = docs.select(F.struct("*").alias("row"), F.array().cast("array<long>").alias("hits"),
+                        F.array().cast("array<string>").alias("items"))
     schema = T.StructType([*found.schema.fields, *(T.StructField(c, T.LongType()) for c in ("n_words", "n_hit")),
                            T.StructField("rest", T.StringType())])
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect()
         phrases = phrases_of([r["item"] for r in own], [r["text"] for r in own])
-        found = found.select("row", "text", "hits", "items").mapInArrow(_search(phrases, schema.names), schema)
+        found = found.select("row", "hits", "items").mapInArrow(_search(phrases, schema.names, text_col), schema)
         if block < blocks - 1:
             found = found.checkpoint()
-    return found.drop("text")
+    return found
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:

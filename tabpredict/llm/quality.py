@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabpredict.llm.tables import broadcast_if_small, slices
+from tabpredict.llm.tables import broadcast_if_small, slices, text_of
 from tabpredict.llm.words import NON_BLANK, find_words
 
 STATISTICS = ("length", "word_length", "letters", "capitals", "digits", "marks", "distinct", "repeated", "lines", "bars")
@@ -27,7 +27,7 @@ SHRINK_TO_POOLED = 0.1
 SHRINK_TO_DIAGONAL = 0.05
 #: Documents are kept from this score on, which spares doubtful ones.
 LEAST_SCORE = 0.3
-_ROWS = 2000
+_ROWS = 500
 
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
@@ -47,7 +47,7 @@ def text_statistics(column: pa.Array) -> np.ndarray:
     counts = np.diff(start)
     byte_edges = np.concatenate([words.start, [len(words.data)]])
     row_bytes = np.concatenate([byte_edges[start[:-1]], [len(words.data)]])
-    total = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags)])[row_bytes])
+    total = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags, dtype=np.int32)])[row_bytes])
     size = np.maximum(np.diff(row_bytes), 1)
     solid = np.maximum(total(NON_BLANK[words.data]), 1)
     many = np.maximum(counts, 1)
@@ -99,30 +99,25 @@ def fit_discriminant(count: np.ndarray, total: np.ndarray, product: np.ndarray)
     return Discriminant(means, factors, log_root + share)
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, _ROWS):
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(list(text_statistics(batch.column(1))), pa.list_(pa.float64()))], names=["label", "statistics"])
-
-
 def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = np.stack(batch.column(1).to_numpy(zero_copy_only=False))
-        label = batch.column(0).to_numpy(zero_copy_only=False)
+    """The parts of each class's row count, sum and sum of outer products that a task holds."""
+    width = len(STATISTICS)
+    parts = np.zeros((2, 1 + width + width * width))
+    for batch in slices(batches, _ROWS):
+        rows, label = text_statistics(batch.column(1)), batch.column(0).to_numpy()
         for k in (0, 1):
             own = rows[label == k]
-            parts = np.concatenate([[len(own)], own.sum(0), (own.T @ own).ravel()])
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(parts), k)), pa.array(np.arange(len(parts))), pa.array(parts)],
-                                             names=["label", "part", "amount"])
+            parts[k] += np.concatenate([[len(own)], own.sum(0), (own.T @ own).ravel()])
+    for k in (0, 1):
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(parts.shape[1], k)), pa.array(np.arange(parts.shape[1])), pa.array(parts[k])],
+                                         names=["label", "part", "amount"])
 
 
-def _score(model: Discriminant):
+def _score(model: Discriminant, text_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _ROWS):
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.scores(text_statistics(batch.column(1))))],
-                                             names=["row", "score"])
+            scores = model.scores(text_statistics(text_of(batch.column(0), text_col)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], names=["row", "score"])
     return run
 
 
@@ -143,8 +138,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     """Learn from all labelled documents outside the held-out fifth, by sums that Spark adds up."""
     known = broadcast_if_small(known_labels(labels, label_col, id_col).checkpoint())
     learnt = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(known, "id")
-              .select("label", "text").mapInArrow(_measure, "label int, statistics array<double>"))
-    sums = learnt.mapInArrow(_sums, "label long, part long, amount double").groupBy("label", "part").agg(F.sum("amount"))
+              .select("label", "text").mapInArrow(_sums, "label long, part long, amount double"))
+    sums = learnt.groupBy("label", "part").agg(F.sum("amount"))
     width = len(STATISTICS)
     parts = np.zeros((2, 1 + width + width * width))
     for label, part, amount in sums.collect():
@@ -157,9 +152,8 @@ def quality_scores(docs: DataFrame, model: Discriminant, text_col: str = "text")
 
     NULL and blank texts are scored like any other, from the statistics of an empty text.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).cast("string").alias("text"))
-    schema = T.StructType([rows.schema["row"], T.StructField("score", T.DoubleType())])
-    return rows.mapInArrow(_score(model), schema)
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.mapInArrow(_score(model, text_col), T.StructType([*rows.schema, T.StructField("score", T.DoubleType())]))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
