@@ -26,7 +26,8 @@ from tabpredict.llm.tables import broadcast_if_small
 MIX_SHARE = 1.5
 MOST_REPEATS = 2
 BLOCK_DOCUMENTS = 1000
-SHARDS = 64
+#: Input documents for each output shard, about.
+SHARD_DOCUMENTS = 4000
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Splits the quotas of one node: each of its blocks goes left with probability (places left) / (blocks left).
@@ -75,19 +76,25 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     return nodes.select((F.col("node") - shards).alias("shard"), "quota")
 
 
-def mixing_plan(docs: DataFrame, weights: DataFrame, share: float = MIX_SHARE, shards: int = SHARDS, seed: int = 17,
+def shard_count(documents: int) -> int:
+    """The power of two that gives shards of at most SHARD_DOCUMENTS input documents."""
+    return 1 << math.ceil(math.log2(max(documents / SHARD_DOCUMENTS, 1)))
+
+
+def mixing_plan(docs: DataFrame, weights: DataFrame, share: float = MIX_SHARE, shards: int | None = None, seed: int = 17,
                 source_col: str = "source", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Decide how often each document is taken and into which shards.
 
     ``weights(source, weight)`` has a positive weight for each source, a NULL source
-    included; sources it lacks are not taken. ``shards`` is a power of two. Returns a row per input row: ``row`` (all
+    included; sources it lacks are not taken. ``shards`` is a power of two, by default as many as ``shard_count`` gives. Returns a row per input row: ``row`` (all
     columns but the text), ``key`` (hash of id and text), ``size`` in words, ``source_size``, ``target`` of the source,
     ``taken`` (words taken, repeats counted) and ``shards`` (the shard of each copy). Rows that repeat id and text
     share their fate. A NULL text has no words; texts without words are taken as often as their block.
     The words taken miss a source's target by less than one short document.
     """
     kept = [F.col(c) for c in docs.columns if c != text_col]
-    blocks_each = max(1, math.ceil(docs.count() / BLOCK_DOCUMENTS))
+    documents = docs.count()
+    blocks_each = max(1, math.ceil(documents / BLOCK_DOCUMENTS))
     rows = docs.select(
         F.struct(*kept).alias("row"), F.col(source_col).cast("string").alias("source"),
         F.xxhash64(F.col(id_col), F.col(text_col)).alias("key"),
@@ -123,7 +130,7 @@ def mixing_plan(docs: DataFrame, weights: DataFrame, share: float = MIX_SHARE, s
 
     quota = ordered.groupBy("source").agg((F.first("passes") * F.first("blocks") + F.sum("extra")).cast("long").alias("quota"))
     listed = quota.agg(F.array_sort(F.collect_list(F.struct(F.xxhash64("source").alias("order"), "source", "quota"))).alias("all"))
-    spread = split_quotas(listed.select(F.col("all.quota").alias("quota")), shards, seed + 3)
+    spread = split_quotas(listed.select(F.col("all.quota").alias("quota")), shards or shard_count(documents), seed + 3)
     names = listed.select(F.posexplode("all").alias("at", "own")).select("at", F.col("own.source").alias("named"))
     each = spread.select("shard", F.posexplode("quota").alias("at", "blocks")).where("blocks > 0")
     end = F.sum("blocks").over(Window.partitionBy("at").orderBy("shard"))
@@ -157,9 +164,10 @@ def alternating_weights(docs: DataFrame, source_col: str = "source", cycle: tupl
             .withColumn("weight", F.element_at(F.array(*map(F.lit, cycle)), (place % len(cycle) + 1).cast("int"))))
 
 
-def mixed_documents(docs: DataFrame, weights: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", text_col: str = "text",
-                    seed: int = 17) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: DataFrame, shards: int | None = None, id_col: str = "doc_id",
+                    text_col: str = "text", seed: int = 17) -> DataFrame:
     """The mix itself: ``docs`` with each row as often as it is taken, shard by shard and shuffled within each."""
+    shards = shards or shard_count(docs.count())
     plan = mixing_plan(docs, weights, shards=shards, id_col=id_col, text_col=text_col, seed=seed)
     copies = (plan.where(F.size("shards") > 0).select(F.col(f"row.{id_col}").alias("_id"), F.col("key").alias("_key"), "shards")
               .dropDuplicates(["_key"]))

@@ -30,7 +30,7 @@ def text_of(rows: pa.Array, column: str) -> pa.Array:
     return pc.struct_field(rows, column).cast(pa.string())
 
 
-def use_small_batches(spark: SparkSession, rows: int = 2000) -> None:
+def use_small_batches(spark: SparkSession, rows: int = 1000) -> None:
     """Hand at most ``rows`` rows at a time to Python in this session; Spark's default of 10,000 suits numbers, not long texts."""
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     spark.conf.set(key, str(min(rows, int(spark.conf.get(key)))))
