@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 def regression_metrics(df: DataFrame, label: str, pred: str, by: Sequence[str] = ()) -> DataFrame:
     """n, RMSE, root sum of squared errors, MAE and squared Pearson correlation (NULL if either is constant)."""
     err = F.col(label) - F.col(pred)
+    both = F.col(label).isNotNull() & F.col(pred).isNotNull()
+    y, p = F.when(both, F.col(label)), F.when(both, F.col(pred))
+    shared = F.covar_pop(y, p)
     return df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"), F.sqrt(F.sum(err * err)).alias("root_sse"),
-        F.avg(F.abs(err)).alias("mae"), F.pow(F.corr(F.col(label), F.col(pred)), 2).alias("r2"))
+        F.avg(F.abs(err)).alias("mae"), F.try_divide(shared * shared, F.var_pop(y) * F.var_pop(p)).alias("r2"))
 
 
 def fold_summary(df: DataFrame, label: str, pred: str, fold: str) -> DataFrame:
@@ -134,9 +137,9 @@ def auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFr
     below = F.col("neg_cum") - F.col("neg")
     out = prefix.groupBy(*by).agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
-        F.sum(F.col("pos") * (below + F.col("neg") / 2)).alias("_pairs"))
+        F.sum(F.col("pos").cast("double") * (below + F.col("neg") / 2)).alias("_pairs"))
     value = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-                   F.col("_pairs") / (F.col("positives") * F.col("negatives")))
+                   F.col("_pairs") / (F.col("positives").cast("double") * F.col("negatives")))
     return out.select(*by, F.col("positives").cast("long").alias("positives"),
                       F.col("negatives").cast("long").alias("negatives"), value.alias("auc"))
 

@@ -343,39 +343,61 @@ def single_class_levels(df: DataFrame, label: str, dummies: Sequence[str]) -> li
     return out
 
 
+#: A coefficient still moves if its last Newton step shifts the linear predictor by more than this, per standard deviation.
+STILL_MOVING = 0.01
+
+
+def still_moving(step: np.ndarray, g: np.ndarray, n: int) -> bool:
+    """Whether a Newton step is large although the deviance no longer changes: the mark of an optimum at infinity.
+
+    ``g`` is the Gram matrix of ``[1, X]`` over ``n`` rows. Steps shrink quadratically
+    towards an optimum that exists, however extreme single rows are.
+    """
+    mean = g[0, 1:] / n
+    sd = np.sqrt(np.maximum(np.diag(g)[1:] / n - mean * mean, 0))
+    return bool(max(abs(step[0] + step[1:] @ mean), np.max(np.abs(step[1:]) * sd, initial=0.0)) > STILL_MOVING)
+
+
 def fit_logit(df: DataFrame, label: str, terms: Sequence[str], max_iter: int = 50, tol: float = 1e-10,
-              separation_eta: float = 20.0, factor_dummies: Sequence[str] = ()) -> LogitFit:
+              factor_dummies: Sequence[str] = ()) -> LogitFit:
     """Binomial GLM with a logistic link by Newton-Raphson (IRLS); one distributed pass per step.
 
     Aliased columns are removed first (in order). The fit is reported as not
     existing when a factor level holds a single class (``factor_dummies``),
-    when the iterations diverge, or when fitted probabilities reach 0 or 1
-    numerically (|eta| above ``separation_eta``): the marks of separation.
+    when the iterations diverge, or when steps stay large although the deviance
+    has settled (:func:`still_moving`). A step that raises the deviance is halved.
     """
     terms = list(terms)
     design = df.select(*[F.col(f"`{t}`").cast("double").alias(t) for t in terms],
                        F.col(label).cast("double").alias(label)).dropna().persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _, g = gram(design, terms)[None]
+        rows, g = gram(design, terms)[None]
         names = [INTERCEPT] + terms
         aliased = set(aliased_columns(g, names))
         kept = [t for t in terms if t not in aliased]
+        own = [0, *[1 + terms.index(t) for t in kept]]
+        g = g[np.ix_(own, own)]
         if factor_dummies and single_class_levels(design, label, [d for d in factor_dummies if d in kept]):
             return LogitFit([INTERCEPT] + kept, None, None, False, True, 0, sorted(aliased))
         beta = np.zeros(len(kept) + 1)
+        step = np.zeros(len(kept) + 1)
         dev_old = math.inf
         converged = False
         separated = False
         info = None
         it = 0
         for it in range(1, max_iter + 1):
-            info, score, dev, max_eta, n = _logit_pass(design, kept, label, beta)
+            info, score, dev, _, n = _logit_pass(design, kept, label, beta)
             if n == 0:
                 break
             if abs(dev_old - dev) <= tol * (abs(dev) + 0.1):
                 converged = True
-                separated = max_eta > separation_eta
+                separated = still_moving(step, g, rows)
                 break
+            if dev > dev_old:
+                step = step / 2
+                beta = beta - step
+                continue
             try:
                 step = np.linalg.solve(info, score)
             except np.linalg.LinAlgError:
@@ -399,15 +421,16 @@ def fit_logit(df: DataFrame, label: str, terms: Sequence[str], max_iter: int = 5
 
 
 def marginal_effects(df: DataFrame, fit: LogitFit, numeric: Sequence[str],
-                     factor_dummies: Mapping[str, Sequence[str]]) -> list[tuple[str, float]]:
+                     factor_dummies: Mapping[str, Sequence[str]]) -> list[tuple[str, float | None]]:
     """Average marginal effects of a logit in one aggregation.
 
     Numeric term j: beta_j x mean p(1 - p) (a precomputed square is its own
     term). Dummy L of a factor: mean over rows of p with the row set to L minus
-    p with the row set to the baseline, all else unchanged.
+    p with the row set to the baseline, all else unchanged. Effects are None where the logit has no optimum.
     """
     if not fit.can_fit:
-        return []
+        levels = [d for dummies in factor_dummies.values() for d in dummies]
+        return [(t, None) for t in [*numeric, *levels] if t in fit.terms]
     coef = dict(zip(fit.terms, fit.coef))
     eta = fit.eta()
     p = 1 / (1 + F.exp(-eta))
@@ -616,7 +639,7 @@ def _logit_pass_by_fold(rows: DataFrame, cols: list[str], label: str, fold: str,
 
 
 def logit_by_fold(df: DataFrame, label: str, terms: Sequence[str], fold: str, factor_dummies: Sequence[str] = (),
-                  max_iter: int = 50, tol: float = 1e-10, separation_eta: float = 20.0) -> dict[int, LogitFit]:
+                  max_iter: int = 50, tol: float = 1e-10) -> dict[int, LogitFit]:
     """The logit of every cross-validation fold model (trained on all other folds), all folds in lockstep.
 
     Same rules as :func:`fit_logit` (aliased columns dropped per fold,
@@ -656,18 +679,24 @@ def logit_by_fold(df: DataFrame, label: str, terms: Sequence[str], fold: str, fa
                         blocked.add(f)
         beta = {f: np.zeros(len(names)) for f in per_fold}
         state = {f: {"old": math.inf, "done": f in blocked, "sep": f in blocked, "conv": False, "info": None,
-                     "it": 0} for f in per_fold}
+                     "it": 0, "step": np.zeros(len(keep[f]))} for f in per_fold}
+        everyone = sum(n for n, _ in per_fold.values())
         for it in range(1, max_iter + 1):
             todo = [f for f in per_fold if not state[f]["done"]]
             if not todo:
                 break
             sums = _logit_pass_by_fold(rows, terms, label, fold, {f: beta[f] for f in todo})
             for f in todo:
-                info, score, dev, _, top = sums[f]
+                info, score, dev, _, _ = sums[f]
                 st, k = state[f], keep[f]
                 st["info"], st["it"] = info, it
                 if abs(st["old"] - dev) <= tol * (abs(dev) + 0.1):
-                    st.update(done=True, conv=True, sep=top > separation_eta)
+                    n, gf = per_fold[f]
+                    st.update(done=True, conv=True, sep=still_moving(st["step"], (total - gf)[np.ix_(k, k)], everyone - n))
+                    continue
+                if dev > st["old"]:
+                    st["step"] = st["step"] / 2
+                    beta[f][k] = beta[f][k] - st["step"]
                     continue
                 try:
                     step = np.linalg.solve(info[np.ix_(k, k)], score[k])
@@ -675,7 +704,7 @@ def logit_by_fold(df: DataFrame, label: str, terms: Sequence[str], fold: str, fa
                     st.update(done=True, sep=True)
                     continue
                 beta[f][k] = beta[f][k] + step
-                st["old"] = dev
+                st.update(old=dev, step=step)
                 if not np.all(np.isfinite(beta[f])) or np.max(np.abs(beta[f])) > 1e8:
                     st.update(done=True, sep=True)
         fits = {}

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabpredict.functions.scalar import clip, flag
 
@@ -29,38 +30,41 @@ def dedupe_rows(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
     return df.dropDuplicates(list(key)) if key else df.dropDuplicates()
 
 
-MAX_PERIODS = 100_000
-
-
 def complete_panel(df: DataFrame, entity: str = "comp_id", time: str = "year",
-                   present_col: str | None = "present", max_periods: int = MAX_PERIODS) -> DataFrame:
+                   present_col: str | None = "present") -> DataFrame:
     """Every combination of observed entities and observed periods; other columns NULL where absent.
 
-    The periods are collected once (a list bounded by the calendar, not by the
-    data, and checked against ``max_periods``) and exploded next to each distinct entity, so the grid is built
-    without a cross join; the panel rows are then left-joined on
-    (entity, time), co-partitioned by entity with the windows that follow.
+    The rows are shuffled once, by entity: each entity's rows are gathered (as
+    many as there are periods) and the periods it lacks are added next to them, so
+    the result is already partitioned for windows over the entity. The distinct
+    periods are a list bounded by the calendar.
     """
-    distinct = df.select(time).distinct()
-    periods = sorted(r[0] for r in distinct.limit(max_periods + 1).collect() if r[0] is not None)
-    if len(periods) > max_periods:
-        raise ValueError(f"more than {max_periods} distinct periods in {time!r}; the grid would not be bounded")
-    time_type = df.schema[time].dataType
-    grid = (df.select(entity).distinct()
-            .withColumn(time, F.explode(F.array(*[F.lit(p).cast(time_type) for p in periods]))))
-    marked = df.withColumn("_present", F.lit(1)) if present_col else df
-    out = grid.join(marked, on=[entity, time], how="left")
-    if present_col:
-        out = out.withColumn(present_col, F.coalesce(F.col("_present"), F.lit(0))).drop("_present")
-    return out
+    periods = sorted(r[0] for r in df.select(time).distinct().collect() if r[0] is not None)
+    rest = [c for c in df.columns if c not in (entity, time)]
+    kinds = {f.name: f.dataType for f in df.schema}
+    all_periods = F.array(*[F.lit(p) for p in periods]).cast(T.ArrayType(kinds[time]))
+    own = F.filter("_rows", lambda r: r["_time"].isNotNull())
+    absent = F.transform(
+        F.array_except(all_periods, F.transform("_rows", lambda r: r["_time"])),
+        lambda p: F.struct(p.alias("_time"), F.lit(0).alias("_present"), *[F.lit(None).cast(kinds[c]).alias(c) for c in rest]))
+    gathered = df.where(F.col(entity).isNotNull()).groupBy(entity).agg(F.collect_list(F.struct(
+        F.col(time).alias("_time"), F.lit(1).alias("_present"), *[F.col(c) for c in rest])).alias("_rows"))
+    out = gathered.select(entity, F.explode(F.concat(own, absent)).alias("_row"))
+    present = [F.col("_row._present").alias(present_col)] if present_col else []
+    return out.select(entity, F.col("_row._time").alias(time), *[F.col(f"_row.{c}").alias(c) for c in rest], *present)
+
+
+def _at_offset(col: str | Column, n: int, entity: str, time: str) -> Column:
+    """The value exactly ``n`` periods away by the clock; NULL where the entity has no row for it."""
+    return F.first(F.col(col) if isinstance(col, str) else col).over(entity_window(entity, time).rangeBetween(n, n))
 
 
 def panel_lag(col: str | Column, n: int = 1, entity: str = "comp_id", time: str = "year") -> Column:
-    return F.lag(col, n).over(entity_window(entity, time))
+    return _at_offset(col, -n, entity, time)
 
 
 def panel_lead(col: str | Column, n: int = 1, entity: str = "comp_id", time: str = "year") -> Column:
-    return F.lead(col, n).over(entity_window(entity, time))
+    return _at_offset(col, n, entity, time)
 
 
 def panel_diff(col: str, n: int = 1, entity: str = "comp_id", time: str = "year") -> Column:
@@ -85,7 +89,7 @@ def exit_label(activity: str, horizon: int = 2, entity: str = "comp_id", time: s
     alive now and not alive ``horizon`` periods later. Past the panel's end the
     label is NULL for alive rows and 0 for the others."""
     alive = F.coalesce(F.col(activity) > 0, F.lit(False)).cast("int")
-    ahead = F.lead(F.col(alive_col), horizon).over(entity_window(entity, time))
+    ahead = panel_lead(alive_col, horizon, entity, time)
     label = (F.when(F.col(alive_col) == 0, F.lit(0))
              .when(ahead.isNull(), F.lit(None).cast("int"))
              .otherwise((ahead == 0).cast("int")))

@@ -190,7 +190,7 @@ def describe_column(df: DataFrame, col: str, probs: Sequence[float] = (0.05, 0.1
     for i, name in enumerate(names):
         _, _, frac = interpolated_position(F.col("n"), probs[i])
         outs.append((F.col(f"_lo{i}") + frac * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(name))
-    gmd = F.when(F.col("n") >= 2, 2 * F.col("_gsum") / (F.col("n") * (F.col("n") - 1)))
+    gmd = F.when(F.col("n") >= 2, 2 * F.col("_gsum") / (F.col("n").cast("double") * (F.col("n") - 1)))
     result = picked.select(F.lit(col).alias("column_name"), "n", "missing", "distinct", "mean", gmd.alias("gmd"),
                            *outs, "lowest", "highest")
     empty = head.select(F.lit(col).alias("column_name"), "n", "missing", "distinct", "mean",

@@ -15,7 +15,6 @@ from tabpredict.functions.scalar import clip, flag, recode_ranges, safe_log, try
 from tabpredict.operators.panel import (
     complete_panel,
     dedupe_rows,
-    entity_window,
     exit_label,
     panel_lag,
     panel_lead,
@@ -542,19 +541,16 @@ def growth_sample_frame(panel: DataFrame, year: int = 2012, threshold: float = 5
                         min_sales_mil: float = 0.001, max_sales_mil: float = 10.0) -> DataFrame:
     """The labelled cross-section of one year on which growth models are fitted.
 
-    ``panel`` is the de-duplicated firm panel. Labels, age and growth come from
-    per-firm windows; the cross-section is then one year's rows, all joined on
-    (comp_id, year) and therefore co-partitioned by comp_id.
+    ``panel`` is the de-duplicated firm panel. Ratios are expressions of a
+    single row and travel with it, so the panel is read and shuffled once: labels,
+    age and growth come from windows over each firm's padded years.
     """
-    labels = fast_growth_frame(panel, threshold, extra=("founded_year", "balsheet_notfullyear"))
-    aged = age_new_frame(labels).where(F.col("year") == year).select(
-        "comp_id", "year", "future_fast_growth", "age", "d1_ln_fat_mod")
-    growth = sales_growth_frame(panel).where(F.col("year") == year).select(
-        "comp_id", "year", "sales_mil", "sales_mil_log")
-    rows = panel.where(F.col("year") == year)
-    ratios = ratio_frame(rows).select("comp_id", "year", "liq_assets_bs", "material_exp_pl",
-                                      "profit_loss_year_pl", "foreign", "ind", "ind2", "region_m", "urban_m")
-    joined = aged.join(ratios, on=KEY, how="inner").join(growth, on=KEY, how="inner")
+    carried = ("founded_year", "balsheet_notfullyear", "liq_assets_bs", "material_exp_pl", "profit_loss_year_pl",
+               "foreign", "ind", "ind2", "region_m", "urban_m")
+    ratios = ratio_frame(panel.withColumns({"_sales": F.col("sales"), "_fixed": F.col("fixed_assets")}))
+    rows = ratios.select(*KEY, "exit_year", F.col("_sales").alias("sales"), F.col("_fixed").alias("fixed_assets"), *carried)
+    joined = age_new_frame(fast_growth_frame(rows, threshold, extra=carried)).where(F.col("year") == year).withColumns({
+        "sales_mil": F.col("sales") / 1e6, "sales_mil_log": safe_log("sales", scale=1e6, negative_to=1.0)})
     kept = joined.where(
         F.col("future_fast_growth").isNotNull() & F.col("liq_assets_bs").isNotNull()
         & F.col("material_exp_pl").isNotNull() & F.col("foreign").isNotNull() & F.col("ind").isNotNull()
@@ -567,8 +563,11 @@ def growth_sample_frame(panel: DataFrame, year: int = 2012, threshold: float = 5
 
 
 def growth_sample(spark: SparkSession, folder: str, year: int = 2012, threshold: float = 5.0) -> DataFrame:
-    """The 2012 cross-section of firms with complete key features and sales of 1 thousand to 10 million."""
-    return growth_sample_frame(deduped_panel(spark, folder), year, threshold)
+    """The 2012 cross-section of firms with complete key features and sales of 1 thousand to 10 million.
+
+    It is small beside the panel and stored once, as rankings and fits read it many times.
+    """
+    return growth_sample_frame(deduped_panel(spark, folder), year, threshold).checkpoint()
 
 
 GROWTH_SAMPLE_SQL = "WITH " + _FAST_GROWTH_CTES + _AGE_NEW_CTES + _RATIO_CTES.replace(
@@ -600,7 +599,7 @@ def exit_by_industry(spark: SparkSession, folder: str, base_year: int = 2012) ->
     labelled = exit_labelled_panel(panel)
     log_sales = safe_log("sales", scale=1e6, negative_to=1.0)
     labelled = labelled.withColumn("_log_sales", log_sales)
-    growth = F.col("_log_sales") - F.lag("_log_sales").over(entity_window())
+    growth = F.col("_log_sales") - panel_lag("_log_sales")
     labelled = labelled.withColumn("growth", F.coalesce(clip(growth, -1.5, 1.5), F.lit(0.0)))
     base = labelled.where((F.col("year") == base_year) & (F.col("status_alive") == 1))
     base = base.withColumn("ind2_cat", industry_category_col())

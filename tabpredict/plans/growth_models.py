@@ -182,7 +182,7 @@ def tree_design(sample: DataFrame, levels: dict | None = None, keep=("comp_id",
 def split_growth(spark: SparkSession, folder: str, p: float = 0.8, k: int = 5) -> DataFrame:
     """Growth sample with a class-stratified 80% training flag and k stratified folds on training rows."""
     from tabpredict.operators.sampling import assign_folds, stratified_split
-    sample = growth_sample(spark, folder).checkpoint()
+    sample = growth_sample(spark, folder)
     split = stratified_split(sample, "comp_id", "label", p, SEED)
     train = assign_folds(split.where("train = 1"), "comp_id", k, SEED + 2, strata=["label"])
     return train.unionByName(split.where("train = 0").withColumn("fold", F.lit(-1))).checkpoint()
@@ -209,13 +209,13 @@ def fit_tree_classifier(spark: SparkSession, folder: str, min_leaf: int = 100, c
         node_tables,
         prune_by_complexity,
         rule_rows,
-        sized_for_fitting,
+        stored_for_fitting,
     )
     train = split_growth(spark, folder).where("fold >= 0").select("comp_id", "label", "sales_mil_log")
     items = deduped_panel(spark, folder).where(F.col("year") == year).select(
         "comp_id", "profit_loss_year", (F.col("foreign") >= 0.5).cast("double").alias("foreign_management"))
     rows = train.join(items, on="comp_id", how="inner").dropna(subset=["label", *RULE_TREE_FEATURES])
-    data = sized_for_fitting(assemble(rows.withColumn("label", binary_label()), RULE_TREE_FEATURES))
+    data = stored_for_fitting(assemble(rows.withColumn("label", binary_label()), RULE_TREE_FEATURES))
     model = DecisionTreeClassifier(labelCol="label", featuresCol="features", minInstancesPerNode=min_leaf,
                                    maxDepth=max_depth, maxBins=64, impurity="gini", seed=SEED).fit(data)
     tree = node_tables(model, spark, value="class_share")[0]
@@ -276,10 +276,10 @@ def fit_probability_forest(spark: SparkSession, folder: str) -> DataFrame:
 def fit_vote_forest(spark: SparkSession, folder: str, trees: int = VOTE_TREES) -> DataFrame:
     """Majority-vote forest fitted on training firms; holdout confusion counts of the voted class."""
     from tabpredict.operators.evaluate import confusion_matrix
-    from tabpredict.operators.trees import node_tables, sized_for_fitting, vote_predictions
+    from tabpredict.operators.trees import node_tables, stored_for_fitting, vote_predictions
     split = split_growth(spark, folder)
     data, names, _ = tree_design(split, keep=("comp_id", "label", "fold"))
-    model = _prob_forest(trees=trees).fit(sized_for_fitting(data.where("fold >= 0")))
+    model = _prob_forest(trees=trees).fit(stored_for_fitting(data.where("fold >= 0")))
     forest = node_tables(model, spark, value="class_share")
     hold = data.where("fold < 0").select("comp_id", "label", *[F.col(f"`{n}`") for n in names])
     voted = vote_predictions(hold, forest, names, ["comp_id", "label"])
@@ -297,9 +297,9 @@ def segment_models(spark: SparkSession, folder: str,
     """
     from tabpredict.operators import evaluate as ev
     from tabpredict.operators.sampling import stratified_split
-    from tabpredict.operators.trees import sized_for_fitting
+    from tabpredict.operators.trees import stored_for_fitting
     segments = segments or SEGMENTS
-    sample = growth_sample(spark, folder).checkpoint()
+    sample = growth_sample(spark, folder)
     out = []
     for name, codes in segments.items():
         part = sample.where(F.col("ind2_cat").isin(*codes))
@@ -310,7 +310,7 @@ def segment_models(spark: SparkSession, folder: str,
         if not info.get(1) or not info.get(0) or info[1][1] in (0, info[1][0]):
             out.append((name, info.get(1, (0, 0))[0], info.get(0, (0, 0))[0], None, None, None))
             continue
-        train = sized_for_fitting(data.where("train = 1"))
+        train = stored_for_fitting(data.where("train = 1"))
         model = _prob_forest(3, 10).fit(train)
         scored_train = _probability(model.transform(train))
         thr = ev.optimal_threshold(scored_train, "label", "score", FP_COST, FN_COST).first()["threshold"]

@@ -33,7 +33,7 @@ from tabpredict.operators.trees import (
     grid_rows,
     importance_rows,
     node_tables,
-    sized_for_fitting,
+    stored_for_fitting,
 )
 from tabpredict.plans.listing import (
     AMENITY_FLAGS,
@@ -216,7 +216,7 @@ def fit_forest_regressor(spark: SparkSession, folder: str) -> DataFrame:
 
 def boosting_cv(data: DataFrame, parallelism: int = 8) -> tuple[list[tuple], dict]:
     """CV RMSE of every (depth, tree count): one fit per (depth, fold), scored at each tree count."""
-    data = sized_for_fitting(data)
+    data = stored_for_fitting(data)
     folds = sorted(r[0] for r in data.select("fold").distinct().collect())
     top = max(BOOST_TREES)
 
@@ -250,7 +250,7 @@ def fit_boosting_price(spark: SparkSession, folder: str) -> DataFrame:
 def fitted_forest(spark: SparkSession, folder: str, mtry: int = 7, min_node: int = 5):
     """The price forest fitted on the whole apartment sample of the latest scrape."""
     data, names, levels = tree_frame(listing_features(spark, folder))
-    data = sized_for_fitting(data)
+    data = stored_for_fitting(data)
     model = _forest(mtry, min_node).fit(data)
     return model, data, names, levels
 
@@ -320,7 +320,7 @@ def listing_price_study(spark: SparkSession, folder: str) -> DataFrame:
     out.append(("lasso", f"lambda={lam}", len(coef), cv, n, rmse, root_sse))
 
     data, names, levels = tree_frame(train)
-    data = sized_for_fitting(data)
+    data = stored_for_fitting(data)
     hold_data, _, _ = tree_frame(hold, levels)
     # The two searches are independent Spark jobs; run them side by side so neither leaves cores idle.
     with cf.ThreadPoolExecutor(max_workers=2) as pool:
@@ -360,7 +360,7 @@ def listing_snapshot_validation(spark: SparkSession, folder: str, fit_on: str =
     b0, coef = lasso_fit(design, lam)
     lasso_pred = linear_predictor(list(coef), list(coef.values()), b0)
     data, names, levels = tree_frame(train)
-    data = sized_for_fitting(data)
+    data = stored_for_fitting(data)
     other_data, _, _ = tree_frame(other, levels)
     rf = _forest(7, 5).fit(data)
     gbt = _boost(max(BOOST_DEPTHS), max(BOOST_TREES)).fit(data)

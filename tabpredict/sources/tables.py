@@ -8,8 +8,11 @@ types never depend on inference.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabpredict.session import scratch_path
+
 SURVEY_PEOPLE_SCHEMA = T.StructType([
     T.StructField("x", T.LongType()),
     T.StructField("hhid", T.LongType()),
@@ -99,15 +102,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              blank_is_null: bool = False, multiline: bool = False) -> DataFrame:
     """Header CSV with the study's conventions: ``NA`` is missing, quotes escape quotes.
 
-    ``blank_is_null`` turns empty text fields into NULL (otherwise an empty quoted
-    field stays ``''``). ``multiline`` is opt-in because it stops file splitting.
+    ``blank_is_null`` turns empty text fields into NULL (otherwise an empty quoted field stays ``''``). ``multiline`` is opt-in because it stops file splitting.
     """
     reader = (spark.read.option("header", True).option("nullValue", na).option("escape", '"')
               .option("multiLine", multiline))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    found = reader.option("emptyValue", "").csv(path)
     if not blank_is_null:
-        reader = reader.option("emptyValue", "")
-    return reader.csv(path)
+        return found
+    return found.select(*[F.when(F.col(f"`{f.name}`") != "", F.col(f"`{f.name}`")).alias(f.name)
+                          if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in found.schema])
 
 
 def write_csv(df: DataFrame, path: str, na: str = "NA", mode: str = "overwrite") -> None:
@@ -116,6 +120,55 @@ def write_csv(df: DataFrame, path: str, na: str = "NA", mode: str = "overwrite")
      .option("emptyValue", '""').csv(path))
 
 
+_EXACT_CSV = {"header": True, "escape": '"', "nullValue": r"\N", "emptyValue": "", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "lineSep": "\n"}
+#: Characters a text field may hold that would end a line or be taken for the NULL mark, and how they are written.
+_ESCAPES = (("\\", r"\\"), ("\n", r"\n"), ("\r", r"\r"), ("\0", r"\0"))
+
+
+def write_exact_csv(df: DataFrame, path: str) -> None:
+    r"""Write every value so that :func:`read_exact_csv` returns it unchanged.
+
+    NULL is ``\N``. Backslashes, line breaks and NUL characters in text are written
+    as ``\\``, ``\n``, ``\r`` and ``\0``, so each row is one line and large files can be split.
+    """
+    def written(name: str) -> F.Column:
+        out = F.col(f"`{name}`")
+        for plain, mark in _ESCAPES:
+            out = F.replace(out, F.lit(plain), F.lit(mark))
+        return out.alias(name)
+
+    (df.select(*[written(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in df.schema])
+     .write.options(**_EXACT_CSV, quoteAll=True).csv(path))
+
+
+def read_exact_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows :func:`write_exact_csv` wrote, with the column types of ``schema``."""
+    def read(name: str) -> F.Column:
+        parts = F.split(F.col(f"`{name}`"), r"\\\\", -1)  # between doubled backslashes every mark stands for itself
+        for plain, mark in _ESCAPES[1:]:
+            parts = _replace_in(parts, mark, plain)
+        return F.array_join(parts, "\\").alias(name)
+
+    found = spark.read.schema(schema).options(**_EXACT_CSV).csv(path)
+    return found.select(*[read(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in schema])
+
+
+def _replace_in(parts: F.Column, old: str, new: str) -> F.Column:
+    return F.transform(parts, lambda x: F.replace(x, F.lit(old), F.lit(new)))
+
+
+def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """All listings, written as CSV files and read back with every value unchanged."""
+    path = scratch_path(spark, "listings-csv")
+    listings = read_table(spark, folder, "listings")
+    write_exact_csv(listings, path)
+    return read_exact_csv(spark, path, listings.schema)
+
+
+CSV_ROUND_TRIP_SQL = "SELECT * FROM listings"
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
     """Typed Parquet output; optionally partitioned so later reads prune by partition."""
     writer = df.write.mode(mode)

@@ -21,13 +21,12 @@ from tabpredict.plans.listing import price_col
 from tabpredict.plans.wage import SAMPLE_COLUMNS, SAMPLE_FILTERS, SAMPLE_RENAMES
 from tabpredict.session import scratch_path
 from tabpredict.sources.tables import FIRM_PANEL_SCHEMA, LISTINGS_SCHEMA, SURVEY_PEOPLE_SCHEMA
-from tabpredict.streaming.keyed import file_stream, hash_bucket, read_keyed, run_to_end, upsert
+from tabpredict.streaming.keyed import file_stream, hash_bucket, path_exists, read_keyed, run_to_end, upsert
 
 log = logging.getLogger(__name__)
 
 STREAM_COLUMNS = ["x", "hhid", "stfips", "earnwke", "uhours", "age", "occ2012", "class"]
 LATE_AFTER_DAYS = 5
-LATENESS_ALLOWED = "45 days"
 LATEST_STATE_COLUMNS = ["id", "snapshot_date", "last_scraped", "price", "accommodates", "room_type",
                         "property_type", "neighbourhood_cleansed"]
 LISTING_BUCKETS = 64
@@ -67,51 +66,72 @@ def wage_sample_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned wage sample built by streaming the survey files, restricted to the key columns."""
     root = scratch_path(spark, "wage-sample-stream")
     wage_sample_into(spark, folder, f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoint")
-    clean = read_keyed(spark, f"{root}/clean")
-    if clean is None:
+    if not path_exists(spark, f"{root}/clean"):
         return spark.createDataFrame([], "x bigint, hhid bigint, stfips string, earnwke double, uhours int, age int, "
                                          "occ2012 int, class string")
-    return clean.select(*STREAM_COLUMNS)
+    return spark.read.parquet(f"{root}/clean").select(*STREAM_COLUMNS)
 
 
 def quarantine_counts(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    """Rows held back per failed rule."""
-    return spark.read.parquet(quarantine_path).groupBy("rule").agg(F.count(F.lit(1)).alias("rows"))
+    """Rows held back per failed rule; a rule that holds back nothing counts 0."""
+    rules = spark.createDataFrame([(name,) for name, _ in SAMPLE_FILTERS], "rule string")
+    held = spark.read.schema("x long, rule string").parquet(quarantine_path).groupBy("rule").count()
+    return rules.join(held, "rule", "left").select("rule", F.coalesce("count", F.lit(0)).cast("long").alias("rows"))
+
+
+def wage_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Survey rows held back while streaming into the wage sample, by the first rule they fail."""
+    root = scratch_path(spark, "wage-quarantine")
+    wage_sample_into(spark, folder, f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoint")
+    return quarantine_counts(spark, f"{root}/quarantine")
+
+
+WAGE_QUARANTINE_REPORT_SQL = """
+WITH failed AS (
+  SELECT CASE WHEN coalesce(uhourse, 0) = 0 THEN 'hours' WHEN coalesce(earnwke, 0) = 0 THEN 'earnings'
+              WHEN age IS NULL OR age NOT BETWEEN 16 AND 64 THEN 'age' END AS rule FROM survey_people)
+SELECT r.rule, count(failed.rule) AS rows
+FROM (VALUES ('hours'), ('earnings'), ('age')) r(rule) LEFT JOIN failed ON failed.rule = r.rule GROUP BY r.rule
+"""
 
 
 # --------------------------------------------------------------------------- listing scrapes
 
-def scrape_counts_into(spark: SparkSession, source: str, out_path: str, checkpoint: str) -> None:
-    """Per (scrape, district): rows, late rows, priced rows and the sum of prices, from a listing stream.
+def merge_rows(incoming: DataFrame, existing: DataFrame | None) -> DataFrame:
+    """All rows seen so far, exact copies once."""
+    return (incoming if existing is None else incoming.unionByName(existing)).distinct()
+
 
-    Event time is ``last_scraped``; a watermark trailing the latest event by
-    45 days bounds the de-duplication state while still admitting rows up to
-    45 days late. Exact duplicates are dropped by the full row. The running
-    result (bounded by scrapes x districts) is rewritten on every batch.
+def scraped_rows_into(spark: SparkSession, source: str, table_path: str, checkpoint: str) -> None:
+    """Keep every distinct row of a listing stream in a table keyed by listing and scrape.
+
+    No row is too late: scrapes may arrive in any order and a row at any time
+    after its scrape. A replayed batch changes nothing.
     """
     stream = file_stream(spark, source, "listings", LISTINGS_SCHEMA)
-    cols = stream.columns
-    deduped = stream.withWatermark("last_scraped", LATENESS_ALLOWED).dropDuplicates(cols)
-    late = F.col("last_scraped") >= F.col("snapshot_date").cast("timestamp") + F.expr(
-        f"INTERVAL {LATE_AFTER_DAYS} DAYS")
-    price = price_col()
-    counts = deduped.groupBy("snapshot_date", "neighbourhood_cleansed").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"),
-        F.count(price).alias("priced"), F.sum(price).alias("price_sum"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        keyed = batch.withColumn("bucket", hash_bucket(["id", "snapshot_date"], LISTING_BUCKETS))
+        upsert(spark, table_path, keyed, "bucket", merge_rows)
+
+    run_to_end(stream, checkpoint, on_batch)
 
-    run_to_end(counts, checkpoint, on_batch, output_mode="complete")
+
+def scrape_counts(rows: DataFrame) -> DataFrame:
+    """Per (scrape, district): rows, late rows, priced rows and the sum of prices."""
+    late = F.col("last_scraped") >= F.col("snapshot_date").cast("timestamp") + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
+    price = price_col()
+    return rows.groupBy("snapshot_date", "neighbourhood_cleansed").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"),
+        F.count(price).alias("priced"), F.sum(price).alias("price_sum"))
 
 
 def listing_scrape_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Listings counted and priced per scrape and district, read as a stream that admits late rows."""
     root = scratch_path(spark, "listing-scrape-stream")
-    scrape_counts_into(spark, folder, f"{root}/counts", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/counts").select(
-        "snapshot_date", "neighbourhood_cleansed", F.col("rows").cast("long"), F.col("late_rows").cast("long"),
-        F.col("priced").cast("long"), "price_sum")
+    scraped_rows_into(spark, folder, f"{root}/table", f"{root}/checkpoint")
+    rows = read_keyed(spark, f"{root}/table")
+    return scrape_counts(spark.createDataFrame([], LISTINGS_SCHEMA) if rows is None else rows)
 
 
 def merge_latest(incoming: DataFrame, existing: DataFrame | None) -> DataFrame:
@@ -150,7 +170,7 @@ def listing_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     """The most recent scraped row of every listing, with the number of scrapes it appeared in."""
     root = scratch_path(spark, "listing-latest-state")
     latest_state_into(spark, folder, f"{root}/table", f"{root}/checkpoint")
-    return latest_state_table(spark.read.parquet(f"{root}/table"))
+    return latest_state_table(read_keyed(spark, f"{root}/table"))
 
 
 # --------------------------------------------------------------------------- firm panel
@@ -182,10 +202,8 @@ def duplicate_counts(incoming: DataFrame, existing: DataFrame | None) -> dict[st
 def upsert_panel_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> dict[str, int]:
     """Merge one delivery of firm-year rows; the later delivery wins. Returns the duplicate report."""
     batch = batch.select(*FIRM_COLUMNS).persist()
-    current = read_keyed(spark, table_path)
     years = [r[0] for r in batch.select("year").distinct().collect()]
-    existing = current.where(F.col("year").isin(*years)) if current is not None and years else None
-    report = duplicate_counts(batch, existing)
+    report = duplicate_counts(batch, read_keyed(spark, table_path, years))
     upsert(spark, table_path, batch, "year", lambda inc, ex: merge_panel(inc, ex).select(*FIRM_COLUMNS))
     batch.unpersist()
     log.info("firm panel upsert: %s", report)
@@ -204,7 +222,7 @@ def firm_panel_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The firm panel merged into a table keyed by firm and year, one row per key."""
     root = scratch_path(spark, "firm-panel-upsert")
     panel_upsert_into(spark, folder, f"{root}/table", f"{root}/checkpoint")
-    return spark.read.schema(FIRM_PANEL_SCHEMA).parquet(f"{root}/table").select(*FIRM_COLUMNS)
+    return read_keyed(spark, f"{root}/table").select(*FIRM_COLUMNS)
 
 
 # --------------------------------------------------------------------------- SQL statements of the results

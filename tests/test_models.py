@@ -191,11 +191,11 @@ def test_single_class_training_rows_still_give_two_class_trees(spark):
     assert {r["vote_class"] for r in voted} == {0} and {r["votes_1"] for r in voted} == {0}
 
 
-def test_partition_sizing_helpers(spark):
-    from tabpredict.operators.trees import sized_for_fitting, spread_rows
+def test_rows_are_spread_over_all_cores(spark):
+    from tabpredict.operators.trees import spread_rows, stored_for_fitting
     df = spark.range(0, 2500, numPartitions=12).withColumnRenamed("id", "k")
-    sized = sized_for_fitting(df, rows_per_partition=1000)
-    assert sized.rdd.getNumPartitions() == 3 and sized.count() == 2500
+    stored = stored_for_fitting(df)
+    assert stored.rdd.getNumPartitions() == 12 and stored.count() == 2500
     one = spark.range(0, 50, numPartitions=1).withColumnRenamed("id", "k")
     spread = spread_rows(one, "k")
     assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism

@@ -27,7 +27,9 @@ JOBS = {
         "listing_features", "sample_funnel", "price_histogram", "box_stats", "listing_price_change",
         "trend_fit", "standardize_features"],
     "tabpredict.streaming.ingest": [
-        "wage_sample_stream", "listing_scrape_stream", "listing_latest_state", "firm_panel_upsert"],
+        "wage_sample_stream", "listing_scrape_stream", "listing_latest_state", "firm_panel_upsert",
+        "wage_quarantine_report"],
+    "tabpredict.sources.tables": ["csv_round_trip"],
 }
 CASES = [(m, n) for m, names in JOBS.items() for n in names]
 

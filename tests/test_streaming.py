@@ -7,10 +7,12 @@ import datetime as dt
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tabpredict.sources.tables import FIRM_PANEL_SCHEMA, LISTINGS_SCHEMA, SURVEY_PEOPLE_SCHEMA
-from tabpredict.streaming import ingest
+from tabpredict.streaming import ingest, keyed
+from tabpredict.streaming.keyed import read_keyed
 
 
 def survey_row(x, hours, earn, age):
@@ -57,11 +59,13 @@ def test_scrape_counts_keep_late_rows_and_drop_copies(spark, tmp_path):
     ts = dt.datetime
     rows = [listing_row(1, d1, ts(2022, 12, 15, 8), "$100.00"), listing_row(1, d1, ts(2022, 12, 15, 8), "$100.00"),
             listing_row(2, d1, ts(2023, 1, 24, 9), "$1,250.00"), listing_row(3, d1, ts(2022, 12, 20, 0), None)]
+    out = tmp_path / "out"
+    args = (spark, str(src), str(out / "table"), str(out / "ck"))
     write(spark, [listing_row(1, d2, ts(2023, 9, 13), "$90.00")], LISTINGS_SCHEMA, str(src / "listings-a.parquet"))
+    ingest.scraped_rows_into(*args)  # the later scrape arrives in an earlier batch
     write(spark, rows, LISTINGS_SCHEMA, str(src / "listings-b.parquet"))
-    out = tmp_path / "out"
-    ingest.scrape_counts_into(spark, str(src), str(out / "counts"), str(out / "ck"))
-    got = {r["snapshot_date"]: r for r in spark.read.parquet(str(out / "counts")).collect()}
+    ingest.scraped_rows_into(*args)
+    got = {r["snapshot_date"]: r for r in ingest.scrape_counts(read_keyed(spark, str(out / "table"))).collect()}
     assert (got[d1]["rows"], got[d1]["late_rows"], got[d1]["priced"], got[d1]["price_sum"]) == (3, 2, 2, 1350.0)
     assert (got[d2]["rows"], got[d2]["late_rows"]) == (1, 0)
 
@@ -82,13 +86,13 @@ def test_latest_state_one_by_one_equals_one_pass_and_replays_change_nothing(spar
     ingest.upsert(spark, once, s1.unionByName(s2).withColumn("bucket", bucket), "bucket", ingest.merge_latest)
 
     def rows(path):
-        return sorted(tuple(r) for r in ingest.latest_state_table(spark.read.parquet(path)).collect())
+        return sorted(tuple(r) for r in ingest.latest_state_table(read_keyed(spark, path)).collect())
 
     backwards = str(tmp_path / "backwards")
     for batch in (s2, s1):
         ingest.upsert(spark, backwards, batch.withColumn("bucket", bucket), "bucket", ingest.merge_latest)
     assert rows(step) == rows(once) == rows(backwards)
-    got = {r["id"]: r for r in ingest.latest_state_table(spark.read.parquet(step)).collect()}
+    got = {r["id"]: r for r in ingest.latest_state_table(read_keyed(spark, step)).collect()}
     assert (got[1]["price"], got[1]["neighbourhood_cleansed"], got[1]["seen"]) == ("$12.00", "Nord", 2)
     assert got[2]["price"] == "$20.00" and got[2]["seen"] == 1
 
@@ -108,9 +112,30 @@ def test_panel_upsert_later_batch_wins_and_reloading_changes_nothing(spark, tmp_
     r1 = ingest.upsert_panel_batch(spark, table, b1)
     assert r1 == {"incoming": 3, "repeated_in_batch": 1, "already_stored": 0}
     ingest.upsert_panel_batch(spark, table, b2)
-    before = sorted(tuple(r) for r in spark.read.parquet(table).select(*ingest.FIRM_COLUMNS).collect())
+    before = sorted(tuple(r) for r in read_keyed(spark, table).select(*ingest.FIRM_COLUMNS).collect())
     r3 = ingest.upsert_panel_batch(spark, table, b2)
-    after = sorted(tuple(r) for r in spark.read.parquet(table).select(*ingest.FIRM_COLUMNS).collect())
+    after = sorted(tuple(r) for r in read_keyed(spark, table).select(*ingest.FIRM_COLUMNS).collect())
     assert before == after and r3["already_stored"] == 2
-    sales = {(r["comp_id"], r["year"]): r["sales"] for r in spark.read.parquet(table).collect()}
+    sales = {(r["comp_id"], r["year"]): r["sales"] for r in read_keyed(spark, table).collect()}
     assert sales == {(1, 2010): 6.0, (2, 2011): 7.0, (3, 2011): None}
+
+
+def test_an_upsert_that_stops_halfway_leaves_the_old_table_and_can_be_replayed(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "panel")
+    first = spark.createDataFrame([firm_row(1, 2010, 5.0), firm_row(2, 2010, 7.0)], FIRM_PANEL_SCHEMA)
+    second = spark.createDataFrame([firm_row(1, 2010, 6.0), firm_row(3, 2011, 1.0)], FIRM_PANEL_SCHEMA)
+    ingest.upsert_panel_batch(spark, table, first)
+
+    def stop(*args):
+        raise InterruptedError
+
+    def sales():
+        return sorted((r["comp_id"], r["sales"]) for r in read_keyed(spark, table).collect())
+
+    with monkeypatch.context() as patch:
+        patch.setattr(keyed.F, "concat_ws", stop)  # the new rows are written by then, the list of folders is not
+        with pytest.raises(InterruptedError):
+            ingest.upsert_panel_batch(spark, table, second)
+    assert sales() == [(1, 5.0), (2, 7.0)]
+    ingest.upsert_panel_batch(spark, table, second)
+    assert sales() == [(1, 6.0), (2, 7.0), (3, 1.0)]
