@@ -126,14 +126,6 @@ def drop_aliased(spark: SparkSession, folder: str, year: int = 2012) -> DataFram
     return aliased_table(finite, terms)
 
 
-def one_hot_design_growth(spark: SparkSession, folder: str) -> DataFrame:
-    """Growth design in long form: one row per (firm, design column) with the column's value."""
-    design = growth_design(growth_sample(spark, folder))
-    return design.frame.select("comp_id", F.explode(F.array(*[
-        F.struct(F.lit(t).alias("term"), F.col(f"`{t}`").alias("value")) for t in design.terms])).alias("s")
-    ).select("comp_id", "s.term", "s.value")
-
-
 def lasso_logit_path(spark: SparkSession, folder: str) -> DataFrame:
     """Non-zero coefficient counts along the ten-point penalty grid of the L1 logit.
 
@@ -163,9 +155,11 @@ FP_COST, FN_COST = 1000.0, 5000.0
 # Probability forest grid: features tried per split and minimum rows per child.
 PROB_FOREST_MTRY = (2, 3)
 PROB_FOREST_MIN_NODE = (10, 15)
-FOREST_TREES, FOREST_DEPTH = 100, 10
+# Growth ends at the minimum node size; 30 levels are the most MLlib grows.
+FOREST_TREES, FOREST_DEPTH = 100, 30
 VOTE_TREES = 101
 # Industry segments by pooled two-digit code: manufacturing 26 to 33, accommodation and food services 55 and 56.
+# All other firms form a segment of their own.
 SEGMENTS = {"manufacturing": list(range(26, 34)), "services": [55, 56]}
 
 
@@ -290,35 +284,41 @@ def segment_models(spark: SparkSession, folder: str,
                    segments: dict[str, list[int]] | None = None) -> DataFrame:
     """For each industry segment: its own stratified split, a probability forest and the holdout loss.
 
-    Segments are named sets of pooled industry codes; by default
-    manufacturing is codes 26 to 33 and services (accommodation and food) 55
-    and 56. The threshold is the loss-minimising one on the segment's
-    training rows.
+    Segments are named sets of pooled industry codes, and ``other`` is every firm
+    in none of them, so the rows add up to the sample. The threshold is the
+    loss-minimising one on out-of-fold scores of the segment's training rows.
+    Measures are NULL where the training rows hold a single class.
     """
     from tabpredict.operators import evaluate as ev
-    from tabpredict.operators.sampling import stratified_split
-    from tabpredict.operators.trees import stored_for_fitting
+    from tabpredict.operators.sampling import assign_folds, stratified_split
+    from tabpredict.operators.trees import fold_predictions, stored_for_fitting
     segments = segments or SEGMENTS
-    sample = growth_sample(spark, folder)
-    out = []
+    named = F.lit("other")
     for name, codes in segments.items():
-        part = sample.where(F.col("ind2_cat").isin(*codes))
-        split = stratified_split(part, "comp_id", "label", 0.8, SEED)
-        data, _, _ = tree_design(split, keep=("comp_id", "label", "train"))
-        counts = data.groupBy("train").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).collect()
-        info = {r["train"]: (r["n"], r["pos"]) for r in counts}
+        named = F.when(F.col("ind2_cat").isin(*codes), F.lit(name)).otherwise(named)
+    sample = growth_sample(spark, folder).withColumn("_segment", named)
+    out = []
+    for name in [*segments, "other"]:
+        part = sample.where(F.col("_segment") == name).drop("_segment")
+        split = stratified_split(part, "comp_id", "label", 0.8, SEED).checkpoint()
+        info = {r["train"]: (r["n"], r["pos"]) for r in split.groupBy("train").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).collect()}
+        rows = (name, info.get(1, (0, 0))[0], info.get(0, (0, 0))[0])
         if not info.get(1) or not info.get(0) or info[1][1] in (0, info[1][0]):
-            out.append((name, info.get(1, (0, 0))[0], info.get(0, (0, 0))[0], None, None, None))
+            out.append((*rows, None, None, None))
             continue
-        train = stored_for_fitting(data.where("train = 1"))
-        model = _prob_forest(3, 10).fit(train)
-        scored_train = _probability(model.transform(train))
-        thr = ev.optimal_threshold(scored_train, "label", "score", FP_COST, FN_COST).first()["threshold"]
+        folded = assign_folds(split.where("train = 1"), "comp_id", 5, SEED + 2, strata=["label"])
+        data, _, levels = tree_design(folded, keep=("comp_id", "label", "fold"))
+        train, forest = stored_for_fitting(data), _prob_forest(3, 10)
+        held = fold_predictions(forest, [{}], train, "fold", ["comp_id", "fold", "label"],
+                                lambda s: _probability(s).select("comp_id", "fold", "label", "score"))
+        thr = ev.optimal_threshold(held, "label", "score", FP_COST, FN_COST).first()["threshold"]
         thr = min(max(thr, 0.0), 1.0)
-        scored = _probability(model.transform(data.where("train = 0")))
+        hold, _, _ = tree_design(split.where("train = 0"), levels, keep=("comp_id", "label"))
+        scored = _probability(forest.fit(train).transform(hold)).select("label", "score").checkpoint()
+        train.unpersist()
         loss = ev.expected_loss(scored.withColumn("g", F.lit(0)), "label", "score", thr, FP_COST, FN_COST, "g") \
             .where("fold = 'all'").first()
-        auc_value = ev.auc(scored, "label", "score").first()["auc"]
-        out.append((name, info[1][0], info[0][0], float(thr), float(loss["loss"]), auc_value))
+        out.append((*rows, float(thr), float(loss["loss"]), ev.auc(scored, "label", "score").first()["auc"]))
     return spark.createDataFrame(out, "segment string, train_rows long, holdout_rows long, threshold double, "
                                       "holdout_loss double, holdout_auc double")

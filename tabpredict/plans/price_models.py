@@ -17,6 +17,8 @@ import datetime as dt
 import math
 
 import numpy as np
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.ml.tuning import ParamGridBuilder
@@ -35,6 +37,8 @@ from tabpredict.operators.trees import (
     node_tables,
     stored_for_fitting,
 )
+from tabpredict.plans.firm import growth_sample
+from tabpredict.plans.growth_models import growth_design
 from tabpredict.plans.listing import (
     AMENITY_FLAGS,
     EARLIER_SCRAPE,
@@ -59,10 +63,13 @@ DEFAULT_PENALTY = 0.05
 # Forest: features tried per split and minimum rows per child; trees and depth are fixed.
 FOREST_MTRY = (5, 7, 9)
 FOREST_MIN_NODE = (5, 10)
-FOREST_TREES, FOREST_DEPTH = 50, 8
-# Boosting: tree depth and tree counts scored from one fit per depth; learning rate 0.1.
-BOOST_DEPTHS = (1, 3)
-BOOST_TREES = (50, 100)
+# Growth ends at the minimum node size; 30 levels are the most MLlib grows.
+FOREST_TREES, FOREST_DEPTH = 50, 30
+# The forest that is explained stays shallow, as exact interaction values take time with the square of the depth.
+EXPLAINED_DEPTH = 8
+# Boosting: 1, 3 and 4 levels hold trees of 1, 5 and 10 splits; tree counts are scored from one fit per depth; learning rate 0.1.
+BOOST_DEPTHS = (1, 3, 4)
+BOOST_TREES = tuple(range(200, 501, 50))
 BOOST_RATE, BOOST_MIN_LEAF, BOOST_SUBSAMPLE = 0.1, 20, 0.5
 
 
@@ -81,12 +88,19 @@ def price_design(feats: DataFrame, levels: dict | None = None, keep=("id", LABEL
 
 
 def one_hot_design(spark: SparkSession, folder: str) -> DataFrame:
-    """The listing design in long form: one row per (listing, design column) with its value, including the
-    products of the study's interaction terms."""
-    design = price_design(listing_features(spark, folder), interactions=PRICE_INTERACTIONS)
-    return design.frame.select("id", F.explode(F.array(*[
-        F.struct(F.lit(t).alias("term"), F.col(f"`{t}`").alias("value")) for t in design.terms])).alias("s")
-    ).select("id", "s.term", "s.value")
+    """Both studies' designs in long form: one row per listing or firm and design column with its value.
+
+    ``design`` is ``listing_price`` (with the products of its interaction terms) or ``firm_growth``.
+    """
+    price = price_design(listing_features(spark, folder), interactions=PRICE_INTERACTIONS)
+    growth = growth_design(growth_sample(spark, folder))
+    return _long_design(price, "listing_price", "id").unionByName(_long_design(growth, "firm_growth", "comp_id"))
+
+
+def _long_design(design: Design, name: str, key: str) -> DataFrame:
+    values = F.array(*[F.struct(F.lit(t).alias("term"), F.col(f"`{t}`").cast("double").alias("value")) for t in design.terms])
+    return design.frame.select(F.lit(name).alias("design"), F.col(key).alias("id"), F.explode(values).alias("s")).select(
+        "design", "id", "s.term", "s.value")
 
 
 def split_sample(spark: SparkSession, folder: str, snapshot_date: str = LATEST_SCRAPE) -> DataFrame:
@@ -251,7 +265,7 @@ def fitted_forest(spark: SparkSession, folder: str, mtry: int = 7, min_node: int
     """The price forest fitted on the whole apartment sample of the latest scrape."""
     data, names, levels = tree_frame(listing_features(spark, folder))
     data = stored_for_fitting(data)
-    model = _forest(mtry, min_node).fit(data)
+    model = _forest(mtry, min_node).setMaxDepth(EXPLAINED_DEPTH).fit(data)
     return model, data, names, levels
 
 
@@ -279,9 +293,14 @@ def shap_importance(spark: SparkSession, folder: str, top: int = 10) -> DataFram
     return explain.shap_importance(_shap_frame(spark, folder), top)
 
 
-def shap_breakdown(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:
-    """Per listing: baseline, five largest contributions, the remainder and the running total."""
-    return explain.shap_breakdown(_shap_frame(spark, folder), "id", top)
+def shap_breakdown(spark: SparkSession, folder: str, top: int = 5, ids: Sequence[int] | None = None) -> DataFrame:
+    """Per listing: baseline, five largest contributions, the remainder and the running total.
+
+    ``ids`` chooses listings; only they are explained. By default all are.
+    """
+    model, data, names, _ = fitted_forest(spark, folder)
+    chosen = data if ids is None else data.where(F.col("id").isin(*ids))
+    return explain.shap_breakdown(explain.shap_values(chosen, node_tables(model, spark), names, "id"), "id", top)
 
 
 def shap_interactions(spark: SparkSession, folder: str) -> DataFrame:

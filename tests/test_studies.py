@@ -33,3 +33,35 @@ def test_unseen_level_scores_as_baseline(spark):
     other = spark.createDataFrame([rows("Neustadt", "Entire place")], cols)
     scored = price_design(other, levels).frame.first()
     assert scored["districtNord"] == 0.0 and scored["property_typeEntire place"] == 1.0
+
+
+def test_segments_hold_every_firm_of_the_growth_sample(spark, small_dir):
+    from tabpredict.plans import firm, growth_models
+    rows = growth_models.segment_models(spark, small_dir).collect()
+    assert {r["segment"] for r in rows} == {*growth_models.SEGMENTS, "other"}
+    assert sum(r["train_rows"] + r["holdout_rows"] for r in rows) == firm.growth_sample(spark, small_dir).count()
+
+
+def test_design_values_cover_both_studies(spark, small_dir):
+    from tabpredict.plans import price_models
+    design = price_models.one_hot_design(spark, small_dir)
+    found = {(r["design"], r["rows"] % r["ids"]) for r in design.groupBy("design").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("ids")).collect()}
+    assert found == {("listing_price", 0), ("firm_growth", 0)}
+
+
+def test_breakdown_of_chosen_listings_ends_at_the_prediction(spark, small_dir):
+    from tabpredict.plans import price_models
+    predicted = {r["id"]: r["shap"] for r in price_models.shap_values(spark, small_dir).where("feature = 'prediction'").collect()}
+    chosen = sorted(predicted)[:3]
+    last = {}
+    for r in price_models.shap_breakdown(spark, small_dir, ids=chosen).orderBy("id", "step").collect():
+        last[r["id"]] = r["running_total"]
+    assert sorted(last) == chosen and all(abs(last[i] - predicted[i]) < 1e-6 for i in chosen)
+
+
+def test_coefficient_table_holds_the_features_that_survive(spark, small_dir):
+    from tabpredict.plans import price_models
+    fitted = {r["term"]: r["coefficient"] for r in price_models.fit_lasso_price(spark, small_dir).collect()}
+    listed = {r["term"]: r["coefficient"] for r in price_models.coefficient_table(spark, small_dir).collect()}
+    assert listed and all(abs(fitted[t] - v) < 1e-9 and v != 0 for t, v in listed.items())
