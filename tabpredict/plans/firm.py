@@ -680,3 +680,28 @@ SELECT cols.column_name, 1 - coalesce(nn.present, 0) / cnt.n AS missing_share,
             WHEN 1 - coalesce(nn.present, 0) / cnt.n > 0.9 THEN 1 ELSE 0 END AS dropped
 FROM cols LEFT JOIN nn ON nn.column_name = cols.column_name, cnt
 """
+
+
+def firm_cohort_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each entry cohort of firms still in business in every later year.
+
+    A firm is in business from its first to its last year with sales above 0. Only
+    counts per (entry, end) year leave the panel; the cohorts are then compared
+    with the panel's years, both as short as the calendar.
+    """
+    panel = read_table(spark, folder, "firm_panel").where(F.col("year") != 2016)
+    spans = panel.where("sales > 0").groupBy("comp_id").agg(F.min("year").alias("entry"), F.max("year").alias("end"))
+    cohorts = spans.groupBy("entry", "end").agg(F.count(F.lit(1)).alias("n"))
+    years = panel.select("year").distinct()
+    return (years.join(cohorts, F.col("year") >= F.col("entry")).groupBy("entry", "year")
+            .agg(F.sum("n").alias("firms"), F.coalesce(F.sum(F.when(F.col("end") >= F.col("year"), F.col("n"))), F.lit(0)).alias("surviving"))
+            .withColumn("share", F.col("surviving") / F.col("firms")))
+
+
+FIRM_COHORT_SURVIVAL_SQL = """
+WITH p AS (SELECT * FROM firm_panel WHERE year <> 2016),
+s AS (SELECT comp_id, min(year) AS entry, max(year) AS last FROM p WHERE sales > 0 GROUP BY 1),
+y AS (SELECT DISTINCT year FROM p)
+SELECT entry, year, count(*) AS firms, count(*) FILTER (last >= year) AS surviving, count(*) FILTER (last >= year) / count(*) AS share
+FROM s JOIN y ON year >= entry GROUP BY entry, year
+"""

@@ -286,3 +286,31 @@ FROM l WINDOW w AS (PARTITION BY feature)
 
 def price_quantiles(feats: DataFrame, by: list[str]) -> DataFrame:
     return exact_quantiles(feats, "price_numeric", [0.25, 0.5, 0.75], by=by, names=["q1", "median", "q3"])
+
+
+def listing_turnover(spark: SparkSession, folder: str, old: str = EARLIER_SCRAPE, new: str = LATEST_SCRAPE) -> DataFrame:
+    """Per district, how many listings stayed, vanished or were added between two scrapes.
+
+    A listing counts once per scrape and lies in the district of its newer row.
+    """
+    is_new = F.col("snapshot_date") == F.lit(new).cast("date")
+    ids = (read_listings(spark, folder).where(F.col("snapshot_date").isin(F.lit(old).cast("date"), F.lit(new).cast("date")))
+           .groupBy("id").agg(F.bool_or(is_new).alias("in_new"), F.bool_or(~is_new).alias("in_old"),
+                              F.max(F.struct("snapshot_date", repaired_district().alias("district"))).alias("latest")))
+    counts = ids.groupBy(F.col("latest.district").alias("district")).agg(
+        F.count_if(F.col("in_new") & F.col("in_old")).alias("kept"), F.count_if(~F.col("in_new")).alias("gone"),
+        F.count_if(~F.col("in_old")).alias("added"))
+    return counts.withColumn("gone_share", F.try_divide(F.col("gone").cast("double"), F.col("kept") + F.col("gone")))
+
+
+LISTING_TURNOVER_SQL = """
+WITH l AS (
+  SELECT id, snapshot_date = DATE '2023-09-12' AS is_new,
+         replace(replace(replace(replace(neighbourhood_cleansed, chr(159), 'ü'), chr(138), 'ä'), chr(154), 'ö'), '§', 'ß') AS d
+  FROM listings WHERE snapshot_date IN (DATE '2022-12-15', DATE '2023-09-12')),
+i AS (SELECT id, bool_or(is_new) AS n, bool_or(NOT is_new) AS o,
+             CASE WHEN bool_or(is_new) THEN max(d) FILTER (is_new) ELSE max(d) END AS district FROM l GROUP BY id)
+SELECT district, count(*) FILTER (n AND o) AS kept, count(*) FILTER (NOT n) AS gone, count(*) FILTER (NOT o) AS added,
+       count(*) FILTER (NOT n) / nullif(count(*) FILTER (o), 0) AS gone_share
+FROM i GROUP BY district
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tabpredict.operators.ordered import exact_quantiles
 from tabpredict.session import scratch_path
-from tabpredict.sources.tables import SURVEY_PEOPLE_SCHEMA, table_path, write_table
+from tabpredict.sources.tables import SURVEY_PEOPLE_SCHEMA, read_table, table_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -265,3 +265,19 @@ SELECT educ_level, sex, count(*) AS n, avg(y) AS mean_y, quantile_cont(y, 0.25)
        quantile_cont(y, 0.5) AS median, quantile_cont(y, 0.75) AS q3
 FROM feats GROUP BY 1, 2
 """
+
+
+def repeat_interviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Survey rows that repeat another row in everything but the row number, each with the first row's number."""
+    people = read_table(spark, folder, "survey_people")
+    same = Window.partitionBy(*[c for c in people.columns if c != "x"])
+    return (people.withColumn("original_x", F.min("x").over(same)).where("x > original_x").select("x", "original_x", "hhid"))
+
+
+REPEAT_INTERVIEWS_SQL = """
+SELECT x, original_x, hhid FROM (
+  SELECT *, min(x) OVER (PARTITION BY hhid, intmonth, stfips, weight, earnwke, uhourse, grade92, race, ethnic, age, sex, marital,
+                         ownchild, chldpres, prcitshp, state, ind02, occ2012, class94, unionmme, unioncov, lfsr94) AS original_x
+  FROM survey_people)
+WHERE x > original_x
+"""
