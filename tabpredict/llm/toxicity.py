@@ -177,7 +177,7 @@ def train(corpus: Corpus, label: np.ndarray, seed: int = 7) -> Network:
                 m += 0.1 * (g - m)
                 v += 0.001 * (g * g - v)
                 p -= 0.01 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-6)
-    logits = net.logits(corpus)
+    logits = np.concatenate([net.logits(_subset(corpus, np.arange(at, min(at + 64, n)))) for at in range(0, n, 64)])
     everywhere = _calibrate(logits, label)
     for k in range(len(net.threshold)):
         value, one = logits[corpus.language == k], label[corpus.language == k]
