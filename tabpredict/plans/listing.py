@@ -79,22 +79,31 @@ def repaired_district(col: str = "neighbourhood_cleansed") -> Column:
     return F.translate(F.col(col), "".join(DISTRICT_REPAIRS), "".join(DISTRICT_REPAIRS.values()))
 
 
+def within_price_limits(price: Column) -> Column:
+    """Whether a nightly price lies within the sample's limits; NULL for an unknown price."""
+    return (price > MIN_PRICE) & (price < MAX_PRICE)
+
+
 def sample_filters() -> list[tuple[str, Column]]:
     """The listing sample's filters, in order; an unknown result drops the row."""
     return [
         ("accommodates", F.col("accommodates").between(MIN_GUESTS, MAX_GUESTS)),
         ("room_type", F.col("room_type") == KEPT_ROOM_TYPE),
         ("property_type", F.col("property_type").isin(*KEPT_PROPERTY_TYPES)),
-        ("price", (price_col() > MIN_PRICE) & (price_col() < MAX_PRICE)),
+        ("price", within_price_limits(price_col())),
     ]
 
 
-def listing_features_frame(listings: DataFrame) -> DataFrame:
-    """Clean one scrape's rows into the apartment sample with its features."""
+def listing_features_frame(listings: DataFrame, any_price: bool = False) -> DataFrame:
+    """Clean one scrape's rows into the apartment sample with its features.
+
+    ``any_price`` leaves out the price filter, so apartments with a missing or extreme price stay.
+    """
     trimmed = listings.drop(*EMPTY_COLUMNS)
     cond = F.lit(True)
-    for _, c in sample_filters():
-        cond = cond & c
+    for name, c in sample_filters():
+        if not (any_price and name == "price"):
+            cond = cond & c
     kept = trimmed.where(cond)
     bt = F.col("bathrooms_text")
     feats = {
@@ -314,3 +323,48 @@ SELECT district, count(*) FILTER (n AND o) AS kept, count(*) FILTER (NOT n) AS g
        count(*) FILTER (NOT n) / nullif(count(*) FILTER (o), 0) AS gone_share
 FROM i GROUP BY district
 """
+
+
+def snapshot_drift(spark: SparkSession, folder: str, old: str = EARLIER_SCRAPE, new: str = LATEST_SCRAPE) -> DataFrame:
+    """How far each price-model feature moved between two scrapes, in standard deviations.
+
+    One row per numeric feature, and per district and property type taken as a 0/1 feature.
+    Means and variances of the numeric features come from one wide aggregation; those of a 0/1
+    feature follow from its counts.
+    """
+    rows = listing_features_frame(scrape_rows(spark, folder, old)).withColumn("_old", F.lit(True)).unionByName(
+        listing_features_frame(scrape_rows(spark, folder, new)).withColumn("_old", F.lit(False)))
+    is_old = F.col("_old")
+    numeric = [c for c in FEATURE_COLUMNS if c not in ("id", "district", "property_type")]
+    parts = {"mean_old": (F.avg, is_old), "mean_new": (F.avg, ~is_old), "var_old": (F.var_samp, is_old), "var_new": (F.var_samp, ~is_old)}
+    wide = rows.agg(F.count_if(is_old).alias("n_old"), F.count_if(~is_old).alias("n_new"), *[
+        how(F.when(which, F.col(c))).alias(f"{c}_{part}") for c in numeric for part, (how, which) in parts.items()])
+    measured = wide.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), *[F.col(f"{c}_{part}").alias(part) for part in parts]) for c in numeric])).alias("f")).select("f.*")
+
+    levels = F.array(*[F.concat(F.lit(f"{c}="), F.col(c)) for c in ("district", "property_type")])
+    counted = (rows.select("_old", F.explode(levels).alias("feature")).where("feature IS NOT NULL").groupBy("feature")
+               .agg(F.count_if(is_old).alias("k_old"), F.count_if(~is_old).alias("k_new"))
+               .join(wide.select("n_old", "n_new"), F.lit(True)))
+    share = {t: F.coalesce(F.try_divide(f"k_{t}", f"n_{t}"), F.lit(0.0)) for t in ("old", "new")}
+    shares = counted.select("feature", share["old"].alias("mean_old"), share["new"].alias("mean_new"), *[
+        F.try_divide(share[t] * (1 - share[t]) * F.col(f"n_{t}"), F.col(f"n_{t}") - 1).alias(f"var_{t}") for t in ("old", "new")])
+    spread = F.sqrt((F.col("var_old") + F.col("var_new")) / 2)
+    return measured.unionByName(shares).select(
+        "feature", "mean_old", "mean_new", F.try_divide(F.col("mean_new") - F.col("mean_old"), spread).alias("drift"))
+
+
+SNAPSHOT_DRIFT_SQL = "WITH f AS (SELECT 'old' AS scrape, * FROM " + listing_features_sql(EARLIER_SCRAPE) + """
+  UNION ALL SELECT 'new', * FROM """ + listing_features_sql(LATEST_SCRAPE) + """),
+v AS (
+  UNPIVOT (SELECT scrape, COLUMNS(* EXCLUDE (scrape, id, district, property_type))::DOUBLE FROM f)
+  ON COLUMNS(* EXCLUDE scrape) INTO NAME feature VALUE v
+  UNION ALL
+  SELECT scrape, 'district=' || d.district, CAST(f.district = d.district AS DOUBLE) FROM f, (SELECT DISTINCT district FROM f) d
+  UNION ALL
+  SELECT scrape, 'property_type=' || t.property_type, CAST(f.property_type = t.property_type AS DOUBLE)
+  FROM f, (SELECT DISTINCT property_type FROM f) t),
+m AS (SELECT feature, avg(v) FILTER (scrape = 'old') AS mean_old, avg(v) FILTER (scrape = 'new') AS mean_new,
+             var_samp(v) FILTER (scrape = 'old') AS var_old, var_samp(v) FILTER (scrape = 'new') AS var_new FROM v GROUP BY 1)
+SELECT feature, mean_old, mean_new, (mean_new - mean_old) / nullif(sqrt((var_old + var_new) / 2), 0) AS drift FROM m
+"""

@@ -47,6 +47,7 @@ from tabpredict.plans.listing import (
     listing_features,
     listing_features_frame,
     scrape_rows,
+    within_price_limits,
 )
 
 LABEL = "price_numeric"
@@ -116,13 +117,16 @@ def split_sample(spark: SparkSession, folder: str, snapshot_date: str = LATEST_S
 
 def lasso_fit(design: Design, lam: float) -> tuple[float, dict[str, float]]:
     n, g = gram(design.frame, design.terms + [LABEL])[None]
-    _, slopes, intercepts, active = lasso_path(g, n, [lam])
-    coef = {t: float(b) for t, b, a in zip(design.terms, slopes[0], active) if a}
+    _, slopes, intercepts, _ = lasso_path(g, n, [lam])
+    coef = {t: float(b) for t, b in zip(design.terms, slopes[0])}
     return float(intercepts[0]), coef
 
 
 def fit_lasso_price(spark: SparkSession, folder: str, lam: float = DEFAULT_PENALTY) -> DataFrame:
-    """L1 least squares of price on standardised features; one row per non-constant feature and the intercept."""
+    """L1 least squares of price on standardised features; one row per feature and the intercept.
+
+    Features that are constant over the sample take no part and are listed with coefficient 0.
+    """
     design = price_design(listing_features(spark, folder))
     b0, coef = lasso_fit(design, lam)
     return spark.createDataFrame([(INTERCEPT, b0)] + list(coef.items()), "term string, coefficient double")
@@ -138,6 +142,25 @@ def coefficient_table(spark: SparkSession, folder: str, lam: float = DEFAULT_PEN
                                  "term string, coefficient double, rank int")
 
 
+def listing_price_advice(spark: SparkSession, folder: str, snapshot_date: str = LATEST_SCRAPE,
+                         lam: float = DEFAULT_PENALTY) -> DataFrame:
+    """A suggested nightly price for every apartment of a scrape beside the price asked.
+
+    The LASSO learns from the apartments whose price is within the sample's limits
+    (``in_model`` = 1); all others of the same kind, with a missing or extreme price, are scored
+    by it too. Districts and property types that the model never saw count as its baselines.
+    """
+    feats = listing_features_frame(scrape_rows(spark, folder, snapshot_date), any_price=True)
+    priced = within_price_limits(F.col(LABEL))
+    design = price_design(feats.where(priced))
+    b0, coef = lasso_fit(design, lam)
+    scored = price_design(feats, design.factor_levels).frame
+    return scored.select(
+        "id", F.col(LABEL).alias("asked"), F.coalesce(priced, F.lit(False)).cast("int").alias("in_model"),
+        linear_predictor(list(coef), list(coef.values()), b0).alias("suggested")).withColumn(
+        "ratio", F.try_divide("asked", "suggested"))
+
+
 def _sse(g: np.ndarray, b0: float, slopes: np.ndarray) -> float:
     c = np.concatenate([[-b0], -slopes, [1.0]])
     return float(max(c @ g @ c, 0.0))

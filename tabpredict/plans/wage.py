@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -281,3 +282,32 @@ SELECT x, original_x, hhid FROM (
   FROM survey_people)
 WHERE x > original_x
 """
+
+
+def wage_age_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Quadratic age profile of the focal occupation's hourly wage beside the plain mean at each age.
+
+    Counts and means per age are all the curve needs, a table no longer than working life.
+    """
+    ages = wage_features(spark, folder).groupBy("age").agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean_y"))
+    rows = ages.collect()
+    if not rows:
+        return ages.withColumn("fitted", F.col("mean_y"))
+    age, n, mean = (np.array([r[c] for r in rows], float) for c in ("age", "n", "mean_y"))
+    u = (age - age.mean()) / max(age.std(), 1.0)  # centred and scaled, so that its powers stay far from collinear
+    design = np.stack([np.ones_like(u), u, u * u], axis=1)
+    root = np.sqrt(n)
+    coef = np.linalg.lstsq(design * root[:, None], mean * root, rcond=None)[0]
+    return spark.createDataFrame([(r["age"], r["n"], r["mean_y"], float(v)) for r, v in zip(rows, design @ coef)],
+                                 "age int, n long, mean_y double, fitted double")
+
+
+WAGE_AGE_CURVE_SQL = "WITH " + _FEATURES_CTE + """,
+a AS (SELECT age, count(*) AS n, avg(y) AS mean_y FROM feats GROUP BY age),
+l AS (SELECT *, age - (SELECT sum(n * age) / sum(n) FROM a) AS u FROM a),
+q AS (SELECT *, u * u - (SELECT sum(n * u * u) / sum(n) FROM l)
+                - u * coalesce((SELECT sum(n * u * u * u) / nullif(sum(n * u * u), 0) FROM l), 0) AS v FROM l),
+b AS (SELECT sum(n * mean_y) / sum(n) AS b0, coalesce(sum(n * u * mean_y) / nullif(sum(n * u * u), 0), 0) AS b1,
+             CASE WHEN count(*) > 2 THEN sum(n * v * mean_y) / sum(n * v * v) ELSE 0 END AS b2 FROM q)
+SELECT age, n, mean_y, b0 + b1 * u + b2 * v AS fitted FROM q, b
+"""

@@ -22,10 +22,10 @@ JOBS = {
         "duplicate_report"],
     "tabpredict.plans.wage": [
         "wage_sample_extract", "wage_state_tiers", "wage_features", "distinct_counts", "state_wage_floor_gap",
-        "wage_by_education", "repeat_interviews"],
+        "wage_by_education", "repeat_interviews", "wage_age_curve"],
     "tabpredict.plans.listing": [
         "listing_features", "sample_funnel", "price_histogram", "box_stats", "listing_price_change",
-        "trend_fit", "standardize_features", "listing_turnover"],
+        "trend_fit", "standardize_features", "listing_turnover", "snapshot_drift"],
     "tabpredict.streaming.ingest": [
         "wage_sample_stream", "listing_scrape_stream", "listing_latest_state", "firm_panel_upsert",
         "wage_quarantine_report"],
