@@ -176,3 +176,25 @@ def optimal_threshold(df: DataFrame, label: str, score: str, fp_cost: float, fn_
     fn = F.col("b.P") - F.col("b.tp")
     loss = (F.col("b.fp") * fp_cost + fn * fn_cost) / (F.col("b.P") + F.col("b.N"))
     return best.select(*by, "b.threshold", "b.sensitivity", "b.specificity", loss.alias("loss"))
+
+
+def compare_cuts(df: DataFrame, label: str, score: str, fp_cost: float, fn_cost: float, tolerance: float = 1e-9) -> DataFrame:
+    """Decisions and their average cost for three cuts: one half, the mean score and the loss-minimising threshold.
+
+    Positive when the score reaches the cut or misses it by at most ``tolerance``, so that a
+    mean equal to a score counts as reached. Without rows of both labels no threshold is best
+    and the ``optimal`` row is NULL.
+    """
+    counts = score_counts(df, label, score)
+    both = counts.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
+    mean = df.agg(F.avg(score)).first()[0]
+    best = optimal_threshold(df, label, score, fp_cost, fn_cost).first()["threshold"] if both["p"] and both["n"] else None
+    cells = []
+    for rule, cut in (("half", 0.5), ("mean", mean), ("optimal", best)):
+        above = F.col(score) >= F.lit(cut).cast("double") - tolerance
+        count = lambda which, amount: F.when(F.lit(rule != "optimal" or best is not None), F.coalesce(
+            F.sum(F.when(which, F.col(amount))), F.lit(0))).cast("long")
+        cells.append(F.struct(F.lit(rule).alias("rule"), F.lit(cut).cast("double").alias("threshold"), count(above, "pos").alias("tp"),
+                              count(above, "neg").alias("fp"), count(~above, "neg").alias("tn"), count(~above, "pos").alias("fn")))
+    loss = F.try_divide(F.col("fp") * fp_cost + F.col("fn") * fn_cost, F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn"))
+    return counts.agg(F.array(*cells).alias("all")).select(F.explode("all").alias("c")).select("c.*").withColumn("loss", loss)

@@ -506,21 +506,19 @@ def _penalized_quadratic(info: np.ndarray, score: np.ndarray, gamma0: np.ndarray
     ``info`` and ``score`` are the information matrix and score of the
     log-likelihood at ``gamma0`` (intercept first, unpenalised).
     """
-    g = gamma0.copy()
-    q = len(g)
+    g = np.where(np.concatenate([[True], active]), gamma0, 0.0)
+    slope = score - info @ (g - gamma0)
+    free = [j for j in range(len(g)) if info[j, j] > 0 and (j == 0 or active[j - 1])]
     for _ in range(max_iter):
         delta = 0.0
-        for j in range(q):
-            if j > 0 and not active[j - 1]:
-                g[j] = 0.0
-                continue
+        for j in free:
             ijj = info[j, j]
-            if ijj <= 0:
-                continue
-            r = score[j] - info[j] @ (g - gamma0) + ijj * (g[j] - gamma0[j]) + ijj * gamma0[j]
-            new = r / ijj if j == 0 else np.sign(r) * max(abs(r) - penalty, 0.0) / ijj
-            delta = max(delta, abs(new - g[j]) * math.sqrt(ijj))
-            g[j] = new
+            r = slope[j] + ijj * g[j]
+            new = r / ijj if j == 0 else math.copysign(max(abs(r) - penalty, 0.0), r) / ijj
+            if new != g[j]:
+                delta = max(delta, abs(new - g[j]) * math.sqrt(ijj))
+                slope -= info[j] * (new - g[j])
+                g[j] = new
         if delta < tol:
             break
     return g
@@ -583,7 +581,7 @@ def fit_lasso_logit(df: DataFrame, label: str, terms: Sequence[str], lam: float,
             last = gamma
             info_z = a.T @ info @ a / m
             score_z = a.T @ score / m
-            gamma = _penalized_quadratic(info_z, score_z, gamma, lam, active)
+            gamma = _penalized_quadratic(info_z, score_z, gamma, lam, active, tol * 1e-3)
         beta = to_x(gamma)
         return float(beta[0]), np.where(active, beta[1:], 0.0), converged
     finally:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabpredict.functions.scalar import clip, flag, recode_ranges, safe_log, try_ratio
+from tabpredict.operators.clean import fit_means
 from tabpredict.operators.panel import (
     complete_panel,
     dedupe_rows,
@@ -425,7 +426,6 @@ GROUP BY c.column_name
 def ceo_age_impute(spark: SparkSession, folder: str, lo: float = 25.0, hi: float = 75.0,
                    young: float = 40.0) -> DataFrame:
     """Manager age clipped to [lo, hi] with never-NULL flags; gaps filled with the mean clipped age."""
-    from tabpredict.operators.clean import fit_means
     panel = deduped_panel(spark, folder)
     age = (F.col("year") - F.col("birth_year")).cast("double")
     out = panel.select("comp_id", "year", age.alias("_age"))
@@ -461,7 +461,6 @@ FROM c, m
 
 def labor_avg_impute(spark: SparkSession, folder: str) -> DataFrame:
     """Average staff with gaps filled by the overall mean and flagged; foreign management indicator."""
-    from tabpredict.operators.clean import fit_means
     panel = deduped_panel(spark, folder).select("comp_id", "year", "labor_avg", "foreign")
     mean = fit_means(panel, ["labor_avg"])["labor_avg"]
     return panel.select(
@@ -537,11 +536,20 @@ GROWTH_SAMPLE_COLUMNS = ["comp_id", "label", "sales_mil_log", "sales_mil_log_sq"
                          "profit_loss_year_pl", "ind2_cat", "region_m", "urban_m"]
 
 
-def growth_sample_frame(panel: DataFrame, year: int = 2012, threshold: float = 5.0,
-                        min_sales_mil: float = 0.001, max_sales_mil: float = 10.0) -> DataFrame:
-    """The labelled cross-section of one year on which growth models are fitted.
+MONEY_ITEMS = ["curr_assets", "curr_liab", "extra_exp", "extra_inc", "extra_profit_loss", "fixed_assets", "inc_bef_tax",
+               "intang_assets", "inventories", "liq_assets", "material_exp", "personnel_exp", "profit_loss_year", "sales",
+               "share_eq", "subscribed_cap"]
+STAFF_FEATURES = ["female", "ceo_age", "flag_high_ceo_age", "flag_low_ceo_age", "flag_miss_ceo_age", "ceo_count",
+                  "labor_avg_mod", "flag_miss_labor_avg", "foreign_management"]
+QUALITY_FEATURES = ["balsheet_flag", "balsheet_length", "balsheet_notfullyear"]
 
-    ``panel`` is the de-duplicated firm panel. Ratios are expressions of a
+
+def growth_sample_rows(panel: DataFrame, year: int = 2012, threshold: float = 5.0, labelled: bool = True,
+                       min_sales_mil: float = 0.001, max_sales_mil: float = 10.0) -> DataFrame:
+    """One year's firms with complete key features and small to medium sales, with their label, age and growth.
+
+    ``panel`` is the de-duplicated firm panel; without ``labelled`` firms whose next year is
+    unknown stay too. Ratios are expressions of a
     single row and travel with it, so the panel is read and shuffled once: labels,
     age and growth come from windows over each firm's padded years.
     """
@@ -551,15 +559,19 @@ def growth_sample_frame(panel: DataFrame, year: int = 2012, threshold: float = 5
     rows = ratios.select(*KEY, "exit_year", F.col("_sales").alias("sales"), F.col("_fixed").alias("fixed_assets"), *carried)
     joined = age_new_frame(fast_growth_frame(rows, threshold, extra=carried)).where(F.col("year") == year).withColumns({
         "sales_mil": F.col("sales") / 1e6, "sales_mil_log": safe_log("sales", scale=1e6, negative_to=1.0)})
-    kept = joined.where(
-        F.col("future_fast_growth").isNotNull() & F.col("liq_assets_bs").isNotNull()
+    known = F.col("future_fast_growth").isNotNull() if labelled else F.lit(True)
+    return joined.where(
+        known & F.col("liq_assets_bs").isNotNull()
         & F.col("material_exp_pl").isNotNull() & F.col("foreign").isNotNull() & F.col("ind").isNotNull()
         & F.col("age").isNotNull() & F.col("region_m").isNotNull()
-        & F.col("sales_mil").between(min_sales_mil, max_sales_mil))
-    return kept.select(
-        "comp_id", F.col("future_fast_growth").alias("label"), "sales_mil_log",
-        (F.col("sales_mil_log") * F.col("sales_mil_log")).alias("sales_mil_log_sq"), "d1_ln_fat_mod",
-        "profit_loss_year_pl", industry_category_col().alias("ind2_cat"), "region_m", "urban_m")
+        & F.col("sales_mil").between(min_sales_mil, max_sales_mil)).withColumns({
+            "label": F.col("future_fast_growth"), "sales_mil_log_sq": F.col("sales_mil_log") * F.col("sales_mil_log"),
+            "ind2_cat": industry_category_col()})
+
+
+def growth_sample_frame(panel: DataFrame, year: int = 2012, threshold: float = 5.0, labelled: bool = True) -> DataFrame:
+    """The cross-section of one year on which growth models are fitted or, without ``labelled``, which they score."""
+    return growth_sample_rows(panel, year, threshold, labelled).select(*GROWTH_SAMPLE_COLUMNS)
 
 
 def growth_sample(spark: SparkSession, folder: str, year: int = 2012, threshold: float = 5.0) -> DataFrame:
@@ -570,6 +582,43 @@ def growth_sample(spark: SparkSession, folder: str, year: int = 2012, threshold:
     return growth_sample_frame(deduped_panel(spark, folder), year, threshold).checkpoint()
 
 
+def staff_features(rows: DataFrame, lo: float = 25.0, hi: float = 75.0) -> DataFrame:
+    """Adds manager age, staff and foreign management; gaps are filled with the means of ``rows`` and flagged."""
+    age = (F.col("year") - F.col("birth_year")).cast("double")
+    flagged = rows.withColumns({
+        "flag_low_ceo_age": F.coalesce(age < lo, F.lit(False)).cast("int"),
+        "flag_high_ceo_age": F.coalesce(age > hi, F.lit(False)).cast("int"),
+        "flag_miss_ceo_age": age.isNull().cast("int"),
+        "_ceo_clipped": clip(age, lo, hi),
+        "flag_miss_labor_avg": F.col("labor_avg").isNull().cast("int"),
+    })
+    means = fit_means(flagged, ["_ceo_clipped", "labor_avg"])
+    return flagged.withColumns({
+        "ceo_age": F.coalesce(F.col("_ceo_clipped"), F.lit(means["_ceo_clipped"]).cast("double")),
+        "labor_avg_mod": F.coalesce(F.col("labor_avg"), F.lit(means["labor_avg"]).cast("double")),
+        "foreign_management": flag(F.col("foreign") >= 0.5),
+    }).drop("_ceo_clipped")
+
+
+def growth_predictors(spark: SparkSession, folder: str, year: int = 2012, threshold: float = 5.0) -> DataFrame:
+    """The growth sample with every predictor: ratios and their flags, money items, staff, age, place and balance-sheet quality.
+
+    Turnover growth is given as it is (``d1_ln_fat_mod``) and clipped to 1.5 log points
+    either way (``d1_ln_fat_clip``) with its square and flags.
+    """
+    own = ["label", "sales_mil", "sales_mil_log", "sales_mil_log_sq", "d1_ln_fat_mod", "age", "age2", "new", "ind2_cat"]
+    panel = deduped_panel(spark, folder)
+    sample = growth_sample_rows(panel, year, threshold).select("comp_id", *own)
+    items = ratio_frame(panel.where(F.col("year") == year))
+    growth = F.col("d1_ln_fat_mod")
+    rows = staff_features(sample.join(items, "comp_id").checkpoint()).withColumns({
+        "d1_ln_fat_clip": clip(growth, -1.5, 1.5), "d1_ln_fat_clip_sq": F.pow(clip(growth, -1.5, 1.5), 2),
+        "flag_low_d1_ln_fat": flag(growth < -1.5), "flag_high_d1_ln_fat": flag(growth > 1.5)})
+    ratios = [c for c in ratio_feature_columns() if c not in KEY]
+    return rows.select("comp_id", *own, "d1_ln_fat_clip", "d1_ln_fat_clip_sq", "flag_low_d1_ln_fat", "flag_high_d1_ln_fat",
+                       *MONEY_ITEMS, *ratios, *STAFF_FEATURES, "region_m", "urban_m", *QUALITY_FEATURES)
+
+
 GROWTH_SAMPLE_SQL = "WITH " + _FAST_GROWTH_CTES + _AGE_NEW_CTES + _RATIO_CTES.replace(
     "FROM p),\nrt AS", "FROM p WHERE year = 2012),\nrt AS") + """
 SELECT lab.comp_id, lab.future_fast_growth AS label,

@@ -22,14 +22,19 @@ from tabpredict.operators.linear import (
     fit_lasso_logit,
     fit_logit,
     gram,
+    linear_predictor,
     loess_grid,
     marginal_effects as marginal_effects_op,
 )
+from tabpredict.operators.ordered import exact_ranks
 from tabpredict.plans.firm import (
+    MONEY_ITEMS,
     SIGNED_RATIOS,
     UNIT_RATIOS,
     deduped_panel,
+    growth_predictors,
     growth_sample,
+    growth_sample_frame,
     ratio_frame,
 )
 
@@ -83,6 +88,63 @@ def fit_lasso_logit_growth(spark: SparkSession, folder: str, lam: float = 0.01)
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
+#: Products of the wide design: industry with firm traits, and size with firm traits.
+GROWTH_PRODUCTS = [("ind2_cat", t) for t in (
+    "age", "age2", "d1_ln_fat_clip", "sales_mil_log", "ceo_age", "foreign_management", "female", "urban_m", "labor_avg_mod")] + [
+    ("sales_mil_log", t) for t in ("age", "female", "profit_loss_year_pl", "foreign_management")]
+PLACE_FACTORS = ["ind2_cat", "region_m", "urban_m"]
+#: Columns of the predictor table that the wide design leaves out: the key, the label and amounts that others restate.
+_RESTATED = {"comp_id", "label", "sales_mil", "d1_ln_fat_mod", "flag_asset_problem", "tang_assets_bs", "curr_liab_bs", *MONEY_ITEMS}
+
+
+def wide_growth_design(predictors: DataFrame, keep=("comp_id", "label"), products=GROWTH_PRODUCTS) -> Design:
+    """All firm predictors, dummies of industry and place, and ``products``, over the rows that have every predictor."""
+    numeric = [c for c in predictors.columns if c not in _RESTATED and c not in PLACE_FACTORS and c not in keep]
+    complete = predictors.dropna(subset=["label", *numeric, *PLACE_FACTORS])
+    levels = {f: sorted_levels(complete, f) for f in PLACE_FACTORS}
+    return design_matrix(complete, numeric, levels, products, keep=list(keep))
+
+
+def growth_lasso_selection(spark: SparkSession, folder: str, lam: float = 0.001) -> DataFrame:
+    """Which of all firm predictors and their products survive the L1 penalty in the logit of future fast growth.
+
+    One row per term and the intercept. Constant terms are not kept; without firms of
+    both labels nothing can be fitted and coefficients are NULL.
+    """
+    design = wide_growth_design(growth_predictors(spark, folder))
+    schema = "term string, coefficient double, kept int"
+    if design.frame.select("label").distinct().count() < 2:
+        return spark.createDataFrame([(t, None, None) for t in [INTERCEPT, *design.terms]], schema)
+    intercept, slopes, converged = fit_lasso_logit(design.frame, "label", design.terms, lam, tol=1e-7)
+    if not converged:
+        raise RuntimeError("the L1 logit of all firm predictors did not converge")
+    return spark.createDataFrame([(t, float(b), int(b != 0)) for t, b in [(INTERCEPT, intercept), *zip(design.terms, slopes)]], schema)
+
+
+def growth_forecast(spark: SparkSession, folder: str, year: int = 2015, lam: float = 0.001) -> DataFrame:
+    """Firms of the newest year ranked by their chance of fast growth in the next one.
+
+    The L1 logit learns from the labelled firms of 2012. An industry it never saw counts as its
+    baseline; a firm that lacks a predictor has no score and comes last.
+    """
+    design = growth_design(growth_sample(spark, folder))
+    known = [r[0] for r in design.frame.select("label").distinct().collect()]
+    firms = growth_sample_frame(deduped_panel(spark, folder), year, labelled=False)
+    rows = design_matrix(firms, GROWTH_NUMERIC, design.factor_levels, keep=["comp_id"]).frame
+    if len(known) == 2:
+        intercept, slopes, _ = fit_lasso_logit(design.frame, "label", design.terms, lam)
+        score = 1 / (1 + F.exp(-linear_predictor(design.terms, slopes, intercept)))
+    else:
+        score = F.lit(float(known[0]) if known else None).cast("double")
+    complete = F.lit(True)
+    for t in design.terms:
+        complete = complete & F.col(f"`{t}`").isNotNull()
+    scored = rows.select("comp_id", F.when(complete, score).alias("score")).checkpoint()
+    order = F.coalesce(-F.col("score"), F.lit(1.0))
+    return exact_ranks(scored.withColumn("_order", order), ["_order", "comp_id"]).select(
+        "comp_id", "score", F.col("rank").cast("int").alias("rank"))
+
+
 def loess_curve(spark: SparkSession, folder: str, span: float = 0.9, points: int = 80) -> DataFrame:
     """Local quadratic smooth of the growth label on log sales at 80 evenly spaced points."""
     return loess_grid(growth_sample(spark, folder), "sales_mil_log", "label", span, points)
