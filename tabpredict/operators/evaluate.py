@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -38,6 +38,11 @@ def fold_summary(df: DataFrame, label: str, pred: str, fold: str) -> DataFrame:
     return per.unionByName(rows)
 
 
+def undo_downsampling(score: Column, kept: float) -> Column:
+    """The probability among all rows, given that of a model that saw only the share ``kept`` of the negative ones."""
+    return score * kept / (score * kept + 1 - score)
+
+
 def classify(score: str, threshold: float):
     """Positive (1) when the score reaches the threshold."""
     return (F.col(score) >= F.lit(float(threshold))).cast("int")

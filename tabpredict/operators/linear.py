@@ -75,11 +75,19 @@ def design_matrix(df: DataFrame, numeric: Sequence[str] = (), factors: Mapping[s
 
 
 def linear_predictor(terms: Sequence[str], coef: Sequence[float], intercept: float = 0.0) -> Column:
-    expr = F.lit(float(intercept))
-    for t, b in zip(terms, coef):
-        if b != 0 and not math.isnan(b):
-            expr = expr + F.lit(float(b)) * F.col(f"`{t}`")
-    return expr
+    """``intercept`` plus the sum of coefficient x term, written as text since wide designs have hundreds of terms."""
+    number = lambda b: f"double('{float(b)!r}')"
+    return F.expr(" + ".join([number(intercept), *[f"{number(b)} * {_quoted(t)}" for t, b in zip(terms, coef)
+                                                   if b != 0 and not math.isnan(b)]]))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _as_doubles(cols: Sequence[str]) -> list[str]:
+    """Expressions that give ``cols`` as doubles named c0, c1 and so on."""
+    return [f"CAST({_quoted(c)} AS DOUBLE) AS c{i}" for i, c in enumerate(cols)]
 
 
 # --------------------------------------------------------------------------- Gram matrices
@@ -277,8 +285,7 @@ class LogitFit:
 def _logit_pass(df: DataFrame, cols: list[str], label: str, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, float, int]:
     """One Newton pass: X'WX, X'(y - p), deviance and the largest |eta|, summed over partitions."""
     names = [f"c{i}" for i in range(len(cols))]
-    sel = [F.col(f"`{c}`").cast("double").alias(n) for c, n in zip(cols, names)]
-    rows = df.select(*sel, F.col(label).cast("double").alias("y")).dropna()
+    rows = df.selectExpr(*_as_doubles(cols), f"CAST({_quoted(label)} AS DOUBLE) AS y").dropna()
     q = len(cols) + 1
     b = beta.copy()
 
@@ -597,8 +604,7 @@ def _logit_pass_by_fold(rows: DataFrame, cols: list[str], label: str, fold: str,
     adds to the sums of every model but its own fold's.
     """
     names = [f"c{i}" for i in range(len(cols))]
-    sel = [F.col(f"`{c}`").cast("double").alias(n) for c, n in zip(cols, names)]
-    data = rows.select(*sel, F.col(label).cast("double").alias("y"), F.col(fold).cast("long").alias("f"))
+    data = rows.selectExpr(*_as_doubles(cols), f"CAST({_quoted(label)} AS DOUBLE) AS y", f"CAST({_quoted(fold)} AS LONG) AS f")
     q = len(cols) + 1
     folds = sorted(betas)
     coefs = {f: np.asarray(betas[f], dtype=float) for f in folds}
@@ -626,12 +632,16 @@ def _logit_pass_by_fold(rows: DataFrame, cols: list[str], label: str, fold: str,
                 a[4] = max(a[4], float(np.max(np.abs(eta))))
         for f, (info, score, dev, n, top) in acc.items():
             vec = np.concatenate([info.ravel(), score, [dev, n, top]])
-            yield pd.DataFrame({"fold": f, "i": np.arange(len(vec)), "v": vec})
+            at = np.flatnonzero(vec)  # dummies and their products leave most cells of a wide design at zero
+            yield pd.DataFrame({"fold": f, "i": at, "v": vec[at]})
 
     parts = data.mapInPandas(partial, "fold long, i int, v double")
     out = {f: np.zeros(q * q + q + 3) for f in folds}
-    for r in parts.groupBy("fold", "i").agg(F.sum("v").alias("v"), F.max("v").alias("m")).collect():
-        out[r["fold"]][r["i"]] = r["m"] if r["i"] == q * q + q + 2 else r["v"]
+    sums = parts.groupBy("fold", "i").agg(F.sum("v").alias("v"), F.max("v").alias("m")).toArrow()
+    fold_of, at, total, top = (sums[c].to_numpy() for c in ("fold", "i", "v", "m"))
+    for f, own in out.items():
+        mine = fold_of == f
+        own[at[mine]] = np.where(at[mine] == q * q + q + 2, top[mine], total[mine])
     return {f: (v[:q * q].reshape(q, q), v[q * q:q * q + q], float(v[q * q + q]), int(v[q * q + q + 1]),
                 float(v[q * q + q + 2])) for f, v in out.items()}
 

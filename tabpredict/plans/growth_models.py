@@ -29,7 +29,9 @@ from tabpredict.operators.linear import (
 from tabpredict.operators.ordered import exact_ranks
 from tabpredict.plans.firm import (
     MONEY_ITEMS,
+    QUALITY_FEATURES,
     SIGNED_RATIOS,
+    STAFF_FEATURES,
     UNIT_RATIOS,
     deduped_panel,
     growth_predictors,
@@ -105,6 +107,23 @@ def wide_growth_design(predictors: DataFrame, keep=("comp_id", "label"), product
     return design_matrix(complete, numeric, levels, products, keep=list(keep))
 
 
+def logit_designs(design: Design) -> dict[str, list[str]]:
+    """Terms of the logits X1 to X5, from size, growth, profit and industry alone to all terms of the wide design."""
+    factors = [t for t in design.terms if ":" not in t and t.startswith(tuple(PLACE_FACTORS))]
+    industry = [t for t in factors if t.startswith("ind2_cat")]
+    core = ["sales_mil_log", "sales_mil_log_sq", "d1_ln_fat_clip", "profit_loss_year_pl"]
+    growth = ["d1_ln_fat_clip", "d1_ln_fat_clip_sq", "flag_low_d1_ln_fat", "flag_high_d1_ln_fat"]
+    ratios = [r for r in (*UNIT_RATIOS, *SIGNED_RATIOS) if r in design.terms]
+    return {
+        "X1": core + industry,
+        "X2": [*core, "fixed_assets_bs", "share_eq_bs", "curr_liab_bs_flag_high", "curr_liab_bs_flag_error", "age",
+               "foreign_management", *industry],
+        "X3": ["sales_mil_log", "sales_mil_log_sq", "age", "age2", "new", *factors, "total_assets_bs", *ratios, *growth],
+        "X4": [t for t in design.terms if ":" not in t],
+        "X5": design.terms,
+    }
+
+
 def growth_lasso_selection(spark: SparkSession, folder: str, lam: float = 0.001) -> DataFrame:
     """Which of all firm predictors and their products survive the L1 penalty in the logit of future fast growth.
 
@@ -210,12 +229,15 @@ def lasso_logit_path(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- trees and forests
 
-TREE_NUMERIC = ["sales_mil_log", "d1_ln_fat_mod", "profit_loss_year_pl", "ind2_cat", "urban_m"]
+TREE_NUMERIC = ["sales_mil", "d1_ln_fat_mod", *MONEY_ITEMS, *STAFF_FEATURES, "age", "age2", "new", "ind2_cat", "urban_m",
+                *QUALITY_FEATURES]
 TREE_FACTORS = ["region_m"]
 SEED = 20240101
+# Share of the firms without fast growth that models learn from; they outnumber the others a hundred to one.
+NEGATIVES_LEARNT = 0.05
 FP_COST, FN_COST = 1000.0, 5000.0
 # Probability forest grid: features tried per split and minimum rows per child.
-PROB_FOREST_MTRY = (2, 3)
+PROB_FOREST_MTRY = (5, 6, 7)
 PROB_FOREST_MIN_NODE = (10, 15)
 # Growth ends at the minimum node size; 30 levels are the most MLlib grows.
 FOREST_TREES, FOREST_DEPTH = 100, 30
@@ -235,30 +257,45 @@ def tree_design(sample: DataFrame, levels: dict | None = None, keep=("comp_id",
     return assemble(framed, design.terms), design.terms, design.factor_levels
 
 
-def split_growth(spark: SparkSession, folder: str, p: float = 0.8, k: int = 5) -> DataFrame:
-    """Growth sample with a class-stratified 80% training flag and k stratified folds on training rows."""
+def split_firms(sample: DataFrame, p: float = 0.8, k: int = 5) -> DataFrame:
+    """Adds ``train`` (a class-stratified share ``p``), ``fold`` (k stratified folds of the training rows, else -1) and ``learnt``.
+
+    ``learnt`` = 1 marks the rows that models are fitted on: of each fold all positives and
+    a share of the negatives. All rows of a fold are scored, so thresholds see the true class shares.
+    """
     from tabpredict.operators.sampling import assign_folds, stratified_split
-    sample = growth_sample(spark, folder)
-    split = stratified_split(sample, "comp_id", "label", p, SEED)
-    train = assign_folds(split.where("train = 1"), "comp_id", k, SEED + 2, strata=["label"])
-    return train.unionByName(split.where("train = 0").withColumn("fold", F.lit(-1))).checkpoint()
+    split = stratified_split(sample, "comp_id", "label", p, SEED).checkpoint()
+    train = assign_folds(split.where("train = 1"), "comp_id", k, SEED + 2, strata=["label"]).checkpoint()
+    negatives = stratified_split(train.where("label = 0"), "comp_id", "fold", NEGATIVES_LEARNT, SEED + 1, out_col="learnt")
+    return (negatives.unionByName(train.where("label = 1").withColumn("learnt", F.lit(1)))
+            .unionByName(split.where("train = 0").withColumns({"fold": F.lit(-1), "learnt": F.lit(0)})).checkpoint())
 
 
-# Predictors of the rule tree: size (log sales orders firms as sales does), profit or loss, foreign management.
-RULE_TREE_FEATURES = ["sales_mil_log", "profit_loss_year", "foreign_management"]
+def negatives_kept(split: DataFrame) -> float:
+    """The share of training negatives that models learn from."""
+    return split.where("fold >= 0 AND label = 0").agg(F.avg("learnt")).first()[0] or 1.0
 
 
-def fit_tree_classifier(spark: SparkSession, folder: str, min_leaf: int = 100, cp: float = 0.0028,
-                        max_depth: int = 10, year: int = 2012) -> DataFrame:
-    """Classification tree of future fast growth on the training firms as rules: leaves of at least 100
-    firms, pruned at cp 0.0028.
+def split_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """The growth sample with every predictor, split for fitting, tuning and a final test."""
+    return split_firms(growth_predictors(spark, folder))
+
+
+# Predictors of the rule tree: size, profit or loss, foreign management.
+RULE_TREE_FEATURES = ["sales_mil", "profit_loss_year", "foreign_management"]
+
+
+def rule_tree(rows: DataFrame, features: list[str], min_leaf: int, cp: float, max_depth: int, kept: float = 1.0) -> DataFrame:
+    """A pruned classification tree of ``label`` as rules, with rows, positive rate and class of each leaf.
 
     MLlib grows the tree with every child holding at least ``min_leaf`` rows;
     weakest-link pruning on misclassification risk then removes splits that
-    improve the risk by less than ``cp`` times the root risk per leaf.
+    improve the risk by less than ``cp`` times the root risk per leaf. ``kept`` is the share of
+    negatives among ``rows``; rates are given for all rows.
     """
     from pyspark.ml.classification import DecisionTreeClassifier
 
+    from tabpredict.operators.evaluate import undo_downsampling
     from tabpredict.operators.trees import (
         assemble,
         binary_label,
@@ -267,17 +304,23 @@ def fit_tree_classifier(spark: SparkSession, folder: str, min_leaf: int = 100, c
         rule_rows,
         stored_for_fitting,
     )
-    train = split_growth(spark, folder).where("fold >= 0").select("comp_id", "label", "sales_mil_log")
-    items = deduped_panel(spark, folder).where(F.col("year") == year).select(
-        "comp_id", "profit_loss_year", (F.col("foreign") >= 0.5).cast("double").alias("foreign_management"))
-    rows = train.join(items, on="comp_id", how="inner").dropna(subset=["label", *RULE_TREE_FEATURES])
-    data = stored_for_fitting(assemble(rows.withColumn("label", binary_label()), RULE_TREE_FEATURES))
+    spark = rows.sparkSession
+    data = stored_for_fitting(assemble(rows.dropna(subset=["label", *features]).withColumn("label", binary_label()), features))
     model = DecisionTreeClassifier(labelCol="label", featuresCol="features", minInstancesPerNode=min_leaf,
                                    maxDepth=max_depth, maxBins=64, impurity="gini", seed=SEED).fit(data)
+    data.unpersist()
     tree = node_tables(model, spark, value="class_share")[0]
-    keep, collapsed = prune_by_complexity(tree, cp)
-    rows = rule_rows(tree, RULE_TREE_FEATURES, keep, collapsed)
-    return spark.createDataFrame(rows, "node int, rule string, n long, positive_rate double, predicted int")
+    pruned = rule_rows(tree, features, *prune_by_complexity(tree, cp))
+    return spark.createDataFrame(pruned, "node int, rule string, n long, positive_rate double, predicted int").withColumn(
+        "positive_rate", undo_downsampling(F.col("positive_rate"), kept))
+
+
+def fit_tree_classifier(spark: SparkSession, folder: str, min_leaf: int = 100, cp: float = 0.0028,
+                        max_depth: int = 10) -> DataFrame:
+    """Classification tree of future fast growth on the training firms as rules: leaves of at least 100
+    firms, pruned at cp 0.0028."""
+    split = split_growth(spark, folder)
+    return rule_tree(split.where("learnt = 1"), RULE_TREE_FEATURES, min_leaf, cp, max_depth, negatives_kept(split))
 
 
 def _prob_forest(mtry=None, min_node=None, trees: int = FOREST_TREES):
@@ -291,13 +334,16 @@ def _prob_forest(mtry=None, min_node=None, trees: int = FOREST_TREES):
     return rf
 
 
-def _probability(scored: DataFrame) -> DataFrame:
-    """The predicted probability of class 1 as ``score``."""
+def _probability(scored: DataFrame, kept: float) -> DataFrame:
+    """The predicted probability of class 1 as ``score``, for a model that saw the share ``kept`` of the negatives."""
     from pyspark.ml.functions import vector_to_array
-    return scored.withColumn("score", F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0)))
+
+    from tabpredict.operators.evaluate import undo_downsampling
+    share = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
+    return scored.withColumn("score", undo_downsampling(share, kept))
 
 
-def probability_forest_cv(train: DataFrame) -> tuple[DataFrame, list[tuple], dict]:
+def probability_forest_cv(train: DataFrame, kept: float) -> tuple[DataFrame, list[tuple], dict]:
     """Out-of-fold class-1 probabilities for every grid point, root Brier per point, and the best point."""
     from pyspark.ml.tuning import ParamGridBuilder
 
@@ -306,7 +352,7 @@ def probability_forest_cv(train: DataFrame) -> tuple[DataFrame, list[tuple], dic
     grid = ParamGridBuilder().addGrid(rf.featureSubsetStrategy, [str(m) for m in PROB_FOREST_MTRY]) \
         .addGrid(rf.minInstancesPerNode, list(PROB_FOREST_MIN_NODE)).build()
     oof = fold_predictions(rf, grid, train, "fold", ["comp_id", "fold", "label"],
-                           lambda s: _probability(s).select("comp_id", "fold", "label", "score"))
+                           lambda s: _probability(s, kept).select("comp_id", "fold", "label", "score"), learnt="learnt = 1")
     per = {r["param_id"]: r["rmse"] for r in oof.groupBy("param_id").agg(
         F.sqrt(F.avg(F.pow(F.col("score") - F.col("label"), 2))).alias("rmse")).collect()}
     points = grid_rows(grid)
@@ -320,8 +366,8 @@ def fit_probability_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Gini forest averaging leaf class shares, tuned by five-fold CV root Brier score on training firms."""
     from tabpredict.operators.evaluate import auc
     split = split_growth(spark, folder)
-    data, _, _ = tree_design(split, keep=("comp_id", "label", "fold"))
-    oof, rows, best = probability_forest_cv(data.where("fold >= 0"))
+    data, _, _ = tree_design(split, keep=("comp_id", "label", "fold", "learnt"))
+    oof, rows, best = probability_forest_cv(data.where("fold >= 0"), negatives_kept(split))
     auc_value = auc(oof, "label", "score").first()["auc"]
     return spark.createDataFrame(
         [(m, n, r, int(m == best["mtry"] and n == best["min_node"]),
@@ -330,12 +376,15 @@ def fit_probability_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_vote_forest(spark: SparkSession, folder: str, trees: int = VOTE_TREES) -> DataFrame:
-    """Majority-vote forest fitted on training firms; holdout confusion counts of the voted class."""
+    """Majority-vote forest fitted on training firms; holdout confusion counts of the voted class.
+
+    Votes weigh the classes as in the downsampled rows the trees learn from.
+    """
     from tabpredict.operators.evaluate import confusion_matrix
     from tabpredict.operators.trees import node_tables, stored_for_fitting, vote_predictions
     split = split_growth(spark, folder)
-    data, names, _ = tree_design(split, keep=("comp_id", "label", "fold"))
-    model = _prob_forest(trees=trees).fit(stored_for_fitting(data.where("fold >= 0")))
+    data, names, _ = tree_design(split, keep=("comp_id", "label", "fold", "learnt"))
+    model = _prob_forest(trees=trees).fit(stored_for_fitting(data.where("learnt = 1")))
     forest = node_tables(model, spark, value="class_share")
     hold = data.where("fold < 0").select("comp_id", "label", *[F.col(f"`{n}`") for n in names])
     voted = vote_predictions(hold, forest, names, ["comp_id", "label"])
@@ -352,35 +401,37 @@ def segment_models(spark: SparkSession, folder: str,
     Measures are NULL where the training rows hold a single class.
     """
     from tabpredict.operators import evaluate as ev
-    from tabpredict.operators.sampling import assign_folds, stratified_split
     from tabpredict.operators.trees import fold_predictions, stored_for_fitting
     segments = segments or SEGMENTS
     named = F.lit("other")
     for name, codes in segments.items():
         named = F.when(F.col("ind2_cat").isin(*codes), F.lit(name)).otherwise(named)
-    sample = growth_sample(spark, folder).withColumn("_segment", named)
+    sample = growth_predictors(spark, folder).withColumn("_segment", named)
     out = []
     for name in [*segments, "other"]:
         part = sample.where(F.col("_segment") == name).drop("_segment")
-        split = stratified_split(part, "comp_id", "label", 0.8, SEED).checkpoint()
+        split = split_firms(part)
         info = {r["train"]: (r["n"], r["pos"]) for r in split.groupBy("train").agg(
             F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).collect()}
         rows = (name, info.get(1, (0, 0))[0], info.get(0, (0, 0))[0])
         if not info.get(1) or not info.get(0) or info[1][1] in (0, info[1][0]):
             out.append((*rows, None, None, None))
             continue
-        folded = assign_folds(split.where("train = 1"), "comp_id", 5, SEED + 2, strata=["label"])
-        data, _, levels = tree_design(folded, keep=("comp_id", "label", "fold"))
-        train, forest = stored_for_fitting(data), _prob_forest(3, 10)
+        kept = negatives_kept(split)
+        data, _, levels = tree_design(split.where("train = 1"), keep=("comp_id", "label", "fold", "learnt"))
+        train, forest = stored_for_fitting(data), _prob_forest(6, 10)
         held = fold_predictions(forest, [{}], train, "fold", ["comp_id", "fold", "label"],
-                                lambda s: _probability(s).select("comp_id", "fold", "label", "score"))
-        thr = ev.optimal_threshold(held, "label", "score", FP_COST, FN_COST).first()["threshold"]
-        thr = min(max(thr, 0.0), 1.0)
+                                lambda s: _probability(s, kept).select("comp_id", "fold", "label", "score"), learnt="learnt = 1")
+        best = ev.optimal_threshold(held, "label", "score", FP_COST, FN_COST).first()
+        if best is None or best["threshold"] is None:
+            out.append((*rows, None, None, None))
+            continue
+        thr = min(max(best["threshold"], 0.0), 1.0)
         hold, _, _ = tree_design(split.where("train = 0"), levels, keep=("comp_id", "label"))
-        scored = _probability(forest.fit(train).transform(hold)).select("label", "score").checkpoint()
+        scored = _probability(forest.fit(train.where("learnt = 1")).transform(hold), kept).select("label", "score").checkpoint()
         train.unpersist()
         loss = ev.expected_loss(scored.withColumn("g", F.lit(0)), "label", "score", thr, FP_COST, FN_COST, "g") \
             .where("fold = 'all'").first()
-        out.append((*rows, float(thr), float(loss["loss"]), ev.auc(scored, "label", "score").first()["auc"]))
+        out.append((*rows, float(thr), float(loss["loss"]) if loss else None, ev.auc(scored, "label", "score").first()["auc"]))
     return spark.createDataFrame(out, "segment string, train_rows long, holdout_rows long, threshold double, "
                                       "holdout_loss double, holdout_auc double")

@@ -65,3 +65,38 @@ def test_coefficient_table_holds_the_features_that_survive(spark, small_dir):
     fitted = {r["term"]: r["coefficient"] for r in price_models.fit_lasso_price(spark, small_dir).collect()}
     listed = {r["term"]: r["coefficient"] for r in price_models.coefficient_table(spark, small_dir).collect()}
     assert listed and all(abs(fitted[t] - v) < 1e-9 and v != 0 for t, v in listed.items())
+
+
+def test_rule_tree_finds_a_planted_rule(spark):
+    from tabpredict.plans.growth_models import rule_tree
+    rows = spark.range(2000).select(
+        F.when((F.col("id") % 10 > 6) & (F.col("id") % 3 == 0), 1).otherwise(0).alias("label"),
+        (F.col("id") % 10).cast("double").alias("size"), (F.col("id") % 3).cast("double").alias("kind"))
+    leaves = rule_tree(rows, ["size", "kind"], min_leaf=50, cp=0.0028, max_depth=5).collect()
+    positive = [r for r in leaves if r["predicted"] == 1]
+    assert len(positive) == 1 and positive[0]["positive_rate"] == 1.0 and positive[0]["n"] == rows.where("label = 1").count()
+    assert "size > " in positive[0]["rule"] and "kind <= " in positive[0]["rule"]
+
+
+def test_every_fold_learns_from_all_positives_and_some_negatives(spark):
+    from tabpredict.plans.growth_models import negatives_kept, split_firms
+    split = split_firms(spark.range(1000).select(F.col("id").alias("comp_id"), (F.col("id") % 50 == 0).cast("int").alias("label"))).cache()
+    assert split.count() == 1000 and split.where("fold >= 0 AND label = 1 AND learnt = 0").count() == 0
+    assert split.where("fold < 0 AND learnt = 1").count() == 0
+    assert split.where("learnt = 1 AND label = 0").select("fold").distinct().count() == 5
+    assert 0.05 <= negatives_kept(split) < 0.06
+
+
+def test_price_advice_keeps_the_sum_of_prices_asked(spark, small_dir):
+    from tabpredict.plans import price_models
+    rows = price_models.listing_price_advice(spark, small_dir).where("in_model = 1")
+    asked, suggested = rows.agg(F.sum("asked"), F.sum("suggested")).first()
+    assert abs(asked - suggested) < 1e-6 * asked
+
+
+def test_forecast_ranks_every_scored_firm_once(spark, small_dir):
+    from tabpredict.plans import growth_models
+    rows = growth_models.growth_forecast(spark, small_dir).orderBy("rank").collect()
+    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+    scores = [r["score"] for r in rows if r["score"] is not None]
+    assert scores == sorted(scores, reverse=True) and all(r["score"] is None for r in rows[len(scores):])
