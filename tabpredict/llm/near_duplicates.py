@@ -29,8 +29,8 @@ from tabpredict.llm.tables import broadcast_if_small, slices
 from tabpredict.llm.words import NON_BLANK, find_words, mix, shingles
 
 SHINGLE_WORDS = 5
-BANDS = 40
-BAND_BINS = 8
+#: Bands of a signature and bins in each. From 85 percent on the longer bands miss 3 links in a million at most, but at 80 percent 6 in 10,000.
+BANDS, BANDS_FROM_85 = (48, 6), (40, 8)
 BLOCK_TEXTS = 1000
 _ROWS = 500
 
@@ -82,19 +82,21 @@ def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
     return keys.astype(np.int64)
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, _ROWS):
-        sets = list(_text_sets(batch.column(2)))
-        rows = [i for i, own in enumerate(sets) if len(own)]
-        keys: list[np.ndarray | None] = [None] * len(sets)
-        if rows:
-            for i, own in zip(rows, band_keys(signatures([sets[i] for i in rows], BANDS * BAND_BINS), BANDS)):
-                keys[i] = own
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array([len(x) for x in sets], pa.int64()),
-             pa.array([_identity(x) if len(x) else None for x in sets], pa.int64()),
-             pa.array(keys, pa.list_(pa.int64()))],
-            names=["id", "text_key", "n_shingles", "node", "bands"])
+def _sign(bands: int, bins: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, _ROWS):
+            sets = list(_text_sets(batch.column(2)))
+            rows = [i for i, own in enumerate(sets) if len(own)]
+            keys: list[np.ndarray | None] = [None] * len(sets)
+            if rows:
+                for i, own in zip(rows, band_keys(signatures([sets[i] for i in rows], bands * bins), bands)):
+                    keys[i] = own
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array([len(x) for x in sets], pa.int64()),
+                 pa.array([_identity(x) if len(x) else None for x in sets], pa.int64()),
+                 pa.array(keys, pa.list_(pa.int64()))],
+                names=["id", "text_key", "n_shingles", "node", "bands"])
+    return run
 
 
 def _collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +170,7 @@ def _open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
     return placed.join(split.where("low <> high").select("bucket"), "bucket").select("bucket", "node")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100, directly or in steps.
 
     Returns a row per input row: ``id_col``, ``text_key`` (64-bit hash of the
@@ -179,13 +181,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     in one group and share ``kept``. Rows without an id take their group's id
     and are kept only if no member has one. Other columns are ignored.
 
-    Of links at exactly 85 percent about 3 in a million share no bucket and are missed, and fewer above.
+    Of links at exactly 80 percent about 1 in 2 million shares no bucket and is missed, and fewer above.
     """
     keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"),
                         F.col(text_col).cast("string").alias("text"))
     id_type = keyed.schema["id"].dataType.simpleString()
     signed = keyed.mapInArrow(
-        _sign, f"id {id_type}, text_key long, n_shingles long, node long, bands array<long>").checkpoint()
+        _sign(*(BANDS_FROM_85 if percent >= 85 else BANDS)), f"id {id_type}, text_key long, n_shingles long, node long, bands array<long>").checkpoint()
 
     in_bands = signed.where("node IS NOT NULL").select("node", "n_shingles", F.explode("bands").alias("bucket")).distinct()
     crowded = in_bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
@@ -230,7 +232,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col("id").eqNullSafe(F.coalesce("smallest", "id")).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: that with the smallest id; all columns stay.
 
     Of rows that repeat both id and text one stays.
@@ -249,5 +251,5 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def near_duplicate_groups(spark, folder: str) -> DataFrame:
-    """Near-duplicate groups of all documents: size of each shingle set, group id and whether the row stays."""
-    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet")).drop("text_key")
+    """Groups of documents with 85 percent similarity: size of each shingle set, group id and whether the row stays."""
+    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), percent=85).drop("text_key")

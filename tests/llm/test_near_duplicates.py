@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from tabpredict.llm.near_duplicates import drop_near_duplicates, linked_rows, near_duplicates
+from tabpredict.llm.near_duplicates import drop_near_duplicates, linked_rows, near_duplicate_groups, near_duplicates
 from tabpredict.llm.words import NON_BLANK, find_words, shingles
 
 SCHEMA = "doc_id long, text string, component string"
@@ -14,13 +14,13 @@ def shingle_set(text):
     return {tuple(words[i: i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def brute_force(rows):
-    """Smallest id reachable over links of 85 percent, by comparing all pairs."""
+def brute_force(rows, percent):
+    """Smallest id reachable over links of ``percent`` similarity, by comparing all pairs."""
     sets = [shingle_set(r[1]) for r in rows]
     group = list(range(len(rows)))
     for i, one in enumerate(sets):
         for j, two in enumerate(sets[:i]):
-            if one and 100 * len(one & two) >= 85 * len(one | two) and group[i] != group[j]:
+            if one and 100 * len(one & two) >= percent * len(one | two) and group[i] != group[j]:
                 old, new = group[i], group[j]
                 group = [new if g == old else g for g in group]
     ids = {}
@@ -48,10 +48,11 @@ def made_up_rows():
     return [(3 * i + 1, text, "x") for i, text in enumerate(rows)] + [(2, "one two", "x"), (2, "one two", "x"), (None, "one two", "x")]
 
 
-def test_groups_equal_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_groups_equal_comparison_of_all_pairs(spark, percent):
     rows = made_up_rows()
-    found = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
-    expected = sorted((str(r[0]), len(shingle_set(r[1])), str(c), r[0] == c) for r, c in zip(rows, brute_force(rows)))
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA), percent=percent).collect()
+    expected = sorted((str(r[0]), len(shingle_set(r[1])), str(c), r[0] == c) for r, c in zip(rows, brute_force(rows, percent)))
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id), r.kept) for r in found) == expected
 
 
@@ -61,7 +62,19 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     left = drop_near_duplicates(docs)
     assert left.columns == docs.columns
     ids = [r.doc_id for r in left.collect()]
-    assert sorted(ids) == sorted({c for r, c in zip(rows, brute_force(rows)) if r[0] == c})
+    assert sorted(ids) == sorted({c for r, c in zip(rows, brute_force(rows, 80)) if r[0] == c})
+
+
+def test_copies_between_80_and_85_percent_are_dropped(spark, tmp_path):
+    base = [f"w{i}" for i in range(104)]
+    edited = [*base[:50], "other", *base[51:80], "other", *base[81:]]
+    rows = [(1, " ".join(base), "x"), (2, " ".join(edited), "x")]
+    one, two = (shingle_set(r[1]) for r in rows)
+    assert 0.8 < len(one & two) / len(one | two) < 0.85
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert [r.doc_id for r in drop_near_duplicates(docs).collect()] == [1]
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert all(r.kept for r in near_duplicate_groups(spark, str(tmp_path)).collect())
 
 
 def test_empty_table(spark):
@@ -76,7 +89,7 @@ def test_blocks_link_what_sets_link():
     import numpy as np
 
     label = linked_rows([np.unique(hashes[a:b]) for a, b in zip(start, start[1:])], 85)
-    expected = brute_force([(i, t) for i, t in enumerate(texts)])
+    expected = brute_force([(i, t) for i, t in enumerate(texts)], 85)
     assert label.tolist() == expected
 
 
