@@ -170,19 +170,8 @@ def _open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
     return placed.join(split.where("low <> high").select("bucket"), "bucket").select("bucket", "node")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100, directly or in steps.
-
-    Returns a row per input row: ``id_col``, ``text_key`` (64-bit hash of the
-    text), ``n_shingles``, ``component_id`` (the smallest id in the group) and
-    ``kept`` (whether the row's id is that one). Words are runs of non-blank
-    characters, A-Z folded. A text of fewer than five words is one shingle; a
-    NULL or blank text has none and forms a group of its own. Repeated rows are
-    in one group and share ``kept``. Rows without an id take their group's id
-    and are kept only if no member has one. Other columns are ignored.
-
-    Of links at exactly 80 percent about 1 in 2 million shares no bucket and is missed, and fewer above.
-    """
+def _grouped(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
+    """``(id, text_key, n_shingles, component)`` for each row; ``component`` is NULL for a text without words."""
     keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"),
                         F.col(text_col).cast("string").alias("text"))
     id_type = keyed.schema["id"].dataType.simpleString()
@@ -223,8 +212,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .applyInArrow(_compare_block(percent), "a long, b long"))
     labels = components(stars.union(more))
 
-    grouped = signed.select("id", "text_key", "n_shingles", "node").join(labels, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
+    return signed.join(labels, "node", "left").select(
+        "id", "text_key", "n_shingles", F.coalesce("component", "node").alias("component"))
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
+    """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100, directly or in steps.
+
+    Returns a row per input row: ``id_col``, ``text_key`` (64-bit hash of the
+    text), ``n_shingles``, ``component_id`` (the smallest id in the group) and
+    ``kept`` (whether the row's id is that one). Words are runs of non-blank
+    characters, A-Z folded. A text of fewer than five words is one shingle; a
+    NULL or blank text has none and forms a group of its own. Repeated rows are
+    in one group and share ``kept``. Rows without an id take their group's id
+    and are kept only if no member has one. Other columns are ignored.
+
+    Of links at exactly 80 percent about 1 in 2 million shares no bucket and is missed, and fewer above.
+    """
+    grouped = _grouped(docs, id_col, text_col, percent)
     smallest = (grouped.where("component IS NOT NULL").groupBy("component")
                 .agg(F.min("id").alias("smallest"), F.count(F.lit(1)).alias("rows")).where("rows > 1").drop("rows"))
     return grouped.join(smallest, "component", "left").select(
@@ -235,18 +240,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: that with the smallest id; all columns stay.
 
+    Rows without an id come last; of several texts with the smallest id, or without any, that with the smallest hash stays.
     Of rows that repeat both id and text one stays.
     """
-    groups = near_duplicates(docs, id_col, text_col, percent)
-    key = F.xxhash64(F.col(text_col))
-    dropped = groups.where("NOT kept").select(F.col(id_col).alias("_id"), F.col("text_key").alias("_key")).distinct().checkpoint()
-    left = docs.join(broadcast_if_small(dropped), F.col(id_col).eqNullSafe(F.col("_id")) & (key == F.col("_key")), "left_anti")
-    repeated = (groups.where("kept").groupBy(F.col(id_col).alias("_id"), F.col("text_key").alias("_key"))
+    grouped = _grouped(docs, id_col, text_col, percent)
+    first = (grouped.where("component IS NOT NULL").groupBy("component")
+             .agg(F.min(F.struct(F.col("id").isNull(), "id", "text_key")).alias("first"), F.count(F.lit(1)).alias("rows"))
+             .where("rows > 1").select("component", F.col("first.id").alias("first_id"), F.col("first.text_key").alias("first_key")))
+    groups = grouped.join(first, "component", "left").select(
+        F.col("id").alias("_id"), F.col("text_key").alias("_key"),
+        (F.col("first_key").isNull() | (F.col("id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key")))).alias("kept"))
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text_col)) == F.col("_key"))
+    dropped = groups.where("NOT kept").select("_id", "_key").distinct().checkpoint()
+    left = docs.join(broadcast_if_small(dropped), same, "left_anti")
+    repeated = (groups.where("kept").groupBy("_id", "_key")
                 .agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("_id", "_key").checkpoint())
     if repeated.isEmpty():
         return left
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (key == F.col("_key"))
-    once = left.join(broadcast_if_small(repeated), same, "left_semi").withColumn("_key", key).dropDuplicates([id_col, "_key"]).drop("_key")
+    once = (left.join(broadcast_if_small(repeated), same, "left_semi").withColumn("_key", F.xxhash64(F.col(text_col)))
+            .dropDuplicates([id_col, "_key"]).drop("_key"))
     return left.join(broadcast_if_small(repeated), same, "left_anti").unionByName(once)
 
 

@@ -77,6 +77,14 @@ def test_copies_between_80_and_85_percent_are_dropped(spark, tmp_path):
     assert all(r.kept for r in near_duplicate_groups(spark, str(tmp_path)).collect())
 
 
+@pytest.mark.parametrize("ids", [(None, None, None), (4, 4, 9), (None, 4, 4)])
+def test_one_text_stays_where_ids_are_missing_or_shared(spark, ids):
+    base = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join([*base, f"end{k}"]), "x") for k, i in enumerate(ids)]
+    left = drop_near_duplicates(spark.createDataFrame(rows + rows, SCHEMA)).collect()
+    assert [r.doc_id for r in left] == [min((i for i in ids if i is not None), default=None)]
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
