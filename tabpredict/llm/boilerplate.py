@@ -3,6 +3,10 @@
 The sites of each line are counted by HyperLogLog sketches, which Spark merges
 as it aggregates, so a line that a third of all documents hold costs one sketch
 per task. Only lines whose estimate lies near the threshold are counted exactly.
+
+A line of 50 words or more hardly recurs by chance: it goes as soon as different
+documents of two sites hold it. Copies of one document on several sites count as
+one document, or their whole text would go.
 """
 
 from __future__ import annotations
@@ -15,9 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabpredict.llm.near_duplicates import near_duplicates
 from tabpredict.llm.tables import BROADCAST_ROWS, broadcast_if_small, slices
 
 MIN_SITES = 10
+LONG_WORDS = 50
 SKETCH_BITS = 11
 _ROWS = 2000
 #: Four standard errors of a sketch with 2^11 registers; estimates this near the threshold are checked.
@@ -41,6 +47,27 @@ def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return counted.where(F.col("sites") > min_sites * (1 + MARGIN) + 1).select("line").union(exact)
 
 
+def shared_passages(docs: DataFrame, spread: DataFrame) -> DataFrame:
+    """``(line)``: those of at least LONG_WORDS words that different documents of two or more sites hold.
+
+    ``docs`` has the columns ``site`` and ``text``. Near copies are one document. Lines in ``spread`` are left out.
+    """
+    keyed = docs.select("site", "text", F.xxhash64("text").alias("key"))
+    is_long = F.col("line").rlike(r"^\s*+(?:\S++\s++){%d}\S" % (LONG_WORDS - 1))
+    passages = (keyed.where("site IS NOT NULL").select("site", "key", F.explode(F.split("text", "\n")).alias("line"))
+                .where(is_long).select("site", "key", _line_key(F.col("line")).alias("line")).checkpoint())
+    several = (F.min("site") != F.max("site")) & (F.min("key") != F.max("key"))
+    shared = (passages.groupBy("line").agg(several.alias("several")).where("several").select("line")
+              .join(broadcast_if_small(spread), "line", "left_anti").checkpoint())
+    held = passages.join(broadcast_if_small(shared), "line").select("line", "key").distinct().checkpoint()
+    if held.isEmpty():
+        return shared
+    holders = held.select("key").distinct().checkpoint()
+    groups = near_duplicates(keyed.join(broadcast_if_small(holders), "key", "left_semi"), "key").select("key", "component_id").distinct()
+    return (held.join(groups, "key").groupBy("line").agg((F.min("component_id") != F.max("component_id")).alias("several"))
+            .where("several").select("line"))
+
+
 def _cut(gone: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _ROWS):
@@ -58,7 +85,7 @@ def _cut(gone: np.ndarray):
 
 
 def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site_col: str = "source", text_col: str = "text") -> DataFrame:
-    """Documents without the lines that occur on at least ``min_sites`` sites.
+    """Documents without the lines that occur on at least ``min_sites`` sites, or from 50 words on in different documents of two.
 
     Returns a row per input row: ``row`` (all input columns), ``text`` without
     those lines and ``n_removed``, their number. Lines are compared without the
@@ -68,9 +95,10 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site_col: st
     The lines to remove are sent to the tasks, BROADCAST_ROWS of them at a time, so the texts are never shuffled.
     """
     whole = F.col(text_col).cast("string")
-    lines = docs.select(F.col(site_col).cast("string").alias("site"), F.explode(F.split(whole, "\n")).alias("line")).withColumn(
-        "line", _line_key(F.col("line")))
+    texts = docs.select(F.col(site_col).cast("string").alias("site"), whole.alias("text"))
+    lines = texts.select("site", F.explode(F.split("text", "\n")).alias("line")).withColumn("line", _line_key(F.col("line")))
     spread = spread_lines(lines, min_sites).checkpoint()
+    spread = spread.union(shared_passages(texts, spread)).checkpoint()
     found = docs.select(F.struct("*").alias("row"), whole.alias("text"), F.lit(0).cast("long").alias("n_removed"))
     schema = found.schema
     blocks = max(1, math.ceil(spread.count() / BROADCAST_ROWS))
@@ -82,6 +110,6 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site_col: st
 
 
 def boilerplate_removed(spark, folder: str) -> DataFrame:
-    """All documents without the lines that ten or more sources share."""
+    """All documents without the lines that ten or more sources share, or from 50 words on different documents of two."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text")
     return remove_boilerplate(docs).select("row.doc_id", "n_removed", "text")

@@ -68,6 +68,20 @@ def test_lines_on_many_sites_are_removed(spark):
         assert r.text == (None if text is None else "\n".join(x for x in text.split("\n") if x.strip() != "shared by all"))
 
 
+def test_long_lines_of_different_documents_are_removed(spark):
+    def line(name, n=60):
+        return " ".join(f"{name}{k}" for k in range(n))
+
+    rows = [(i, f"s{i % 2}", f"{line(f'own{i}x')}\n {line('shared')}\n{line('short', 49)}") for i in range(4)]
+    rows += [(i, "s0", f"{line(f'own{i}x')}\n{line('one site')}") for i in range(4, 8)]
+    rows += [(i, f"s{i}", f"{line('copy')}\n{line('copied', 300)}\nread {i} times") for i in range(8, 12)]
+    found = remove_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        kept = [x for x in r.row.text.split("\n") if x.strip() != line("shared")]
+        assert (r.text, r.n_removed) == ("\n".join(kept), int(r.row.doc_id < 4))
+
+
 def test_archives_round_trip(spark):
     long = "<p>ä " * 400
     rows = [(i, f"http://a.example/{i} b", f"<p>page {i}</p>" * draw, "x") for i, draw in enumerate([1, 5, 200, 300] * 20)]
