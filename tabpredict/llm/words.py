@@ -2,8 +2,8 @@
 
 A batch's texts lie in one byte buffer, so words of all its rows are found in a
 few vector operations; no Python object is made per word. Words are runs of the
-bytes a table marks as word bytes; A-Z are folded to lower case first. Bytes of
-characters beyond ASCII always count as word bytes.
+bytes a table marks as word bytes; A-Z are folded to lower case first, unless
+case matters. Bytes of characters beyond ASCII always count as word bytes.
 """
 
 from __future__ import annotations
@@ -73,19 +73,19 @@ _STRETCH = 1 << 17
 _POWERS, _INVERSE_POWERS = _powers(2 * _STRETCH, _MULTIPLIER), _powers(2 * _STRETCH, _INVERSE)
 
 
-def _hash_words(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def _hash_words(data: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """Hashes of neighbouring words, as differences of one running sum."""
     begin, size = start[0], int(end[-1] - start[0])
     powers, inverse = _POWERS, _INVERSE_POWERS
     if size > len(powers):
         powers, inverse = _powers(size, _MULTIPLIER), _powers(size, _INVERSE)
     sums = np.zeros(size + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[_FOLD[data[begin: end[-1]]]] * powers[:size], out=sums[1:])
+    np.cumsum(codes[data[begin: end[-1]]] * powers[:size], out=sums[1:])
     return mix((sums[end - begin] - sums[start - begin]) * inverse[start - begin] + (end - start).astype(np.uint64))
 
 
-def find_words(column: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray) -> Words:
-    """Words of every row, folded to lower case and hashed by a polynomial over their bytes."""
+def find_words(column: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray, fold: bool = True) -> Words:
+    """Words of every row, folded to lower case unless ``fold`` is off, and hashed by a polynomial over their bytes."""
     data, offsets = text_bytes(column)
     inside = word_bytes[data]
     before = np.zeros(len(data), bool)
@@ -98,10 +98,11 @@ def find_words(column: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray) -> Wo
     after[cuts[cuts > 0] - 1] = False
     end = np.flatnonzero(inside & ~after) + 1
     hashes = np.empty(len(start), np.uint64)
+    codes = _BYTE_CODES[_FOLD] if fold else _BYTE_CODES
     first = 0
     while first < len(start):  # a stretch at a time, as the sums take eight bytes for each byte of text
         last = max(first + 1, int(np.searchsorted(start, start[first] + _STRETCH)))
-        hashes[first:last] = _hash_words(data, start[first:last], end[first:last])
+        hashes[first:last] = _hash_words(data, start[first:last], end[first:last], codes)
         first = last
     return Words(data, start, end, hashes, np.searchsorted(start, offsets))
 
