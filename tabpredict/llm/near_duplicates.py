@@ -10,7 +10,8 @@ A bucket of ``m`` texts gives ``m - 1`` candidates, not ``m * (m - 1) / 2``:
 every member is paired with the member that shares most buckets with others.
 Candidates are confirmed on the full sets. Where a bucket still holds several
 components, its other members are compared with each other in blocks of bounded
-size, so that no link depends on the choice of the centre.
+size, so that no link depends on the choice of the centre. Such a comparison
+returns only links that join two components.
 
 Documents with equal sets are one text throughout, however many there are.
 """
@@ -154,20 +155,65 @@ def linked_rows(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return label
 
 
-def _compare_block(percent: int):
+def _joined(percent: int):
+    """Links between components that similar texts of a block connect, each to the smallest one of its group."""
     def run(table: pa.Table) -> pa.Table:
-        nodes = table["node"].to_numpy()
+        component = table["component"].to_numpy()
+        known, at = np.unique(component, return_inverse=True)
+        if len(known) == 1:
+            return pa.table({"a": component[:0], "b": component[:0]})
         label = linked_rows([np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]], percent)
-        moved = np.flatnonzero(label != np.arange(len(nodes)))
-        return pa.table({"a": nodes[label[moved]], "b": nodes[moved]})
+        lowest, before = np.arange(len(known)), None
+        while before is None or (before != lowest).any():
+            before = lowest.copy()
+            of_group = np.full(len(label), len(known))
+            np.minimum.at(of_group, label, lowest[at])
+            np.minimum.at(lowest, at, of_group[label])
+        moved = np.flatnonzero(lowest != np.arange(len(known)))
+        return pa.table({"a": known[lowest[moved]], "b": known[moved]})
     return run
 
 
 def _open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Rows of buckets whose texts still lie in more than one component."""
+    """``(bucket, node, component)`` of the buckets whose texts still lie in more than one component."""
     placed = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return placed.join(split.where("low <> high").select("bucket"), "bucket").select("bucket", "node")
+    return placed.join(split.where("low <> high").select("bucket"), "bucket").select("bucket", "node", "component")
+
+
+def _comparable(still_open: DataFrame) -> DataFrame:
+    """``(node, component, meeting)``: texts that share open buckets, directly or in steps, have the same ``meeting``.
+
+    Whole components are tied to the one of each bucket that is in most buckets, so a
+    large group of near copies needs few links, however many buckets it fills.
+    """
+    present = still_open.select("bucket", "component").distinct().checkpoint()
+    often = present.groupBy("component").agg(F.count(F.lit(1)).alias("buckets"))
+    hub = present.join(often, "component").groupBy("bucket").agg(F.max(F.struct("buckets", "component")).alias("hub"))
+    links = present.join(hub, "bucket").select(F.col("hub.component").alias("a"), F.col("component").alias("b")).where("a <> b").distinct()
+    meetings = components(links).select(F.col("node").alias("component"), F.col("component").alias("meeting"))
+    return still_open.select("node", "component").distinct().join(meetings, "component")
+
+
+def _further_links(still_open: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between components that the stars left apart although some of their texts are similar.
+
+    Texts are compared within blocks first and then, with the components this
+    leaves, between blocks. A comparison only returns what joins two components,
+    so links stay fewer than texts in the first step and rare in the second.
+    """
+    texts = _comparable(still_open)
+    blocks = texts.groupBy("meeting").agg(F.ceil(F.count(F.lit(1)) * 2 / BLOCK_TEXTS).alias("blocks"))
+    texts = texts.join(blocks, "meeting").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks"))).checkpoint()
+    kind = "a long, b long"
+    within = texts.join(sets, "node").groupBy("meeting", "own").applyInArrow(_joined(percent), kind).checkpoint()
+
+    merged = components(within).select(F.col("node").alias("component"), F.col("component").alias("lowest"))
+    across = (texts.where("blocks > 1").join(merged, "component", "left").withColumn("component", F.coalesce("lowest", "component"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where("own <> other")
+              .select("meeting", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "node", "component"))
+    between = across.join(sets, "node").groupBy("meeting", "one", "two").applyInArrow(_joined(percent), kind)
+    return within.union(between)
 
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
@@ -199,18 +245,10 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataF
     labels = components(stars)
 
     others = members.join(centre, "bucket").where("node <> a").select("bucket", "node")
-    still_open = _open_members(others, labels).checkpoint()
-    first = still_open.groupBy("bucket").agg(F.min("node").alias("a"))
-    groups = components(still_open.join(first, "bucket").select("a", F.col("node").alias("b")))
-    blocks = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) * 2 / BLOCK_TEXTS).alias("blocks"))
-    dealt = (groups.join(blocks, "component")
-             .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .where("blocks = 1 OR own <> other")
-             .select("component", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "node"))
-    more = (dealt.join(sets, "node").groupBy("component", "one", "two")
-            .applyInArrow(_compare_block(percent), "a long, b long"))
-    labels = components(stars.union(more))
+    merged = components(_further_links(_open_members(others, labels).checkpoint(), sets, percent))
+    lowest = merged.select(F.col("node").alias("component"), F.col("component").alias("lowest"))
+    labels = (labels.join(lowest, "component", "left").select("node", F.coalesce("lowest", "component").alias("component"))
+              .union(merged.join(labels, "node", "left_anti")))
 
     return signed.join(labels, "node", "left").select(
         "id", "text_key", "n_shingles", F.coalesce("component", "node").alias("component"))
@@ -247,19 +285,18 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     first = (grouped.where("component IS NOT NULL").groupBy("component")
              .agg(F.min(F.struct(F.col("id").isNull(), "id", "text_key")).alias("first"), F.count(F.lit(1)).alias("rows"))
              .where("rows > 1").select("component", F.col("first.id").alias("first_id"), F.col("first.text_key").alias("first_key")))
-    groups = grouped.join(first, "component", "left").select(
-        F.col("id").alias("_id"), F.col("text_key").alias("_key"),
-        (F.col("first_key").isNull() | (F.col("id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key")))).alias("kept"))
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text_col)) == F.col("_key"))
-    dropped = groups.where("NOT kept").select("_id", "_key").distinct().checkpoint()
-    left = docs.join(broadcast_if_small(dropped), same, "left_anti")
-    repeated = (groups.where("kept").groupBy("_id", "_key")
-                .agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("_id", "_key").checkpoint())
+    stays = F.col("first_key").isNull() | (F.col("id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key")))
+    groups = grouped.join(first, "component", "left").select(F.col("id").alias("group_id"), F.col("text_key").alias("group_key"), stays.alias("kept"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"))
+    same = F.col("id").eqNullSafe(F.col("group_id")) & (F.col("text_key") == F.col("group_key"))
+    dropped = groups.where("NOT kept").select("group_id", "group_key").distinct().checkpoint()
+    left = rows.join(broadcast_if_small(dropped), same, "left_anti")
+    repeated = (groups.where("kept").groupBy("group_id", "group_key")
+                .agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").drop("rows").checkpoint())
     if repeated.isEmpty():
-        return left
-    once = (left.join(broadcast_if_small(repeated), same, "left_semi").withColumn("_key", F.xxhash64(F.col(text_col)))
-            .dropDuplicates([id_col, "_key"]).drop("_key"))
-    return left.join(broadcast_if_small(repeated), same, "left_anti").unionByName(once)
+        return left.select("row.*")
+    once = left.join(broadcast_if_small(repeated), same, "left_semi").dropDuplicates(["id", "text_key"])
+    return left.join(broadcast_if_small(repeated), same, "left_anti").union(once).select("row.*")
 
 
 def near_duplicate_groups(spark, folder: str) -> DataFrame:

@@ -3,6 +3,8 @@ import re
 
 import pytest
 
+from tabpredict.llm import near_duplicates as near_duplicates_module
+from tabpredict.llm.components import components
 from tabpredict.llm.near_duplicates import drop_near_duplicates, linked_rows, near_duplicate_groups, near_duplicates
 from tabpredict.llm.words import NON_BLANK, find_words, shingles
 
@@ -108,3 +110,38 @@ def test_words_match_the_pattern(text):
     found = find_words(pa.array(["x y", text, "z"]), NON_BLANK)
     own = [found.data[a:b].tobytes() for a, b in zip(found.start, found.end)][found.row_start[1]: found.row_start[2]]
     assert own == re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode())
+
+
+def test_links_grow_no_faster_than_the_texts_of_one_group(spark, monkeypatch):
+    rng = random.Random(9)
+    words = [f"w{rng.randrange(9999)}" for _ in range(400)]
+
+    def near_copy():
+        copy = list(words)
+        for _ in range(3):
+            copy[rng.randrange(400)] = f"x{rng.randrange(99999)}"
+        return " ".join(copy)
+
+    texts = [near_copy() for _ in range(2000)]
+    seen = []
+
+    def counted(links):
+        seen.append(links.count())
+        return components(links)
+
+    monkeypatch.setattr(near_duplicates_module, "components", counted)
+    totals = []
+    for many in (1000, 2000):
+        seen.clear()
+        docs = spark.createDataFrame(list(enumerate(texts[:many])), "doc_id long, text string")
+        assert near_duplicates(docs).where("kept").count() == 1
+        totals.append(sum(seen))
+    assert totals[1] <= 2.3 * totals[0]
+
+
+def test_columns_named_like_inner_ones_stay(spark):
+    rows = [(1, "a b c d e f g", 5, 6, 7, 8), (1, "a b c d e f g", 5, 6, 7, 8), (2, "a b c d e f g", 5, 6, 7, 8), (3, None, 5, 6, 7, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _key int, _id int, _rows int, row int")
+    left = drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted(left.collect()) == [rows[0], rows[3]]
