@@ -24,6 +24,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabpredict.functions.tails import t_tails
+
 INTERCEPT = "(Intercept)"
 
 
@@ -174,11 +176,23 @@ class OlsFit:
     rss: float
     std_error: np.ndarray | None = None
     aliased: list[str] = field(default_factory=list)
+    total_ss: float = 0.0
 
     @property
     def k(self) -> int:
         return len(self.terms)
 
+    @property
+    def r_squared(self) -> float | None:
+        """Share of the label's variance that the fit explains; None if the label is constant."""
+        return float(1 - self.rss / self.total_ss) if self.total_ss > 0 else None
+
+    def p_values(self) -> list[float | None]:
+        """Two-sided, by the t distribution; None without error estimates, or if the label is constant."""
+        if self.std_error is None or self.total_ss <= 0:
+            return [None] * self.k
+        return [t_tails(float(b / s), self.n - self.k) if s > 0 else None for b, s in zip(self.coef, self.std_error)]
+
     def prediction(self) -> Column:
         return linear_predictor(self.terms[1:], self.coef[1:], self.coef[0])
 
@@ -197,7 +211,8 @@ def fit_ols(df: DataFrame, label: str, terms: Sequence[str], robust: str | None
     """Least squares of ``label`` on an intercept and ``terms``; HC0/HC1 sandwich errors on request.
 
     Two passes: the Gram matrix of ``[1, X, y]`` gives the estimates; a second
-    Gram weighted by squared residuals gives the sandwich ``meat``.
+    Gram weighted by squared residuals gives the sandwich ``meat``. There are no
+    errors where the rows are not more than the coefficients.
     """
     terms = list(terms)
     n, g = gram(df, terms + [label])[None]
@@ -209,9 +224,12 @@ def fit_ols(df: DataFrame, label: str, terms: Sequence[str], robust: str | None
     rss = float(yy - 2 * b @ xy + b @ xx @ b)
     fit = OlsFit(kept_terms, b, n, rss, aliased=[t for t in names if t not in kept_terms])
     resid = F.col(label) - fit.prediction()
-    exact = df.agg(F.sum(F.pow(resid, 2)).alias("rss")).first()["rss"]
-    if exact is not None:
-        fit.rss = float(exact)
+    exact = df.agg(F.sum(F.pow(resid, 2)).alias("rss"), (F.var_pop(label) * F.count(label)).alias("total"),
+                   (F.min(label) < F.max(label)).alias("varies")).first()
+    if exact["rss"] is not None:
+        fit.rss, fit.total_ss = float(exact["rss"]), float(exact["total"]) if exact["varies"] else 0.0
+    if n <= len(kept_terms):
+        return fit
     if robust:
         _, meat_full = gram(df, kept_terms[1:] + [label], weight=F.pow(resid, 2))[None]
         k = len(kept_terms)
@@ -228,8 +246,8 @@ def fit_ols(df: DataFrame, label: str, terms: Sequence[str], robust: str | None
 
 
 def ols_table(fit: OlsFit, spark) -> DataFrame:
-    rows = [(t, float(b), float(s), float(b / s) if s > 0 else None)
-            for t, b, s in zip(fit.terms, fit.coef, fit.std_error)]
+    errors = [None] * fit.k if fit.std_error is None else fit.std_error.tolist()
+    rows = [(t, float(b), s, float(b / s) if s else None) for t, b, s in zip(fit.terms, fit.coef, errors)]
     return spark.createDataFrame(rows, "term string, estimate double, std_error double, t_value double")
 
 
@@ -273,6 +291,8 @@ class LogitFit:
     separated: bool
     iterations: int
     aliased: list[str] = field(default_factory=list)
+    covariance: np.ndarray | None = None
+    deviance: float | None = None
 
     @property
     def can_fit(self) -> bool:
@@ -422,7 +442,7 @@ def fit_logit(df: DataFrame, label: str, terms: Sequence[str], max_iter: int = 5
         except np.linalg.LinAlgError:
             return LogitFit([INTERCEPT] + kept, None, None, converged, True, it, sorted(aliased))
         se = np.sqrt(np.maximum(np.diag(cov), 0))
-        return LogitFit([INTERCEPT] + kept, beta, se, True, False, it, sorted(aliased))
+        return LogitFit([INTERCEPT] + kept, beta, se, True, False, it, sorted(aliased), cov, dev)
     finally:
         design.unpersist()
 
@@ -459,6 +479,45 @@ def marginal_effects(df: DataFrame, fit: LogitFit, numeric: Sequence[str],
     return out
 
 
+def marginal_effect_errors(df: DataFrame, fit: LogitFit, numeric: Sequence[str],
+                           factor_dummies: Mapping[str, Sequence[str]]) -> dict[str, float]:
+    """Standard error of each average marginal effect by the delta method.
+
+    An effect's gradient by the coefficients is an average over the rows; one
+    aggregation forms all of them. With the coefficients' covariance ``V``, the error is the
+    root of ``g' V g``.
+    """
+    place = {t: i for i, t in enumerate(fit.terms)}
+    value = {t: F.lit(1.0) if t == INTERCEPT else F.col(f"`{t}`").cast("double") for t in fit.terms}
+    slope = lambda p: p * (1 - p)
+    chance = lambda eta: 1 / (1 + F.exp(-eta))
+    own = chance(fit.eta())
+    parts = {"density": slope(own), "turn": slope(own) * (1 - 2 * own)}
+    levels = []
+    for dummies in factor_dummies.values():
+        present = [d for d in dummies if d in place]
+        others = fit.eta()
+        for d in present:
+            others = others - float(fit.coef[place[d]]) * value[d]
+        for d in present:
+            parts[f"level{len(levels)}"] = slope(chance(others + float(fit.coef[place[d]])))
+            parts[f"base{len(levels)}"] = slope(chance(others))
+            levels.append((d, present))
+    rows = df.select(*[v.alias(f"x{i}") for i, v in enumerate(value.values())], *[v.alias(k) for k, v in parts.items()])
+    means = [F.avg("density").alias("density"), *[F.avg(F.col("turn") * F.col(f"x{i}")).alias(f"turn{i}") for i in range(len(place))]]
+    for k, (d, present) in enumerate(levels):
+        change = F.col(f"level{k}") - F.col(f"base{k}")
+        for t, i in place.items():
+            at = F.lit(0.0) if t in present and t != d else F.col(f"level{k}") if t == d else change * F.col(f"x{i}")
+            means.append(F.avg(at).alias(f"level{k}_{i}"))
+    found = rows.agg(*means).first()
+    gradients = {t: float(fit.coef[place[t]]) * np.array([found[f"turn{i}"] for i in range(len(place))]) for t in numeric if t in place}
+    for t in gradients:
+        gradients[t][place[t]] += found["density"]
+    gradients |= {d: np.array([found[f"level{k}_{i}"] for i in range(len(place))]) for k, (d, _) in enumerate(levels)}
+    return {t: math.sqrt(max(g @ fit.covariance @ g, 0.0)) for t, g in gradients.items()}
+
+
 # --------------------------------------------------------------------------- lasso
 
 def _standardized_system(g: np.ndarray, n: int, ddof: int = 0):

@@ -10,9 +10,13 @@ reach the driver.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabpredict.functions.tails import normal_tails
 from tabpredict.operators.clean import sorted_levels
 from tabpredict.operators.linear import (
     INTERCEPT,
@@ -24,6 +28,7 @@ from tabpredict.operators.linear import (
     gram,
     linear_predictor,
     loess_grid,
+    marginal_effect_errors,
     marginal_effects as marginal_effects_op,
 )
 from tabpredict.operators.ordered import exact_ranks
@@ -82,6 +87,61 @@ def marginal_effects(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "term string, ame double")
 
 
+#: Predictors of the published growth logit; the last three of them are 0 or 1.
+EFFECT_NUMERIC = ["sales_mil_log", "sales_mil_log_sq", "d1_ln_fat_clip", "profit_loss_year_pl", "fixed_assets_bs", "share_eq_bs",
+                  "curr_liab_bs", "age", "curr_liab_bs_flag_high", "curr_liab_bs_flag_error", "foreign_management"]
+EFFECT_FLAGS = EFFECT_NUMERIC[-3:]
+
+
+def without_certain_groups(rows: DataFrame, factor: str, flags: Sequence[str], label: str = "label") -> DataFrame:
+    """``rows`` without the levels of ``factor``, and the flagged rows of ``flags``, that all have the same label.
+
+    No logit exists while such groups remain. Leaving one out can leave another with a single
+    label, so this is repeated until none is left.
+    """
+    groups = F.explode(F.array(F.struct(F.lit(factor).alias("name"), F.col(factor).cast("string").alias("value")), *[
+        F.struct(F.lit(f).alias("name"), F.when(F.col(f) == 1, "1").alias("value")) for f in flags]))
+    while True:
+        certain = (rows.select(label, groups.alias("g")).where("g.value IS NOT NULL").groupBy("g.name", "g.value")
+                   .agg(F.min(label).alias("low"), F.max(label).alias("high")).where("low = high").collect())
+        if not certain:
+            return rows
+        for group in certain:
+            value = F.lit(group["value"]).cast(rows.schema[group["name"]].dataType)
+            rows = rows.where(F.col(group["name"]) != value)
+
+
+def effects_table(rows: DataFrame) -> DataFrame:
+    """The published growth logit over rows that hold its predictors and ``label``; see :func:`growth_effects_table`."""
+    spark = rows.sparkSession
+    complete = rows.dropna(subset=["label", *EFFECT_NUMERIC, GROWTH_FACTOR]).select("label", *EFFECT_NUMERIC, GROWTH_FACTOR).checkpoint()
+    left = without_certain_groups(complete, GROWTH_FACTOR, EFFECT_FLAGS)
+    design = design_matrix(left, EFFECT_NUMERIC, {GROWTH_FACTOR: sorted_levels(left, GROWTH_FACTOR)}, keep=["label"])
+    schema = ("term string, estimate double, std_error double, p_value double, ame double, ame_std_error double, n long, "
+              "deviance double, null_deviance double")
+    n, positive = design.frame.agg(F.count("label"), F.sum("label")).first()
+    dummies = {GROWTH_FACTOR: [t for t in design.terms if t not in EFFECT_NUMERIC]}
+    fit = fit_logit(design.frame, "label", design.terms, factor_dummies=dummies[GROWTH_FACTOR]) if n and 0 < positive < n else None
+    if fit is None or not fit.can_fit:
+        return spark.createDataFrame([(INTERCEPT, *[None] * 8)], schema)
+    effects = dict(marginal_effects_op(design.frame, fit, EFFECT_NUMERIC, dummies))
+    errors = marginal_effect_errors(design.frame, fit, EFFECT_NUMERIC, dummies)
+    share = positive / n
+    null_deviance = -2 * n * (share * math.log(share) + (1 - share) * math.log(1 - share))
+    return spark.createDataFrame(
+        [(t, float(b), float(s), normal_tails(b / s) if s > 0 else None, effects.get(t), errors.get(t), n, float(fit.deviance), null_deviance)
+         for t, b, s in zip(fit.terms, fit.coef, fit.std_error)], schema)
+
+
+def growth_effects_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The growth logit on twelve predictors: coefficients and average marginal effects with errors, p-values and deviance.
+
+    Firms of an industry or with a flag that only ever occurs with one label are left out, as their
+    label is certain. If there is still no finite optimum, only the intercept is listed, with NULLs.
+    """
+    return effects_table(growth_predictors(spark, folder))
+
+
 def fit_lasso_logit_growth(spark: SparkSession, folder: str, lam: float = 0.01) -> DataFrame:
     """L1 logit of future fast growth at one penalty; every term reported, zeros included."""
     design = growth_design(growth_sample(spark, folder))

@@ -4,8 +4,9 @@ The design (numeric features, 0/1 flags, district and property-type dummies)
 is one projection of the feature table. The LASSO works from Gram matrices:
 one pass builds every fold's matrix, and the whole penalty grid is solved
 from them on the driver (the matrices are bounded by the design width).
-Forests and boosting are grown by MLlib over the same hash-assigned folds;
-fold fits run on a small pool of driver threads over a persisted input.
+Forests are grown by MLlib over the same hash-assigned folds, with fold fits on
+a small pool of driver threads over a persisted input; boosting grows the models
+of all folds and depths together.
 Explanations read the fitted forest's node table and run TreeSHAP over every
 listing with ``mapInPandas``.
 """
@@ -20,12 +21,13 @@ import numpy as np
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabpredict.operators import explain
+from tabpredict.operators.boosting import Boosted, boost
 from tabpredict.operators.clean import sorted_levels
 from tabpredict.operators.linear import INTERCEPT, Design, design_matrix, gram, lasso_path, linear_predictor
 from tabpredict.operators.sampling import assign_folds, holdout_split
@@ -66,9 +68,7 @@ FOREST_MTRY = (5, 7, 9)
 FOREST_MIN_NODE = (5, 10)
 # Growth ends at the minimum node size; 30 levels are the most MLlib grows.
 FOREST_TREES, FOREST_DEPTH = 50, 30
-# The forest that is explained stays shallow, as exact interaction values take time with the square of the depth.
-EXPLAINED_DEPTH = 8
-# Boosting: 1, 3 and 4 levels hold trees of 1, 5 and 10 splits; tree counts are scored from one fit per depth; learning rate 0.1.
+# Boosting: 1, 3 and 4 levels hold trees of 1, 5 and 10 splits; each model is judged at every tree count; learning rate 0.1.
 BOOST_DEPTHS = (1, 3, 4)
 BOOST_TREES = tuple(range(200, 501, 50))
 BOOST_RATE, BOOST_MIN_LEAF, BOOST_SUBSAMPLE = 0.1, 20, 0.5
@@ -214,10 +214,9 @@ def _forest(mtry: int | None = None, min_node: int | None = None, trees: int = F
     return rf
 
 
-def _boost(depth: int, trees: int) -> GBTRegressor:
-    return GBTRegressor(labelCol=LABEL, featuresCol="features", maxIter=trees, maxDepth=depth, stepSize=BOOST_RATE,
-                        minInstancesPerNode=BOOST_MIN_LEAF, subsamplingRate=BOOST_SUBSAMPLE, lossType="squared",
-                        seed=SEED, maxBins=64)
+def boosted(data: DataFrame, names: Sequence[str], models: Sequence[tuple[int, int]], trees: Sequence[int] = BOOST_TREES) -> Boosted:
+    """Boosting of price for each (depth, left-out fold)."""
+    return boost(data, names, LABEL, "fold", models, trees, BOOST_RATE, BOOST_MIN_LEAF, BOOST_SUBSAMPLE, SEED)
 
 
 def tree_frame(sample: DataFrame, levels: dict | None = None) -> tuple[DataFrame, list[str], dict]:
@@ -251,34 +250,21 @@ def fit_forest_regressor(spark: SparkSession, folder: str) -> DataFrame:
         "mtry int, min_node int, cv_rmse double, selected int")
 
 
-def boosting_cv(data: DataFrame, parallelism: int = 8) -> tuple[list[tuple], dict]:
-    """CV RMSE of every (depth, tree count): one fit per (depth, fold), scored at each tree count."""
-    data = stored_for_fitting(data)
+def boosting_cv(data: DataFrame, names: Sequence[str]) -> tuple[list[tuple], dict]:
+    """CV RMSE of every (depth, tree count), and the best one."""
     folds = sorted(r[0] for r in data.select("fold").distinct().collect())
-    top = max(BOOST_TREES)
-
-    def one(task):
-        depth, f = task
-        model = _boost(depth, top).fit(data.where(F.col("fold") != f))
-        mse = model.evaluateEachIteration(data.where(F.col("fold") == f), "squared")
-        return depth, f, mse
-
-    with cf.ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(one, [(d, f) for d in BOOST_DEPTHS for f in folds]))
-    rows = []
-    for depth in BOOST_DEPTHS:
-        for trees in BOOST_TREES:
-            errs = [math.sqrt(mse[trees - 1]) for d, _, mse in results if d == depth]
-            rows.append((depth, trees, float(np.mean(errs))))
+    found = boosted(data, names, [(d, f) for d in BOOST_DEPTHS for f in folds])
+    rows = [(depth, trees, float(found.errors[trees].reshape(len(BOOST_DEPTHS), -1)[i].mean()))
+            for i, depth in enumerate(BOOST_DEPTHS) for trees in BOOST_TREES]
     best = min(rows, key=lambda r: (r[2], r[0], r[1]))
+    found.blocks.unpersist()
     return rows, {"depth": best[0], "trees": best[1]}
 
 
 def fit_boosting_price(spark: SparkSession, folder: str) -> DataFrame:
     """Tune squared-loss boosting of price over depth and tree count (rate 0.1) by five-fold CV."""
-    sample = split_sample(spark, folder).where("holdout = 0")
-    data, _, _ = tree_frame(sample)
-    rows, best = boosting_cv(data)
+    data, names, _ = tree_frame(split_sample(spark, folder).where("holdout = 0"))
+    rows, best = boosting_cv(data, names)
     return spark.createDataFrame(
         [(d, t, r, int(d == best["depth"] and t == best["trees"])) for d, t, r in rows],
         "depth int, trees int, cv_rmse double, selected int")
@@ -288,7 +274,7 @@ def fitted_forest(spark: SparkSession, folder: str, mtry: int = 7, min_node: int
     """The price forest fitted on the whole apartment sample of the latest scrape."""
     data, names, levels = tree_frame(listing_features(spark, folder))
     data = stored_for_fitting(data)
-    model = _forest(mtry, min_node).setMaxDepth(EXPLAINED_DEPTH).fit(data)
+    model = _forest(mtry, min_node).fit(data)
     return model, data, names, levels
 
 
@@ -364,21 +350,23 @@ def listing_price_study(spark: SparkSession, folder: str) -> DataFrame:
     data, names, levels = tree_frame(train)
     data = stored_for_fitting(data)
     hold_data, _, _ = tree_frame(hold, levels)
+    everything = data.select(*names, LABEL, "fold").unionByName(hold_data.select(*names, LABEL, "fold"))
     # The two searches are independent Spark jobs; run them side by side so neither leaves cores idle.
     with cf.ThreadPoolExecutor(max_workers=2) as pool:
         forest_search = pool.submit(forest_cv, data)
-        boost_search = pool.submit(boosting_cv, data)
+        boost_search = pool.submit(boosting_cv, data, names)
         frows, best = forest_search.result()
         brows, bbest = boost_search.result()
         forest_fit = pool.submit(_forest(best["mtry"], best["min_node"]).fit, data)
-        boost_fit = pool.submit(_boost(bbest["depth"], bbest["trees"]).fit, data)
-        model, gbt = forest_fit.result(), boost_fit.result()
+        boost_fit = pool.submit(boosted, everything, names, [(bbest["depth"], -1)], [bbest["trees"]])
+        model, final = forest_fit.result(), boost_fit.result()
     n, rmse, root_sse = _holdout_metrics(model.transform(hold_data))
     fcv = [r[2] for r in frows if r[0] == best["mtry"] and r[1] == best["min_node"]][0]
     out.append(("random_forest", f"mtry={best['mtry']},min_node={best['min_node']}", len(names), fcv, n, rmse,
                 root_sse))
 
-    n, rmse, root_sse = _holdout_metrics(gbt.transform(hold_data))
+    n, rmse, root_sse = _holdout_metrics(final.predictions(spark, 0).where("fold = -1").withColumnRenamed("label", LABEL))
+    final.blocks.unpersist()
     bcv = [r[2] for r in brows if r[0] == bbest["depth"] and r[1] == bbest["trees"]][0]
     out.append(("boosting", f"depth={bbest['depth']},trees={bbest['trees']}", len(names), bcv, n, rmse, root_sse))
     data.unpersist()
@@ -405,7 +393,9 @@ def listing_snapshot_validation(spark: SparkSession, folder: str, fit_on: str =
     data = stored_for_fitting(data)
     other_data, _, _ = tree_frame(other, levels)
     rf = _forest(7, 5).fit(data)
-    gbt = _boost(max(BOOST_DEPTHS), max(BOOST_TREES)).fit(data)
+    marked = lambda frame, fold: frame.select(*names, LABEL, F.lit(fold).alias("fold"))
+    found = boosted(marked(data, 0).unionByName(marked(other_data, 1)), names, [(max(BOOST_DEPTHS), 1)], [max(BOOST_TREES)])
+    boosting = found.predictions(spark, 0)
     parts = []
     for day, frame, tree_in in ((fit_on, design.frame, data),
                                 (score_on, price_design(other, design.factor_levels,
@@ -413,9 +403,9 @@ def listing_snapshot_validation(spark: SparkSession, folder: str, fit_on: str =
         d = F.lit(dt.date.fromisoformat(day))
         parts.append(frame.select(F.lit("lasso").alias("model"), d.alias("snapshot_date"), LABEL,
                                   lasso_pred.alias("prediction")))
-        for name, model in (("random_forest", rf), ("boosting", gbt)):
-            parts.append(model.transform(tree_in).select(F.lit(name).alias("model"), d.alias("snapshot_date"), LABEL,
-                                                         "prediction"))
+        parts.append(rf.transform(tree_in).select(F.lit("random_forest").alias("model"), d.alias("snapshot_date"), LABEL, "prediction"))
+        parts.append(boosting.where(F.col("fold") == int(day != fit_on)).select(
+            F.lit("boosting").alias("model"), d.alias("snapshot_date"), F.col("label").alias(LABEL), "prediction"))
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)
