@@ -8,6 +8,7 @@ are ever held by one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -122,6 +123,52 @@ def histogram(df: DataFrame, col: str, width: float, origin: float = 0.0, by: Se
                          (F.lit(origin) + F.col("_k") * F.lit(width)).alias("bin_hi"), "n")
 
 
+#: Bin widths are 1, 2, 5 or 10 times a power of ten: the first for a wanted width of at most 1.4, 2.8 or 7 times it.
+_EVEN_STEPS = ((1.4, 1), (2.8, 2), (7.0, 5), (math.inf, 10))
+_ON_EDGE = 1e-7
+
+
+def chosen_bins(low: float, high: float, n: int) -> tuple[int, int, int, int]:
+    """Even bins for ``n`` values between ``low`` and ``high``, about log2(n) + 1 in number.
+
+    Returns ``(step, exponent, first, last)``: edges are the multiples ``first`` to ``last`` of ``step * 10^exponent``.
+    """
+    wanted = (high - low) / math.ceil(math.log2(n) + 1)
+    exponent = math.floor(math.log10(wanted))
+    step = next(s for limit, s in _EVEN_STEPS if wanted / 10.0 ** exponent <= limit)
+    width = step * 10.0 ** exponent
+    return step, exponent, math.floor(low / width + _ON_EDGE), math.ceil(high / width - _ON_EDGE)
+
+
+def chosen_histograms(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Counts of each numeric column in even bins chosen from its range and number of values; empty bins are listed.
+
+    A bin holds its upper end but not its lower; the first holds both. NULLs are not
+    counted. A column with one value has one bin, with both ends there. Two passes serve all columns.
+    """
+    ranges = df.agg(*[f(c).alias(f"{name}{i}") for i, c in enumerate(cols) for name, f in (("n", F.count), ("low", F.min), ("high", F.max))]).first()
+    edges, places = [], []
+    for i, c in enumerate(cols):
+        n, low, high = ranges[f"n{i}"], ranges[f"low{i}"], ranges[f"high{i}"]
+        if not n:
+            continue
+        place = F.lit(1)
+        if low == high:
+            edges.append((c, 1, float(low), float(high)))
+        else:
+            step, exponent, first, last = chosen_bins(low, high, n)
+            at = lambda k, step=step, e=exponent: float(k * step * 10 ** e if e >= 0 else k * step / 10 ** -e)
+            edges += [(c, k - first + 1, at(k), at(k + 1)) for k in range(first, last)]
+            width = step * 10.0 ** exponent
+            place = F.greatest(F.ceil(F.col(c) / width - _ON_EDGE) - first, F.lit(1))
+        places.append(F.struct(F.lit(c).alias("variable"), F.when(F.col(c).isNotNull(), place).cast("int").alias("bin")))
+    bins = df.sparkSession.createDataFrame(edges, "variable string, bin int, bin_lo double, bin_hi double")
+    if not places:
+        return bins.withColumn("n", F.lit(0).cast("long"))
+    counts = df.select(F.explode(F.array(*places)).alias("p")).groupBy("p.variable", "p.bin").agg(F.count(F.lit(1)).alias("n"))
+    return bins.join(counts, ["variable", "bin"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+
+
 def box_stats(df: DataFrame, value: str, by: Sequence[str], limits: tuple[float, float] | None = None) -> DataFrame:
     """Quartiles, whisker ends (furthest values within 1.5 IQR) and outlier counts per group.
 

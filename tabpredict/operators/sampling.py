@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabpredict.functions.scalar import seeded_hash
-from tabpredict.operators.ordered import exact_ranks
+from tabpredict.operators.ordered import exact_quantiles, exact_ranks
 
 
 def _ranked(df: DataFrame, key: str, seed: int, by: Sequence[str] = ()) -> DataFrame:
@@ -57,3 +57,13 @@ def assign_folds(df: DataFrame, key: str, k: int, seed: int, strata: Sequence[st
     """Folds 0..k-1 dealt in hash-rank order within each stratum, so fold sizes differ by at most one."""
     ranked = _ranked(df, key, seed, by=strata)
     return ranked.withColumn(out_col, F.pmod(F.col("_rank") - 1, F.lit(k)).cast("int")).drop("_rank")
+
+
+def quantile_strata(df: DataFrame, value: str, parts: int = 5, out_col: str = "stratum") -> DataFrame:
+    """Strata 0 to ``parts`` - 1 of a numeric column, cut at its exact quantiles; equal values share one.
+
+    Folds assigned within them hold low and high values in the same shares. NULL values are in stratum 0.
+    """
+    cuts = exact_quantiles(df, value, [i / parts for i in range(1, parts)]).first()
+    above = [F.coalesce((F.col(value) > cuts[f"q{i}"] + 1e-9).cast("int"), F.lit(0)) for i in range(parts - 1)] if cuts else []
+    return df.withColumn(out_col, sum(above, F.lit(0)))

@@ -30,7 +30,7 @@ from tabpredict.operators import explain
 from tabpredict.operators.boosting import Boosted, boost
 from tabpredict.operators.clean import sorted_levels
 from tabpredict.operators.linear import INTERCEPT, Design, design_matrix, gram, lasso_path, linear_predictor
-from tabpredict.operators.sampling import assign_folds, holdout_split
+from tabpredict.operators.sampling import assign_folds, holdout_split, quantile_strata
 from tabpredict.operators.trees import (
     assemble,
     fold_predictions,
@@ -161,6 +161,26 @@ def listing_price_advice(spark: SparkSession, folder: str, snapshot_date: str =
         "ratio", F.try_divide("asked", "suggested"))
 
 
+def price_out_of_fold(spark: SparkSession, folder: str, k: int = FOLDS, seed: int = SEED, lam: float = DEFAULT_PENALTY) -> DataFrame:
+    """Every apartment's price beside the LASSO's prediction by the model that has not seen it.
+
+    Folds hold equal shares of each fifth of the prices. A district or property type that the other
+    folds lack counts as the baseline; with no other fold there is no prediction.
+    """
+    feats = assign_folds(quantile_strata(listing_features(spark, folder), LABEL), "id", k, seed, strata=["stratum"]).checkpoint()
+    scored = feats.select("id", LABEL, "stratum", "fold", F.lit(None).cast("double").alias("predicted")).limit(0)
+    for fold in sorted(r[0] for r in feats.select("fold").distinct().collect()):
+        own, others = feats.where(F.col("fold") == fold), feats.where(F.col("fold") != fold)
+        predicted = F.lit(None).cast("double")
+        if not others.isEmpty():
+            design = price_design(others)
+            b0, coef = lasso_fit(design, lam)
+            own = price_design(own, design.factor_levels, keep=("id", LABEL, "stratum", "fold")).frame
+            predicted = linear_predictor(list(coef), list(coef.values()), b0)
+        scored = scored.union(own.select("id", LABEL, "stratum", "fold", predicted.alias("predicted")))
+    return scored.withColumn("error", F.col(LABEL) - F.col("predicted"))
+
+
 def _sse(g: np.ndarray, b0: float, slopes: np.ndarray) -> float:
     c = np.concatenate([[-b0], -slopes, [1.0]])
     return float(max(c @ g @ c, 0.0))

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabpredict.operators.ordered import exact_quantiles
+from tabpredict.operators.curves import quadratic_by_group, with_peak
+from tabpredict.operators.profile import chosen_histograms
 from tabpredict.session import scratch_path
 from tabpredict.sources.tables import SURVEY_PEOPLE_SCHEMA, read_table, table_path, write_table
 
@@ -311,3 +313,19 @@ b AS (SELECT sum(n * mean_y) / sum(n) AS b0, coalesce(sum(n * u * mean_y) / null
              CASE WHEN count(*) > 2 THEN sum(n * v * mean_y) / sum(n * v * v) ELSE 0 END AS b2 FROM q)
 SELECT age, n, mean_y, b0 + b1 * u + b2 * v AS fitted FROM q, b
 """
+
+
+def occupation_wage_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The age at which the hourly wage of each occupation peaks, by a quadratic age profile of its own.
+
+    Occupations with fewer than three distinct ages have no profile.
+    """
+    people = clean_wage_sample(read_survey(spark, folder)).select("occ2012", "age", (F.col("earnwke") / F.col("uhours")).alias("y"))
+    return with_peak(quadratic_by_group(people, "age", "y", ["occ2012"])).select(
+        "occ2012", "n", "intercept", "slope", "curvature", F.col("peak_x").alias("peak_age"), F.col("peak_y").alias("peak_wage"))
+
+
+def wage_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """Earnings, hours, hourly wage and age in the focal occupation, counted in bins chosen from the data."""
+    people = focal_sample(spark, folder).withColumn("y", F.col("earnwke") / F.col("uhours"))
+    return chosen_histograms(people, ["earnwke", "uhours", "y", "age"])
