@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabpredict.functions.tails import t_tails
+from tabpredict.operators.ordered import running_sums, value_at_position
 
 INTERCEPT = "(Intercept)"
 
@@ -860,40 +861,58 @@ def lasso_table(terms: Sequence[str], intercept: float, slopes: np.ndarray, spar
 
 # --------------------------------------------------------------------------- smoothers
 
+def _loess_radii(cells: DataFrame, grid: Sequence[float], q: int, n: int) -> list[float]:
+    """Distance from each grid point to its ``q``-th nearest row.
+
+    ``cells`` has a row per distinct ``_x`` with its row count ``_m``. The nearest rows are neighbours in the order of x, so each
+    distance comes from some stretch of ``q`` consecutive rows: the smallest possible larger distance to its two ends.
+    """
+    ranked = running_sums(cells.select("_x", "_m"), "_x", ["_m"]).withColumn("_end", F.col("_m_cum") - F.col("_m") + q)
+    stretches = value_at_position(ranked, "_x", "_m_cum", "_end", n, "_far")
+    return list(stretches.agg(*[F.min(F.greatest(F.lit(g) - F.col("_x"), F.col("_far") - F.lit(g))).alias(f"r{i}")
+                                for i, g in enumerate(grid)]).first())
+
+
 def loess_grid(df: DataFrame, x: str, y: str, span: float = 0.9, points: int = 80) -> DataFrame:
     """Local quadratic smooth on an even grid with tricube weights over the nearest ``span`` of rows.
 
-    Each row meets every grid point once in an explode; the q-th smallest
-    distance per grid point is an exact order statistic, the weighted moments
-    are sums, and the 3 x 3 normal equations are solved by Cramer's rule as
-    column expressions, so no row ever leaves Spark.
+    Weights depend on x alone, so rows are first reduced to one per distinct x with their count and sum of y.
+    Each task then adds up the weighted moments of its x values for every grid point, and the 3 x 3 normal
+    equations are solved by Cramer's rule as column expressions.
     """
-    from tabpredict.operators.ordered import order_statistic
-    rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
-    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.min("_x").alias("lo"), F.max("_x").alias("hi")).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
+    cells = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).groupBy(F.col(x).cast("double").alias("_x")).agg(
+        F.count(F.lit(1)).alias("_m"), F.sum(F.col(y).cast("double")).alias("_y")).persist(StorageLevel.MEMORY_AND_DISK)
     spark = df.sparkSession
-    if not n:
-        return spark.createDataFrame([], "grid_index int, x double, fitted double")
-    q = max(1, math.floor(span * n))
-    step = (hi - lo) / (points - 1) if points > 1 else 0.0
-    grid = [(i, lo + i * step) for i in range(points)]
-    g_arr = F.array(*[F.struct(F.lit(i).alias("gi"), F.lit(float(v)).alias("gx")) for i, v in grid])
-    pairs = rows.select("_x", "_y", F.explode(g_arr).alias("g")).select(
-        "_x", "_y", F.col("g.gi").alias("grid_index"), F.col("g.gx").alias("gx"))
-    pairs = pairs.withColumn("_d", F.abs(F.col("_x") - F.col("gx")))
-    radius = order_statistic(pairs, "_d", q, by=["grid_index"], name="_radius")
-    joined = pairs.join(radius, on="grid_index", how="inner")
-    ratio = F.when(F.col("_radius") > 0, F.col("_d") / F.col("_radius")).otherwise(F.lit(0.0))
-    weighted = joined.select(
-        "grid_index", "gx", "_y", (F.col("_x") - F.col("gx")).alias("_u"),
-        F.when(F.col("_d") <= F.col("_radius"), F.pow(1 - F.pow(ratio, 3), 3)).otherwise(F.lit(0.0)).alias("_w"))
-    u, w = F.col("_u"), F.col("_w")
-    mom = weighted.groupBy("grid_index").agg(
-        F.first("gx").alias("x"),
-        *[F.sum(w * F.pow(u, k)).alias(f"s{k}") for k in range(5)],
-        *[F.sum(w * F.pow(u, k) * F.col("_y")).alias(f"t{k}") for k in range(3)])
+    try:
+        n, lo, hi = cells.agg(F.sum("_m"), F.min("_x"), F.max("_x")).first()
+        if not n:
+            return spark.createDataFrame([], "grid_index int, x double, fitted double")
+        step = (hi - lo) / (points - 1) if points > 1 else 0.0
+        grid = np.array([lo + i * step for i in range(points)])
+        radii = np.array(_loess_radii(cells, grid.tolist(), min(max(1, math.floor(span * n)), n), n))
+
+        def moments(batches):
+            total = np.zeros((points, 8))
+            for batch in batches:
+                for part in np.array_split(batch.to_numpy(float), len(batch) // 4096 + 1):
+                    u = part[:, :1] - grid
+                    ratio = np.where(radii > 0, np.abs(u) / np.where(radii > 0, radii, 1.0), 0.0)
+                    w = np.where(np.abs(u) <= radii, (1 - ratio ** 3) ** 3, 0.0)
+                    for k in range(5):
+                        total[:, k] += part[:, 1] @ (w * u ** k)
+                    for k in range(3):
+                        total[:, 5 + k] += part[:, 2] @ (w * u ** k)
+            sums = pd.DataFrame(total, columns=names)
+            sums.insert(0, "grid_index", np.arange(points, dtype=np.int32))
+            yield sums
+
+        names = [f"s{k}" for k in range(5)] + [f"t{k}" for k in range(3)]
+        sums = (cells.select("_x", F.col("_m").cast("double"), "_y")
+                .mapInPandas(moments, "grid_index int, " + ", ".join(f"{c} double" for c in names))
+                .groupBy("grid_index").agg(*[F.sum(c).alias(c) for c in names]).collect())
+    finally:
+        cells.unpersist()
+    mom = spark.createDataFrame(sums, "grid_index int, " + ", ".join(f"{c} double" for c in names))
     s = [F.col(f"s{k}") for k in range(5)]
     t = [F.col(f"t{k}") for k in range(3)]
 
@@ -902,5 +921,4 @@ def loess_grid(df: DataFrame, x: str, y: str, span: float = 0.9, points: int = 8
 
     den = det3(s[0], s[1], s[2], s[1], s[2], s[3], s[2], s[3], s[4])
     num = det3(t[0], s[1], s[2], t[1], s[2], s[3], t[2], s[3], s[4])
-    fitted = F.try_divide(num, den)
-    return mom.select(F.col("grid_index").cast("int"), "x", fitted.alias("fitted"))
+    return mom.select("grid_index", (F.lit(float(lo)) + F.col("grid_index") * F.lit(float(step))).alias("x"), F.try_divide(num, den).alias("fitted"))

@@ -133,16 +133,21 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], by: S
     return result.drop("_all") if whole else result
 
 
-def order_statistic(df: DataFrame, value_col: str, k: int | Column, by: Sequence[str] = (),
-                    name: str = "value", buckets: int | None = None) -> DataFrame:
-    """The k-th smallest non-NULL value (1-based, repeats counted) within each group."""
-    whole = not by
-    by = list(by) or ["_all"]
-    src = df.withColumn("_all", F.lit(0)) if whole else df
-    vals = src.where(F.col(value_col).isNotNull()).select(*by, F.col(value_col).cast("double").alias("_v"))
-    counts = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_m"))
-    prefix = running_sums(counts, "_v", ["_m"], by=by, buckets=buckets)
-    kk = F.lit(k) if isinstance(k, int) else k
-    hit = (F.col("_m_cum") - F.col("_m") < kk) & (kk <= F.col("_m_cum"))
-    result = prefix.groupBy(*by).agg(F.max(F.when(hit, F.col("_v"))).alias(name))
-    return result.drop("_all") if whole else result
+def value_at_position(ranked: DataFrame, value_col: str, last_col: str, wanted_col: str, n: int, out_col: str,
+                      buckets: int | None = None) -> DataFrame:
+    """For each row, the value that stands at position ``wanted_col`` of all ``n`` sorted values, as ``out_col``.
+
+    ``ranked`` has a row per distinct value; ``last_col`` is the last position that the value takes. Rows
+    that want a position beyond ``n`` are left out. Positions are cut into even ranges with a window in
+    each; of later ranges only the smallest value is needed. Returns ``value_col`` and ``out_col``.
+    """
+    b = buckets or _default_buckets(ranked)
+    known = ranked.select(F.col(last_col).alias("_p"), F.col(value_col).alias("_known"), F.lit(None).cast("double").alias("_asking"))
+    asked = ranked.where(F.col(wanted_col) <= n).select(
+        F.col(wanted_col).alias("_p"), F.lit(None).cast("double").alias("_known"), F.col(value_col).alias("_asking"))
+    both = known.unionByName(asked).withColumn("_range", F.floor((F.col("_p") - 1) * b / F.lit(n)).cast("int"))
+    later = Window.orderBy("_range").rowsBetween(1, Window.unboundedFollowing)
+    following = both.groupBy("_range").agg(F.min("_known").alias("_low")).select("_range", F.min("_low").over(later).alias("_next"))
+    within = Window.partitionBy("_range").orderBy(F.col("_p").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = both.withColumn("_here", F.min("_known").over(within)).where(F.col("_asking").isNotNull()).join(following, "_range")
+    return found.select(F.col("_asking").alias(value_col), F.coalesce("_here", "_next").alias(out_col))

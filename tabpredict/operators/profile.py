@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabpredict.operators.ordered import exact_quantiles
+from tabpredict.operators.sketches import column_sketches, sketch_size, sketch_summary, sketched_quantile
 
 
 def _stack(wide: DataFrame, structs: list[Column]) -> DataFrame:
@@ -53,20 +54,16 @@ def long_values(df: DataFrame, cols: Sequence[str], name_col: str = "column_name
 def numeric_summary(df: DataFrame, cols: Sequence[str], exact: bool = True, accuracy: int = 1000) -> DataFrame:
     """n, missing, min, quartiles, mean and max of each column; quartiles interpolate linearly.
 
-    ``exact=False`` takes quartiles from a rank-error sketch (error 1/accuracy
-    of n) instead of exact order statistics.
+    ``exact=False`` takes quartiles from sketches (rank error 1/accuracy of n) in a
+    single pass, instead of exact order statistics.
     """
+    if not exact:
+        return sketch_summary(column_sketches(df, cols, 1 / accuracy))
     long = long_values(df, cols)
     basic = long.groupBy("column_name").agg(
         F.count("value").alias("n"), F.sum(F.col("value").isNull().cast("long")).alias("missing"),
         F.min("value").alias("min"), F.avg("value").alias("mean"), F.max("value").alias("max"))
-    if exact:
-        qs = exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=["column_name"], names=["q1", "median", "q3"])
-        qs = qs.drop("n")
-    else:
-        qs = long.groupBy("column_name").agg(
-            F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q")).select(
-            "column_name", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    qs = exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=["column_name"], names=["q1", "median", "q3"]).drop("n")
     out = basic.join(qs, on="column_name", how="left")
     return out.select("column_name", "n", "missing", "min", "q1", "median", "q3", "mean", "max")
 
@@ -169,15 +166,22 @@ def chosen_histograms(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return bins.join(counts, ["variable", "bin"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
 
 
-def box_stats(df: DataFrame, value: str, by: Sequence[str], limits: tuple[float, float] | None = None) -> DataFrame:
+def box_stats(df: DataFrame, value: str, by: Sequence[str], limits: tuple[float, float] | None = None, exact: bool = True,
+              accuracy: int = 1000) -> DataFrame:
     """Quartiles, whisker ends (furthest values within 1.5 IQR) and outlier counts per group.
 
-    Display limits remove rows before any statistic, as a plotting library does.
+    Display limits remove rows before any statistic, as a plotting library does. ``exact=False`` takes
+    quartiles from a sketch per group (rank error 1/accuracy); whiskers and outliers are exact for these quartiles.
     """
     rows = df.where(F.col(value).isNotNull())
     if limits is not None:
         rows = rows.where(F.col(value).between(limits[0], limits[1]))
-    qs = exact_quantiles(rows, value, [0.25, 0.5, 0.75], by=by, names=["q1", "median", "q3"])
+    if exact:
+        qs = exact_quantiles(rows, value, [0.25, 0.5, 0.75], by=by, names=["q1", "median", "q3"])
+    else:
+        sketch = F.kll_sketch_agg_double(F.col(value).cast("double"), F.lit(sketch_size(1 / accuracy)))
+        qs = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), sketch.alias("_s")).select(
+            *by, "n", *[sketched_quantile("_s", "n", p).alias(name) for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))])
     qs = qs.withColumns({"_lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
                          "_hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
     joined = rows.select(*by, F.col(value).cast("double").alias("_v")).join(qs, on=list(by), how="inner")

@@ -8,7 +8,7 @@ firm's dozen years, never a whole table in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabpredict.functions.scalar import clip, flag, recode_ranges, safe_log, try_ratio
@@ -754,3 +754,53 @@ y AS (SELECT DISTINCT year FROM p)
 SELECT entry, year, count(*) AS firms, count(*) FILTER (last >= year) AS surviving, count(*) FILTER (last >= year) / count(*) AS share
 FROM s JOIN y ON year >= entry GROUP BY entry, year
 """
+
+
+def industry_sales_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each industry's yearly change in sales, split by the firms that entered, grew, shrank, paused and left it.
+
+    A firm counts in an industry in the years in which it reports positive sales there, so one that changes its
+    industry leaves the first and enters the second. The five parts add up to ``sales_now - sales_before``.
+    """
+    panel = deduped_panel(spark, folder).where(F.col("year") != 2016).select(*KEY, "sales", industry_category_col().alias("ind2_cat"))
+    years = sorted(r[0] for r in panel.select("year").distinct().collect())
+    history = Window.partitionBy("comp_id", "ind2_cat").orderBy("year")
+    active = panel.where(F.col("sales") > 0).withColumns({
+        "since": F.col("year") - F.lag("year").over(history), "change": F.col("sales") - F.lag("sales").over(history),
+        "until": F.lead("year").over(history) - F.col("year")})
+
+    def total(condition: str, value: str = "sales"):
+        return F.coalesce(F.sum(F.when(F.expr(condition), F.expr(value))), F.lit(0.0))
+
+    sums = active.groupBy("ind2_cat", "year").agg(
+        F.sum("sales").alias("sales"), total("since IS NULL").alias("entered"), total("until IS NULL").alias("departed"),
+        total("since = 1 AND change > 0", "change").alias("grew"), total("since = 1 AND change < 0", "change").alias("shrank"),
+        total("since > 1").alias("back"), total("until > 1").alias("away"))
+    # What a year's firms sold counts as "now" in that year and as "before" in the next.
+    both = sums.select("ind2_cat", F.expr("""inline(array(
+        struct(year, 0D AS sales_before, sales AS sales_now, entered, 0D AS departed, grew, shrank, back AS paused),
+        struct(year + 1 AS year, sales AS sales_before, 0D AS sales_now, 0D AS entered, -departed AS departed, 0D AS grew, 0D AS shrank,
+               -away AS paused)))"""))
+    parts = ("sales_before", "sales_now", "entered", "departed", "grew", "shrank", "paused")
+    return both.where(F.col("year").isin(years[1:])).groupBy("ind2_cat", "year").agg(*[F.sum(c).alias(c) for c in parts])
+
+
+INDUSTRY_SALES_FLOWS_SQL = """
+WITH p AS (
+  SELECT DISTINCT comp_id, year, sales, CASE WHEN ind2 IS NULL THEN 99 WHEN ind2 > 56 THEN 60 WHEN ind2 < 26 THEN 20
+         WHEN ind2 > 35 AND ind2 < 55 THEN 40 WHEN ind2 = 31 THEN 30 ELSE ind2 END AS ind2_cat
+  FROM firm_panel WHERE year <> 2016),
+a AS (SELECT * FROM p WHERE sales > 0),
+life AS (SELECT comp_id, ind2_cat, min(year) AS first, max(year) AS last FROM a GROUP BY 1, 2),
+g AS (SELECT l.*, y.year, coalesce(b.sales, 0) AS before, coalesce(n.sales, 0) AS now
+      FROM life l CROSS JOIN (SELECT DISTINCT year FROM p WHERE year > (SELECT min(year) FROM p)) y
+      LEFT JOIN a n ON n.comp_id = l.comp_id AND n.ind2_cat = l.ind2_cat AND n.year = y.year
+      LEFT JOIN a b ON b.comp_id = l.comp_id AND b.ind2_cat = l.ind2_cat AND b.year = y.year - 1)
+SELECT CAST(ind2_cat AS INTEGER) AS ind2_cat, year, sum(before) AS sales_before, sum(now) AS sales_now,
+       sum(CASE WHEN year = first THEN now ELSE 0 END) AS entered, sum(CASE WHEN year - 1 = last THEN -before ELSE 0 END) AS departed,
+       sum(CASE WHEN before > 0 AND now > before THEN now - before ELSE 0 END) AS grew,
+       sum(CASE WHEN now > 0 AND now < before THEN now - before ELSE 0 END) AS shrank,
+       sum(CASE WHEN before = 0 AND now > 0 AND year > first THEN now WHEN now = 0 AND before > 0 AND year - 1 < last THEN -before ELSE 0 END)
+         AS paused
+FROM g GROUP BY 1, 2 HAVING sum(before) + sum(now) > 0
+"""

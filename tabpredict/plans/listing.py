@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,10 +95,11 @@ def sample_filters() -> list[tuple[str, Column]]:
     ]
 
 
-def listing_features_frame(listings: DataFrame, any_price: bool = False) -> DataFrame:
+def listing_features_frame(listings: DataFrame, any_price: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Clean one scrape's rows into the apartment sample with its features.
 
     ``any_price`` leaves out the price filter, so apartments with a missing or extreme price stay.
+    ``keep`` names columns of ``listings`` to return besides the features.
     """
     trimmed = listings.drop(*EMPTY_COLUMNS)
     cond = F.lit(True)
@@ -118,7 +120,7 @@ def listing_features_frame(listings: DataFrame, any_price: bool = False) -> Data
         "amenity_length": item_count("amenities"),
         **{name: keyword_flag("amenities", pat) for pat, name in AMENITY_FLAGS},
     }
-    return kept.withColumns(feats).select(*FEATURE_COLUMNS)
+    return kept.withColumns(feats).select(*FEATURE_COLUMNS, *keep)
 
 
 def scrape_rows(spark: SparkSession, folder: str, snapshot_date: str) -> DataFrame:
@@ -368,3 +370,46 @@ m AS (SELECT feature, avg(v) FILTER (scrape = 'old') AS mean_old, avg(v) FILTER
              var_samp(v) FILTER (scrape = 'old') AS var_old, var_samp(v) FILTER (scrape = 'new') AS var_new FROM v GROUP BY 1)
 SELECT feature, mean_old, mean_new, (mean_new - mean_old) / nullif(sqrt((var_old + var_new) / 2), 0) AS drift FROM m
 """
+
+
+#: A JSON string; its repeats are possessive, so that long lists need no backtracking.
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+
+def name_list(col: str) -> Column:
+    """The distinct names in a JSON list of strings; NULL for any other text."""
+    outline = F.regexp_replace(F.regexp_replace(F.col(col), _JSON_STRING, "s"), r"\s", "")
+    return F.when(outline.rlike(r"^\[(?:s(?:,s)*+)?\]$"), F.array_distinct(F.from_json(col, "array<string>")))
+
+
+def amenity_premiums(apartments: DataFrame, by: Sequence[str] = ("district", "accommodates")) -> DataFrame:
+    """For every amenity, how much more apartments with it cost than those without it that are equal in ``by``.
+
+    ``n`` apartments have the amenity, and ``compared`` of them have a comparable one without it. What those without
+    cost follows from the totals of all comparable apartments, so no two apartments are ever paired.
+    """
+    rows = apartments.select(*by, "price_numeric", name_list("amenities").alias("names")).where("names IS NOT NULL")
+    groups = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("all_n"), F.sum("price_numeric").alias("all_price"))
+    having = (rows.select(*by, "price_numeric", F.explode("names").alias("amenity")).groupBy(*by, "amenity")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("price_numeric").alias("price")))
+    cells = having.join(groups, list(by)).withColumn("compared", F.when(F.col("all_n") > F.col("n"), F.col("n")).otherwise(0))
+    more = F.when(F.col("compared") > 0, F.expr("price - n * (all_price - price) / (all_n - n)"))
+    return (cells.groupBy("amenity").agg(F.sum("n").alias("n"), F.sum("compared").alias("compared"), F.sum(more).alias("more"))
+            .select("amenity", "n", "compared", F.try_divide("more", "compared").alias("premium")))
+
+
+def amenity_price_premium(spark: SparkSession, folder: str, snapshot_date: str = LATEST_SCRAPE) -> DataFrame:
+    """What each amenity adds to the nightly price among apartments of the same district and size."""
+    return amenity_premiums(listing_features_frame(scrape_rows(spark, folder, snapshot_date), keep=["amenities"]))
+
+
+AMENITY_PRICE_PREMIUM_SQL = """
+WITH f AS (SELECT f.*, list_distinct(CAST(CAST(l.amenities AS JSON) AS VARCHAR[])) AS names
+           FROM """ + listing_features_sql() + f""" f
+           JOIN (SELECT DISTINCT id, amenities FROM listings WHERE snapshot_date = DATE '{LATEST_SCRAPE}') l ON l.id = f.id),
+h AS (SELECT id, district, accommodates, price_numeric, unnest(names) AS amenity FROM f),
+c AS (SELECT h.amenity, h.id, any_value(h.price_numeric) - avg(o.price_numeric) AS more
+      FROM h LEFT JOIN f o ON o.district = h.district AND o.accommodates = h.accommodates AND NOT list_contains(o.names, h.amenity)
+      GROUP BY 1, 2)
+SELECT amenity, count(*) AS n, count(more) AS compared, avg(more) AS premium FROM c GROUP BY 1
+"""

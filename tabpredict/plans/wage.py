@@ -329,3 +329,46 @@ def wage_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Earnings, hours, hourly wage and age in the focal occupation, counted in bins chosen from the data."""
     people = focal_sample(spark, folder).withColumn("y", F.col("earnwke") / F.col("uhours"))
     return chosen_histograms(people, ["earnwke", "uhours", "y", "age"])
+
+
+def sex_wage_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly wage gap between men and women of each occupation, and how much of it age and education explain.
+
+    People are compared within cells of equal age and education. ``composition`` is the part of
+    ``gap`` due to men and women being spread differently over the cells that have both, at men's wages; ``unexplained``
+    is their different pay within these cells; ``unmatched`` comes from cells with one sex, and is 0 without such
+    cells. All three are NULL if no cell has both sexes, and ``gap`` is NULL if the occupation lacks one.
+    """
+    people = clean_wage_sample(read_survey(spark, folder)).where(F.col("sex").isin(1, 2))
+    y, man = F.col("earnwke") / F.col("uhours"), F.col("sex") == 1
+    cells = people.groupBy("occ2012", "age", education_level().alias("educ_level")).agg(
+        F.count_if(man).alias("m"), F.count_if(~man).alias("f"),
+        F.coalesce(F.sum(F.when(man, y)), F.lit(0.0)).alias("m_pay"), F.coalesce(F.sum(F.when(~man, y)), F.lit(0.0)).alias("f_pay"))
+    both = (F.col("m") > 0) & (F.col("f") > 0)
+    sums = cells.groupBy("occ2012").agg(
+        *[F.sum(c).alias(c) for c in ("m", "f", "m_pay", "f_pay")],
+        *[F.sum(F.when(both, F.col(c))).alias(f"both_{c}") for c in ("m", "f", "m_pay", "f_pay")],
+        F.sum(F.when(both, F.col("f") * F.col("m_pay") / F.col("m"))).alias("f_at_m_pay"), F.count_if(~both).alias("one_sex"))
+    parts = sums.select(
+        "occ2012", F.col("m").alias("men"), F.col("f").alias("women"), F.expr("try_divide(m_pay, m) - try_divide(f_pay, f)").alias("gap"),
+        F.expr("both_m_pay / both_m - f_at_m_pay / both_f").alias("composition"),
+        F.expr("(f_at_m_pay - both_f_pay) / both_f").alias("unexplained"), "one_sex")
+    rest = F.when(F.col("composition").isNotNull(),
+                  F.when(F.col("one_sex") == 0, 0.0).otherwise(F.col("gap") - F.col("composition") - F.col("unexplained")))
+    return parts.withColumn("unmatched", rest).drop("one_sex")
+
+
+SEX_WAGE_GAP_SQL = """
+WITH s AS (
+  SELECT occ2012, sex, earnwke / uhours AS y, [age, CASE WHEN grade92 < 39 THEN 1 WHEN grade92 < 41 THEN 2 WHEN grade92 < 44 THEN grade92
+                                                         WHEN grade92 < 46 THEN 3 ELSE 4 END] AS cell
+  FROM """ + _SAMPLE_SQL + """ p WHERE sex IN (1, 2)),
+c AS (SELECT occ2012, cell, count(*) FILTER (sex = 1) AS m, count(*) FILTER (sex = 2) AS f,
+             avg(y) FILTER (sex = 1) AS m_y, avg(y) FILTER (sex = 2) AS f_y FROM s GROUP BY 1, 2),
+d AS (SELECT occ2012, sum((m_share - f_share) * m_y) AS composition, sum(f_share * (m_y - f_y)) AS unexplained
+      FROM (SELECT *, m / sum(m) OVER o AS m_share, f / sum(f) OVER o AS f_share FROM c WHERE m > 0 AND f > 0
+            WINDOW o AS (PARTITION BY occ2012)) GROUP BY 1),
+g AS (SELECT occ2012, count(*) FILTER (sex = 1) AS men, count(*) FILTER (sex = 2) AS women,
+             avg(y) FILTER (sex = 1) - avg(y) FILTER (sex = 2) AS gap FROM s GROUP BY 1)
+SELECT g.*, composition, unexplained, gap - composition - unexplained AS unmatched FROM g LEFT JOIN d USING (occ2012)
+"""

@@ -16,16 +16,18 @@ JOBS = {
         "firm_panel_complete", "firm_exit_labels", "firm_fast_growth_labels", "fast_growth_by_year",
         "firm_sales_growth", "firm_age_new", "firm_ratio_features", "drop_constant_flags", "ceo_age_impute",
         "labor_avg_impute", "industry_category", "fixed_asset_turnover", "growth_sample", "exit_by_industry",
-        "exit_rate_by_year", "drop_sparse_columns", "firm_cohort_survival"],
+        "exit_rate_by_year", "drop_sparse_columns", "firm_cohort_survival",
+        "industry_sales_flows"],
     "tabpredict.plans.profiling": [
         "missing_profile", "numeric_summary", "describe_column", "frequency_table", "crosstab", "range_violations",
         "duplicate_report"],
     "tabpredict.plans.wage": [
         "wage_sample_extract", "wage_state_tiers", "wage_features", "distinct_counts", "state_wage_floor_gap",
-        "wage_by_education", "repeat_interviews", "wage_age_curve"],
+        "wage_by_education", "repeat_interviews", "wage_age_curve", "sex_wage_gap"],
     "tabpredict.plans.listing": [
         "listing_features", "sample_funnel", "price_histogram", "box_stats", "listing_price_change",
-        "trend_fit", "standardize_features", "listing_turnover", "snapshot_drift"],
+        "trend_fit", "standardize_features", "listing_turnover", "snapshot_drift",
+        "amenity_price_premium"],
     "tabpredict.streaming.ingest": [
         "wage_sample_stream", "listing_scrape_stream", "listing_latest_state", "firm_panel_upsert",
         "wage_quarantine_report"],

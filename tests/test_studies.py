@@ -100,3 +100,43 @@ def test_forecast_ranks_every_scored_firm_once(spark, small_dir):
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
     scores = [r["score"] for r in rows if r["score"] is not None]
     assert scores == sorted(scores, reverse=True) and all(r["score"] is None for r in rows[len(scores):])
+
+
+def test_exit_backtest_covers_the_sample_and_ignores_later_years(spark, small_dir, tmp_path):
+    from tabpredict.plans import firm
+    from tabpredict.plans.firm_studies import exit_model_backtest
+    from tests.oracle import duck
+    expected = duck(small_dir).execute(f"""
+        SELECT comp_id, "default" FROM ({firm.FIRM_EXIT_LABELS_SQL}) JOIN ({firm.FIRM_SALES_GROWTH_SQL}) USING (comp_id, year)
+        JOIN ({firm.FIRM_RATIO_FEATURES_SQL}) USING (comp_id, year) JOIN (SELECT DISTINCT * FROM firm_panel) USING (comp_id, year)
+        WHERE year = 2012 AND status_alive = 1 AND sales_mil BETWEEN 0.001 AND 10 AND liq_assets_bs IS NOT NULL
+          AND material_exp_pl IS NOT NULL AND "foreign" IS NOT NULL AND ind IS NOT NULL AND founded_year IS NOT NULL
+          AND region_m IS NOT NULL AND sales_mil_log IS NOT NULL AND profit_loss_year_pl IS NOT NULL""").fetchall()
+    rows = exit_model_backtest(spark, small_dir).collect()
+    assert sorted((r["comp_id"], r["default"]) for r in rows) == sorted(expected) != []
+    assert all(0 <= r["score"] <= 1 for r in rows)
+
+    spark.read.parquet(f"{small_dir}/firm_panel.parquet").where("year <= 2012").write.parquet(f"{tmp_path}/firm_panel.parquet")
+    earlier = {r["comp_id"]: r["score"] for r in exit_model_backtest(spark, str(tmp_path)).collect()}
+    assert earlier.keys() == {r["comp_id"] for r in rows}
+    assert all(abs(earlier[r["comp_id"]] - r["score"]) < 1e-9 for r in rows)
+
+
+def test_exits_of_one_kind_of_firm_are_foretold(spark, tmp_path):
+    """Firms that lose money leave after two years; the rest stay."""
+    from tabpredict.plans.firm_studies import exit_model_backtest
+    from tabpredict.sources.tables import FIRM_PANEL_SCHEMA
+    loser = F.col("comp_id") % 3 == 0
+    value = {
+        "sales": F.lit(1e5) + F.col("comp_id"), "founded_year": F.lit(2000), "region_m": F.lit("East"), "foreign": F.lit(0.0), "ind": F.lit(2),
+        "ind2": F.lit(56), "liq_assets": F.lit(10.0), "material_exp": F.lit(10.0), "intang_assets": F.lit(0.0), "curr_assets": F.lit(50.0),
+        "fixed_assets": F.lit(50.0), "profit_loss_year": F.when(loser, -5e4).otherwise(5e4)}
+    # Every firm starts in 2010 or 2012; a losing one has no later row from its second year on.
+    life = spark.range(400).select(F.col("id").alias("comp_id"), F.explode(F.sequence(F.lit(2010), F.lit(2015))).alias("year")).withColumn(
+        "start", F.when(F.col("comp_id") % 2 == 0, 2010).otherwise(2012)).where(
+        (F.col("year") >= F.col("start")) & (~loser | (F.col("year") < F.col("start") + 2)))
+    life.select(*[(F.col(f.name) if f.name in ("comp_id", "year") else value.get(f.name, F.lit(None))).cast(f.dataType).alias(f.name)
+                  for f in FIRM_PANEL_SCHEMA]).write.parquet(f"{tmp_path}/firm_panel.parquet")
+    rows = exit_model_backtest(spark, str(tmp_path)).collect()
+    gone, stay = ([r["score"] for r in rows if r["default"] == d] for d in (1, 0))
+    assert gone and stay and min(gone) > 0.9 and max(stay) < 0.1
