@@ -854,11 +854,6 @@ def lasso_logit_paths_by_fold(df: DataFrame, label: str, terms: Sequence[str], f
         rows.unpersist()
 
 
-def lasso_table(terms: Sequence[str], intercept: float, slopes: np.ndarray, spark) -> DataFrame:
-    rows = [(INTERCEPT, float(intercept))] + [(t, float(b)) for t, b in zip(terms, slopes)]
-    return spark.createDataFrame(rows, "term string, coefficient double")
-
-
 # --------------------------------------------------------------------------- smoothers
 
 def _loess_radii(cells: DataFrame, grid: Sequence[float], q: int, n: int) -> list[float]:

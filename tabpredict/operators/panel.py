@@ -14,8 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabpredict.functions.scalar import clip, flag
-
 
 def entity_window(entity: str = "comp_id", time: str = "year") -> Window:
     return Window.partitionBy(entity).orderBy(time)
@@ -99,13 +97,3 @@ def exit_label(activity: str, horizon: int = 2, entity: str = "comp_id", time: s
 def threshold_flag(col: str, threshold: float) -> Column:
     """1 if the value exceeds the threshold, else 0 -- also when the value is missing."""
     return F.coalesce(F.col(col) > threshold, F.lit(False)).cast("int")
-
-
-def clipped_change(col: str, lo: float, hi: float) -> dict[str, Column]:
-    """A change clipped to [lo, hi] with NULL set to 0, and flags for values strictly outside."""
-    c = F.col(col)
-    return {
-        "mod": F.coalesce(clip(c, lo, hi), F.lit(0.0)),
-        "flag_low": flag(c < lo),
-        "flag_high": flag(c > hi),
-    }

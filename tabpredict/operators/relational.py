@@ -1,8 +1,8 @@
-"""Relational helpers: funnels of successive filters, lookups, result stacking, feature alignment."""
+"""Funnels: rows left after each of several filters."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,35 +24,3 @@ def sample_funnel(df: DataFrame, named_conds: Sequence[tuple[str, Column]], by:
     return wide.select(*by, F.explode(F.array(*[
         F.struct(F.lit(i).alias("step"), F.lit(n).alias("step_name"), F.col(f"_s{i}").alias("rows"))
         for i, n in enumerate(names)])).alias("s")).select(*by, "s.*")
-
-
-def lookup_map(df: DataFrame, col: str, mapping: Mapping, default=None, out_col: str | None = None) -> DataFrame:
-    """Map a key through a small literal mapping; misses get ``default`` and NULL stays NULL."""
-    lookup = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
-    value = F.try_element_at(lookup, F.col(col))
-    if default is not None:
-        value = F.when(F.col(col).isNull(), F.lit(None)).otherwise(F.coalesce(value, F.lit(default)))
-    return df.withColumn(out_col or col, value)
-
-
-def stack_results(named: Mapping[str, DataFrame], label: str = "source") -> DataFrame:
-    """Append tables by column name, keeping duplicates and a source label."""
-    parts = [df.withColumn(label, F.lit(name)) for name, df in named.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
-
-
-def align_features(df: DataFrame, expected: Sequence[str], fill: float = 0.0,
-                   keep: Sequence[str] = ()) -> DataFrame:
-    """Add absent feature columns as ``fill`` and restore the training order."""
-    have = set(df.columns)
-    return df.select(*keep, *[F.col(c) if c in have else F.lit(fill).cast("double").alias(c) for c in expected])
-
-
-def best_row(df: DataFrame, metric: str, tie_break: str, by: Sequence[str] = (), lowest: bool = True) -> DataFrame:
-    """The row with the best metric within each group, the first on ties by ``tie_break``."""
-    key = F.struct(F.col(metric) if lowest else -F.col(metric), F.col(tie_break))
-    row = F.struct(*[F.col(c) for c in df.columns if c not in by])
-    return df.groupBy(*by).agg(F.min_by(row, key).alias("_b")).select(*by, "_b.*")

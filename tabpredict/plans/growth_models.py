@@ -145,7 +145,9 @@ def growth_effects_table(spark: SparkSession, folder: str) -> DataFrame:
 def fit_lasso_logit_growth(spark: SparkSession, folder: str, lam: float = 0.01) -> DataFrame:
     """L1 logit of future fast growth at one penalty; every term reported, zeros included."""
     design = growth_design(growth_sample(spark, folder))
-    intercept, slopes, _ = fit_lasso_logit(design.frame, "label", design.terms, lam)
+    intercept, slopes, converged = fit_lasso_logit(design.frame, "label", design.terms, lam)
+    if not converged and not math.isnan(intercept):  # NaN: no firm to learn from
+        raise RuntimeError("the L1 logit of fast growth did not converge")
     rows = [(INTERCEPT, intercept)] + [(t, float(b)) for t, b in zip(design.terms, slopes)]
     return spark.createDataFrame(rows, "term string, coefficient double")
 
@@ -211,7 +213,9 @@ def growth_forecast(spark: SparkSession, folder: str, year: int = 2015, lam: flo
     firms = growth_sample_frame(deduped_panel(spark, folder), year, labelled=False)
     rows = design_matrix(firms, GROWTH_NUMERIC, design.factor_levels, keep=["comp_id"]).frame
     if len(known) == 2:
-        intercept, slopes, _ = fit_lasso_logit(design.frame, "label", design.terms, lam)
+        intercept, slopes, converged = fit_lasso_logit(design.frame, "label", design.terms, lam)
+        if not converged:
+            raise RuntimeError("the L1 logit of fast growth did not converge")
         score = 1 / (1 + F.exp(-linear_predictor(design.terms, slopes, intercept)))
     else:
         score = F.lit(float(known[0]) if known else None).cast("double")

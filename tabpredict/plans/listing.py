@@ -9,7 +9,6 @@ code-generated projection.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,14 +16,12 @@ from pyspark.sql import functions as F
 
 from tabpredict.functions.scalar import item_count, keyword_flag, parse_price
 from tabpredict.operators.clean import fit_scales
-from tabpredict.operators.ordered import exact_quantiles
 from tabpredict.operators.profile import box_stats as box_stats_op
 from tabpredict.operators.profile import histogram
 from tabpredict.operators.relational import sample_funnel as funnel_op
+from tabpredict.session import store_report
 from tabpredict.sources.tables import LISTINGS_SCHEMA, table_path
 
-log = logging.getLogger(__name__)
-
 KEY = ["id", "snapshot_date"]
 LATEST_SCRAPE = "2023-09-12"
 EARLIER_SCRAPE = "2022-12-15"
@@ -129,12 +126,16 @@ def scrape_rows(spark: SparkSession, folder: str, snapshot_date: str) -> DataFra
     return read_listings(spark, folder).where(F.col("snapshot_date") == F.lit(day)).dropDuplicates(KEY)
 
 
-def listing_features(spark: SparkSession, folder: str, snapshot_date: str = LATEST_SCRAPE) -> DataFrame:
+def apartment_sample(spark: SparkSession, folder: str, snapshot_date: str = LATEST_SCRAPE) -> DataFrame:
     """The cleaned, feature-rich apartment sample of one scrape, one row per listing."""
-    rows = scrape_rows(spark, folder, snapshot_date)
-    for r in funnel_op(rows, sample_filters()).collect():
-        log.info("listing sample %s step %s (%s): %s rows", snapshot_date, r["step"], r["step_name"], r["rows"])
-    return listing_features_frame(rows)
+    return listing_features_frame(scrape_rows(spark, folder, snapshot_date))
+
+
+def listing_features(spark: SparkSession, folder: str, snapshot_date: str = LATEST_SCRAPE) -> DataFrame:
+    """As :func:`apartment_sample`; the rows left after each filter are added to the report ``listing_sample``."""
+    funnel = funnel_op(scrape_rows(spark, folder, snapshot_date), sample_filters())
+    store_report(spark, "listing_sample", funnel.withColumn("snapshot_date", F.lit(snapshot_date)))
+    return apartment_sample(spark, folder, snapshot_date)
 
 
 def _bath_sql() -> str:
@@ -208,7 +209,7 @@ SELECT snapshot_date, (k - 1) * 10.0 AS bin_lo, k * 10.0 AS bin_hi, count(*) AS
 
 def box_stats(spark: SparkSession, folder: str, lo: float = 0.0, hi: float = 200.0) -> DataFrame:
     """Price quartiles and whisker ends per district, after removing prices outside the display limits."""
-    feats = listing_features(spark, folder)
+    feats = apartment_sample(spark, folder)
     return box_stats_op(feats, "price_numeric", ["district"], limits=(lo, hi))
 
 
@@ -253,7 +254,7 @@ FROM o JOIN n USING (id) WHERE o.p IS NOT NULL AND n.p IS NOT NULL
 
 def trend_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares line of nightly price on amenity count within each guest capacity."""
-    feats = listing_features(spark, folder)
+    feats = apartment_sample(spark, folder)
     x, y = "amenity_length", "price_numeric"
     return feats.groupBy("accommodates").agg(
         F.count(F.lit(1)).alias("n"),
@@ -270,7 +271,7 @@ FROM """ + listing_features_sql() + """ GROUP BY 1
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     """Numeric listing features centred and scaled by mean and sample sd, one row per (id, feature)."""
-    feats = listing_features(spark, folder)
+    feats = apartment_sample(spark, folder)
     scales = fit_scales(feats, NUMERIC_FEATURES, ddof=1)
 
     def z(c: str) -> Column:
@@ -295,10 +296,6 @@ FROM l WINDOW w AS (PARTITION BY feature)
 """
 
 
-def price_quantiles(feats: DataFrame, by: list[str]) -> DataFrame:
-    return exact_quantiles(feats, "price_numeric", [0.25, 0.5, 0.75], by=by, names=["q1", "median", "q3"])
-
-
 def listing_turnover(spark: SparkSession, folder: str, old: str = EARLIER_SCRAPE, new: str = LATEST_SCRAPE) -> DataFrame:
     """Per district, how many listings stayed, vanished or were added between two scrapes.
 

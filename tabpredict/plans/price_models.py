@@ -46,7 +46,7 @@ from tabpredict.plans.listing import (
     EARLIER_SCRAPE,
     LATEST_SCRAPE,
     NUMERIC_FEATURES,
-    listing_features,
+    apartment_sample,
     listing_features_frame,
     scrape_rows,
     within_price_limits,
@@ -93,7 +93,7 @@ def one_hot_design(spark: SparkSession, folder: str) -> DataFrame:
 
     ``design`` is ``listing_price`` (with the products of its interaction terms) or ``firm_growth``.
     """
-    price = price_design(listing_features(spark, folder), interactions=PRICE_INTERACTIONS)
+    price = price_design(apartment_sample(spark, folder), interactions=PRICE_INTERACTIONS)
     growth = growth_design(growth_sample(spark, folder))
     return _long_design(price, "listing_price", "id").unionByName(_long_design(growth, "firm_growth", "comp_id"))
 
@@ -106,7 +106,7 @@ def _long_design(design: Design, name: str, key: str) -> DataFrame:
 
 def split_sample(spark: SparkSession, folder: str, snapshot_date: str = LATEST_SCRAPE) -> DataFrame:
     """The apartment sample with an exact 20% holdout flag and 5 folds over the training rows."""
-    feats = listing_features(spark, folder, snapshot_date)
+    feats = apartment_sample(spark, folder, snapshot_date)
     flagged = holdout_split(feats, "id", HOLDOUT_FRACTION, SEED)
     train = assign_folds(flagged.where("holdout = 0"), "id", FOLDS, SEED + 1)
     hold = flagged.where("holdout = 1").withColumn("fold", F.lit(-1))
@@ -127,14 +127,14 @@ def fit_lasso_price(spark: SparkSession, folder: str, lam: float = DEFAULT_PENAL
 
     Features that are constant over the sample take no part and are listed with coefficient 0.
     """
-    design = price_design(listing_features(spark, folder))
+    design = price_design(apartment_sample(spark, folder))
     b0, coef = lasso_fit(design, lam)
     return spark.createDataFrame([(INTERCEPT, b0)] + list(coef.items()), "term string, coefficient double")
 
 
 def coefficient_table(spark: SparkSession, folder: str, lam: float = DEFAULT_PENALTY) -> DataFrame:
     """The LASSO's surviving terms: non-zero coefficients ranked by absolute size (ties by name)."""
-    design = price_design(listing_features(spark, folder))
+    design = price_design(apartment_sample(spark, folder))
     b0, coef = lasso_fit(design, lam)
     rows = [(t, b) for t, b in [(INTERCEPT, b0), *coef.items()] if b != 0]
     rows.sort(key=lambda r: (-abs(r[1]), r[0]))
@@ -167,7 +167,7 @@ def price_out_of_fold(spark: SparkSession, folder: str, k: int = FOLDS, seed: in
     Folds hold equal shares of each fifth of the prices. A district or property type that the other
     folds lack counts as the baseline; with no other fold there is no prediction.
     """
-    feats = assign_folds(quantile_strata(listing_features(spark, folder), LABEL), "id", k, seed, strata=["stratum"]).checkpoint()
+    feats = assign_folds(quantile_strata(apartment_sample(spark, folder), LABEL), "id", k, seed, strata=["stratum"]).checkpoint()
     scored = feats.select("id", LABEL, "stratum", "fold", F.lit(None).cast("double").alias("predicted")).limit(0)
     for fold in sorted(r[0] for r in feats.select("fold").distinct().collect()):
         own, others = feats.where(F.col("fold") == fold), feats.where(F.col("fold") != fold)
@@ -292,7 +292,7 @@ def fit_boosting_price(spark: SparkSession, folder: str) -> DataFrame:
 
 def fitted_forest(spark: SparkSession, folder: str, mtry: int = 7, min_node: int = 5):
     """The price forest fitted on the whole apartment sample of the latest scrape."""
-    data, names, levels = tree_frame(listing_features(spark, folder))
+    data, names, levels = tree_frame(apartment_sample(spark, folder))
     data = stored_for_fitting(data)
     model = _forest(mtry, min_node).fit(data)
     return model, data, names, levels
@@ -404,7 +404,7 @@ def listing_snapshot_validation(spark: SparkSession, folder: str, fit_on: str =
     district or property type scores as the baseline).
     """
     from tabpredict.operators.evaluate import regression_metrics
-    train = listing_features(spark, folder, fit_on).persist(StorageLevel.MEMORY_AND_DISK)
+    train = apartment_sample(spark, folder, fit_on).persist(StorageLevel.MEMORY_AND_DISK)
     other = listing_features_frame(scrape_rows(spark, folder, score_on))
     design = price_design(train, interactions=PRICE_INTERACTIONS)
     b0, coef = lasso_fit(design, lam)

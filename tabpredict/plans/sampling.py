@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabpredict.operators import sampling
 from tabpredict.plans.firm import growth_sample
-from tabpredict.plans.listing import listing_features
+from tabpredict.plans.listing import apartment_sample
 
 DEFAULT_SEED = 20240101
 
 
 def holdout_split(spark: SparkSession, folder: str, fraction: float = 0.2, seed: int = DEFAULT_SEED) -> DataFrame:
     """Hold out exactly floor(fraction x n) apartments, chosen by listing id and seed."""
-    feats = listing_features(spark, folder).select("id")
+    feats = apartment_sample(spark, folder).select("id")
     return sampling.holdout_split(feats, "id", fraction, seed).select("id", "holdout")
 
 

@@ -2,14 +2,11 @@
 
 The sample is a row-wise filter of the raw survey, so it parallelises
 perfectly and the union of two inputs' samples is the sample of their union.
-State-level tables have one row per state (a bounded set) and are joined back
-by broadcast.
+State-level tables have one row per state.
 """
 
 from __future__ import annotations
 
-import logging
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,11 +14,9 @@ from pyspark.sql import functions as F
 from tabpredict.operators.ordered import exact_quantiles
 from tabpredict.operators.curves import quadratic_by_group, with_peak
 from tabpredict.operators.profile import chosen_histograms
-from tabpredict.session import scratch_path
+from tabpredict.session import scratch_path, store_report
 from tabpredict.sources.tables import SURVEY_PEOPLE_SCHEMA, read_table, table_path, write_table
 
-log = logging.getLogger(__name__)
-
 FOCAL_OCCUPATION = 4110  # waiting staff
 
 # Columns of the cleaned sample, in order; two raw columns are renamed.
@@ -84,12 +79,14 @@ def wage_sample_funnel(raw: DataFrame) -> DataFrame:
 
 
 def store_wage_sample(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
-    """Write the cleaned sample as a Parquet table at ``out_path``; returns the funnel counts."""
+    """Write the cleaned sample as a Parquet table at ``out_path``; returns the rows kept after each filter.
+
+    These are also added to the report ``wage_sample``.
+    """
     raw = read_survey(spark, folder)
     write_table(clean_wage_sample(raw), out_path)
     funnel = wage_sample_funnel(raw)
-    for r in funnel.collect():
-        log.info("wage sample step %s (%s): %s rows", r["step"], r["step_name"], r["rows"])
+    store_report(spark, "wage_sample", funnel)
     return funnel
 
 
@@ -155,8 +152,7 @@ def education_level(col: str = "grade92"):
 def wage_features_frame(sample: DataFrame, state_wages: DataFrame, tiers: DataFrame) -> DataFrame:
     """Per-person features of the hourly wage models.
 
-    ``state_wages`` and ``tiers`` have one row per state, a set bounded by
-    geography, so both are broadcast.
+    ``state_wages`` and ``tiers`` have one row per state, small enough for Spark to broadcast them.
     """
     race = F.col("race")
     race_new = None
@@ -177,8 +173,8 @@ def wage_features_frame(sample: DataFrame, state_wages: DataFrame, tiers: DataFr
         F.when(F.coalesce(kept_industry, F.lit(False)), F.col("ind02")).otherwise(F.lit("Other")).alias("industry"),
         F.when(F.col("class").isin(*PRIVATE_CLASSES), F.col("class")).otherwise(F.lit("Government")).alias("class_new"),
         union.alias("union_status"), "stfips")
-    floors = F.broadcast(state_wages.select("stfips", "min_wage"))
-    groups = F.broadcast(tiers.select("stfips", "state_group"))
+    floors = state_wages.select("stfips", "min_wage")
+    groups = tiers.select("stfips", "state_group")
     out = feats.join(floors, on="stfips", how="left").join(groups, on="stfips", how="left")
     return out.select("x", "y", "age", "age_squared", "sex", "educ_level", "race_new", "industry", "class_new",
                       "union_status", "min_wage", "state_group")
@@ -238,7 +234,7 @@ FROM """ + _SAMPLE_SQL + """ s WHERE occ2012 = 4110
 def state_wage_floor_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Per state: workers, mean hourly wage, the state minimum wage and the share earning below it."""
     sample = clean_wage_sample(read_survey(spark, folder)).withColumn("y", F.col("earnwke") / F.col("uhours"))
-    floors = F.broadcast(spark.read.parquet(table_path(folder, "state_wages")).select("stfips", "min_wage"))
+    floors = spark.read.parquet(table_path(folder, "state_wages")).select("stfips", "min_wage")
     joined = sample.select("stfips", "y").join(floors, on="stfips", how="left")
     return joined.groupBy("stfips").agg(
         F.count(F.lit(1)).alias("workers"), F.avg("y").alias("mean_wage"), F.first("min_wage").alias("min_wage"),

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tabpredict",
@@ -59,3 +60,13 @@ def remove_scratch(spark: SparkSession, path: str) -> None:
     """Remove a folder that ``scratch_path`` named in this run; its tables must not be needed any more."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
+def report_path(spark: SparkSession, name: str) -> str:
+    """Where the rows of a report are kept, below the shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/tabpredict/reports/{name}"
+
+
+def store_report(spark: SparkSession, name: str, rows: DataFrame) -> None:
+    """Add a few ``rows`` to a report, with the time at which they were added as ``reported_at``."""
+    rows.withColumn("reported_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(report_path(spark, name))

@@ -12,19 +12,15 @@ checkpoint locations for a long-running deployment.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabpredict.plans.listing import price_col
 from tabpredict.plans.wage import SAMPLE_COLUMNS, SAMPLE_FILTERS, SAMPLE_RENAMES
-from tabpredict.session import scratch_path
+from tabpredict.session import scratch_path, store_report
 from tabpredict.sources.tables import FIRM_PANEL_SCHEMA, LISTINGS_SCHEMA, SURVEY_PEOPLE_SCHEMA
 from tabpredict.streaming.keyed import file_stream, hash_bucket, path_exists, read_keyed, run_to_end, upsert
 
-log = logging.getLogger(__name__)
-
 STREAM_COLUMNS = ["x", "hhid", "stfips", "earnwke", "uhours", "age", "occ2012", "class"]
 LATE_AFTER_DAYS = 5
 LATEST_STATE_COLUMNS = ["id", "snapshot_date", "last_scraped", "price", "accommodates", "room_type",
@@ -177,6 +173,7 @@ def listing_latest_state(spark: SparkSession, folder: str) -> DataFrame:
 
 FIRM_KEY = ["comp_id", "year"]
 FIRM_COLUMNS = [f.name for f in FIRM_PANEL_SCHEMA.fields]
+DUPLICATE_COUNTS = ["incoming", "repeated_in_batch", "already_stored"]
 
 
 def merge_panel(incoming: DataFrame, existing: DataFrame | None) -> DataFrame:
@@ -206,7 +203,6 @@ def upsert_panel_batch(spark: SparkSession, table_path: str, batch: DataFrame) -
     report = duplicate_counts(batch, read_keyed(spark, table_path, years))
     upsert(spark, table_path, batch, "year", lambda inc, ex: merge_panel(inc, ex).select(*FIRM_COLUMNS))
     batch.unpersist()
-    log.info("firm panel upsert: %s", report)
     return report
 
 
@@ -219,9 +215,13 @@ def panel_upsert_into(spark: SparkSession, source: str, table_path: str, checkpo
 
 
 def firm_panel_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The firm panel merged into a table keyed by firm and year, one row per key."""
+    """The firm panel merged into a table keyed by firm and year, one row per key.
+
+    Repeated rows of each delivery are counted in the report ``firm_panel_upsert``.
+    """
     root = scratch_path(spark, "firm-panel-upsert")
-    panel_upsert_into(spark, folder, f"{root}/table", f"{root}/checkpoint")
+    counts = [tuple(r[c] for c in DUPLICATE_COUNTS) for r in panel_upsert_into(spark, folder, f"{root}/table", f"{root}/checkpoint")]
+    store_report(spark, "firm_panel_upsert", spark.createDataFrame(counts, ", ".join(f"{c} long" for c in DUPLICATE_COUNTS)))
     return read_keyed(spark, f"{root}/table").select(*FIRM_COLUMNS)
 
 

@@ -140,3 +140,13 @@ def test_exits_of_one_kind_of_firm_are_foretold(spark, tmp_path):
     rows = exit_model_backtest(spark, str(tmp_path)).collect()
     gone, stay = ([r["score"] for r in rows if r["default"] == d] for d in (1, 0))
     assert gone and stay and min(gone) > 0.9 and max(stay) < 0.1
+
+
+def test_listing_report_holds_the_rows_left_after_each_filter(spark, small_dir):
+    from tabpredict.plans import listing
+    from tabpredict.session import report_path
+    kept = listing.listing_features(spark, small_dir, listing.EARLIER_SCRAPE).count()
+    report = spark.read.parquet(report_path(spark, "listing_sample")).where(F.col("snapshot_date") == listing.EARLIER_SCRAPE)
+    last = report.orderBy(F.desc("reported_at")).limit(5).collect()
+    assert sorted(r["step"] for r in last) == [0, 1, 2, 3, 4]
+    assert [r["rows"] for r in last if r["step"] == 4] == [kept]
