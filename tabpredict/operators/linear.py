@@ -15,11 +15,12 @@ prediction is an ordinary Spark expression ``b0 + sum b_j x_j``.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -303,45 +304,106 @@ class LogitFit:
         return linear_predictor(self.terms[1:], self.coef[1:], self.coef[0])
 
 
-def _logit_pass(df: DataFrame, cols: list[str], label: str, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, float, int]:
-    """One Newton pass: X'WX, X'(y - p), deviance and the largest |eta|, summed over partitions."""
-    names = [f"c{i}" for i in range(len(cols))]
-    rows = df.selectExpr(*_as_doubles(cols), f"CAST({_quoted(label)} AS DOUBLE) AS y").dropna()
-    q = len(cols) + 1
-    b = beta.copy()
+#: The key of a model that learns from all rows; folds of packed rows without any are 1.
+_WHOLE = 0
+#: Values of a partial sum that travel as one row.
+_PIECE = 8192
+
+
+def _packed(df: DataFrame, label: str, terms: Sequence[str], fold: str | None = None) -> DataFrame:
+    """``(x, y, f)``: the terms of each row without NULLs as one array, its label and its fold.
+
+    An iterative fit reads one column instead of one for each term, which matters with hundreds of them.
+    """
+    of = f"CAST({_quoted(fold)} AS LONG)" if fold else f"{_WHOLE + 1}L"
+    rows = df.selectExpr(*_as_doubles(terms), f"CAST({_quoted(label)} AS DOUBLE) AS y", f"{of} AS f").dropna()
+    return rows.selectExpr(f"CAST(array({', '.join(f'c{i}' for i in range(len(terms)))}) AS array<double>) AS x", "y", "f")
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], q: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``[1, x]`` with ``q`` columns, label and fold of each batch of packed rows."""
+    for batch in batches:
+        n = batch.num_rows
+        if n:
+            x = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(n, q - 1)
+            yield np.hstack([np.ones((n, 1)), x]), batch.column(1).to_numpy(), batch.column(2).to_numpy()
+
+
+def _task_sums(rows: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], dict[int, np.ndarray]]) -> dict[int, np.ndarray]:
+    """The vectors by key that ``partial`` forms of each task's rows, added up over all tasks.
+
+    They are cut into pieces, which tasks add up side by side; the driver receives every sum once.
+    """
+    def table(sums: dict[tuple[int, int], np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([
+            pa.array([k for k, _ in sums], pa.int64()), pa.array([at for _, at in sums], pa.int32()),
+            pa.array(list(sums.values()), pa.list_(pa.float64()))], names=["key", "at", "part"])
+
+    def cut(batches):
+        yield table({(k, at): v[at: at + _PIECE] for k, v in partial(batches).items() for at in range(0, len(v), _PIECE)})
+
+    def add(batches):
+        sums: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            for k, at, part in zip(*(batch.column(i) for i in range(3))):
+                place, values = (k.as_py(), at.as_py()), part.values.to_numpy()
+                sums[place] = sums[place] + values if place in sums else values
+        yield table(sums)
+
+    kind = "key long, at int, part array<double>"
+    added = rows.mapInArrow(cut, kind).repartition("key", "at").mapInArrow(add, kind).toArrow().sort_by([("key", "ascending"), ("at", "ascending")])
+    found: dict[int, list[np.ndarray]] = {}
+    for k, part in zip(added["key"].to_pylist(), added["part"]):
+        found.setdefault(k, []).append(part.values.to_numpy())
+    return {k: np.concatenate(parts) for k, parts in found.items()}
+
+
+def _symmetric(upper: np.ndarray, q: int) -> np.ndarray:
+    """The ``q`` x ``q`` matrix whose upper triangle, row by row, is ``upper``."""
+    out = np.zeros((q, q))
+    out[np.triu_indices(q)] = upper
+    return out + np.triu(out, 1).T
+
+
+def _packed_gram(rows: DataFrame, q: int) -> dict[int, tuple[int, np.ndarray]]:
+    """Row count and Gram matrix of ``[1, x]`` by fold of packed rows."""
+    upper = np.triu_indices(q)
 
     def partial(batches):
-        info = np.zeros((q, q))
-        score = np.zeros(q)
-        dev = 0.0
-        max_eta = 0.0
-        n = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.hstack([np.ones((len(pdf), 1)), pdf[names].to_numpy(dtype=float)])
-            y = pdf["y"].to_numpy(dtype=float)
-            eta = x @ b
-            p = 1 / (1 + np.exp(-eta))
-            w = p * (1 - p)
-            info += (x * w[:, None]).T @ x
-            score += x.T @ (y - p)
-            dev += -2 * float(np.sum(y * -np.logaddexp(0, -eta) + (1 - y) * -np.logaddexp(0, eta)))
-            max_eta = max(max_eta, float(np.max(np.abs(eta))))
-            n += len(pdf)
-        vec = np.concatenate([info.ravel(), score, [dev, max_eta, n]])
-        yield pd.DataFrame({"i": np.arange(len(vec)), "v": vec})
-
-    parts = rows.mapInPandas(partial, "i int, v double")
-    agg = parts.groupBy("i").agg(F.sum("v").alias("s"), F.max("v").alias("m")).collect()
-    s = np.zeros(q * q + q + 3)
-    m = np.zeros(q * q + q + 3)
-    for r in agg:
-        s[r["i"]] = r["s"]
-        m[r["i"]] = r["m"]
-    info = s[:q * q].reshape(q, q)
-    score = s[q * q:q * q + q]
-    return info, score, float(s[q * q + q]), float(m[q * q + q + 1]), int(s[q * q + q + 2])
+        sums: dict[int, np.ndarray] = {}
+        for x, _, f in _blocks(batches, q):
+            for k in np.unique(f):
+                own = x[f == k]
+                sums[int(k)] = sums.get(int(k), 0) + (own.T @ own)[upper]
+        return sums
+
+    return {k: (round(v[0]), _symmetric(v, q)) for k, v in sorted(_task_sums(rows, partial).items())}
+
+
+def _logit_pass(rows: DataFrame, betas: Mapping[int, np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray, float, int]]:
+    """One Newton pass over packed rows for several models: information matrix, score, deviance and row count of each.
+
+    Model k learns from the rows of all folds but k, so each row adds to every model but its own fold's.
+    """
+    coefs = {k: np.array(b, dtype=float) for k, b in betas.items()}
+    q = len(next(iter(coefs.values())))
+    upper = np.triu_indices(q)
+    cells = len(upper[0])
+
+    def partial(batches):
+        sums = {k: np.zeros(cells + q + 2) for k in coefs}
+        for x_all, y_all, f in _blocks(batches, q):
+            for k, beta in coefs.items():
+                x, y = x_all[f != k], y_all[f != k]
+                eta = x @ beta
+                p = 1 / (1 + np.exp(-eta))
+                deviance = 2 * np.sum(y * np.logaddexp(0, -eta) + (1 - y) * np.logaddexp(0, eta))
+                sums[k] += np.concatenate([((x * (p * (1 - p))[:, None]).T @ x)[upper], x.T @ (y - p), [deviance, len(y)]])
+        return sums
+
+    found = _task_sums(rows, partial)
+    none = np.zeros(cells + q + 2)
+    return {k: (_symmetric(v[:cells], q), v[cells:-2], float(v[-2]), round(v[-1])) for k, v in ((k, found.get(k, none)) for k in coefs)}
 
 
 def single_class_levels(df: DataFrame, label: str, dummies: Sequence[str]) -> list[str]:
@@ -396,16 +458,16 @@ def fit_logit(df: DataFrame, label: str, terms: Sequence[str], max_iter: int = 5
     has settled (:func:`still_moving`). A step that raises the deviance is halved.
     """
     terms = list(terms)
-    design = df.select(*[F.col(f"`{t}`").cast("double").alias(t) for t in terms],
-                       F.col(label).cast("double").alias(label)).dropna().persist(StorageLevel.MEMORY_AND_DISK)
+    names = [INTERCEPT] + terms
+    design = _packed(df, label, terms).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows, g = gram(design, terms)[None]
-        names = [INTERCEPT] + terms
+        rows, g = _packed_gram(design, len(names)).get(_WHOLE + 1, (0, np.zeros((len(names), len(names)))))
         aliased = set(aliased_columns(g, names))
         kept = [t for t in terms if t not in aliased]
         own = [0, *[1 + terms.index(t) for t in kept]]
         g = g[np.ix_(own, own)]
-        if factor_dummies and single_class_levels(design, label, [d for d in factor_dummies if d in kept]):
+        dummies = [d for d in factor_dummies if d in kept]
+        if factor_dummies and single_class_levels(design.select("y", *[F.col("x")[terms.index(d)].alias(d) for d in dummies]), "y", dummies):
             return LogitFit([INTERCEPT] + kept, None, None, False, True, 0, sorted(aliased))
         beta = np.zeros(len(kept) + 1)
         step = np.zeros(len(kept) + 1)
@@ -415,7 +477,10 @@ def fit_logit(df: DataFrame, label: str, terms: Sequence[str], max_iter: int = 5
         info = None
         it = 0
         for it in range(1, max_iter + 1):
-            info, score, dev, _, n = _logit_pass(design, kept, label, beta)
+            everywhere = np.zeros(len(names))
+            everywhere[own] = beta
+            info, score, dev, n = _logit_pass(design, {_WHOLE: everywhere})[_WHOLE]
+            info, score = info[np.ix_(own, own)], score[own]
             if n == 0:
                 break
             if abs(dev_old - dev) <= tol * (abs(dev) + 0.1):
@@ -591,119 +656,74 @@ def _penalized_quadratic(info: np.ndarray, score: np.ndarray, gamma0: np.ndarray
     return g
 
 
-def fit_lasso_logit(df: DataFrame, label: str, terms: Sequence[str], lam: float, max_iter: int = 100,
-                    tol: float = 1e-10, start: tuple[float, np.ndarray] | None = None,
-                    persisted: bool = False) -> tuple[float, np.ndarray, bool]:
-    """L1-penalised logistic regression: minimises mean deviance / 2 + lam x sum |b_j|.
+def lasso_logit_paths(df: DataFrame, label: str, terms: Sequence[str], lams: Sequence[float], fold: str | None = None,
+                      max_iter: int = 100, tol: float = 1e-10) -> dict[int | None, list[tuple[float, np.ndarray, bool]]]:
+    """L1-penalised logistic regressions: each minimises mean deviance / 2 + lam x sum |b_j|.
+
+    Without ``fold`` there is one model, keyed None; with it, one for each fold, which learns
+    from all other folds. Returns for each model and penalty, in order, the intercept,
+    the slopes on the original scale and whether the fit converged. Folds without other rows have no model.
 
-    Features are standardised by mean and population sd (constant ones get
+    Features are standardised by mean and population sd of the model's own rows (constant ones get
     0); the intercept is unpenalised. Proximal Newton: every step is one
-    distributed pass giving the information matrix and score (p x p, bounded
-    by the design width); the penalised quadratic model is then solved on the
-    driver by coordinate descent, with step halving if the objective rises.
-    Returns intercept, slopes on the original scale, and whether it converged.
-    ``start`` (intercept, slopes) warm-starts a penalty path; ``persisted``
-    says ``df`` is already a persisted, NULL-free design of these columns.
+    distributed pass for all models together, giving information matrices and scores (p x p, bounded
+    by the design width); the penalised quadratic models are then solved on the
+    driver by coordinate descent, with step halving if the objective rises. Each penalty starts from the solution of the one before.
     """
-    terms = list(terms)
-    rows = df if persisted else df.select(*[F.col(f"`{t}`").cast("double").alias(t) for t in terms],
-                                          F.col(label).cast("double").alias(label)).dropna().persist(
-        StorageLevel.MEMORY_AND_DISK)
+    q = len(terms) + 1
+    rows = _packed(df, label, terms, fold).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n, g = gram(rows, terms)[None]
-        if n == 0:
-            return float("nan"), np.zeros(len(terms)), False
-        mean = g[0, 1:] / n
-        var = np.maximum(np.diag(g)[1:] / n - mean * mean, 0.0)
-        sd = np.sqrt(var)
-        active = sd > 1e-12 * np.maximum(1.0, np.abs(mean))
-        scale = np.where(active, sd, 1.0)
-        q = len(terms) + 1
-        # [1, z] = [1, x] A  with  z_j = (x_j - m_j) / s_j
-        a = np.eye(q)
-        a[0, 1:] = -mean / scale
-        a[1:, 1:] = np.diag(1.0 / scale)
-
-        def to_x(gamma: np.ndarray) -> np.ndarray:
-            return a @ gamma
-
-        gamma = np.zeros(q)
-        if start is not None:
-            gamma[1:] = np.where(active, np.asarray(start[1], dtype=float) * scale, 0.0)
-            gamma[0] = float(start[0]) + float(np.sum(np.where(active, np.asarray(start[1], dtype=float), 0.0) * mean))
-        objective_old = math.inf
-        converged = False
-        last = None
-        for _ in range(max_iter):
-            beta = to_x(gamma)
-            info, score, dev, _, m = _logit_pass(rows, terms, label, beta)
-            objective = dev / (2 * m) + lam * float(np.sum(np.abs(gamma[1:])))
-            if objective > objective_old + 1e-12 * abs(objective_old) and last is not None:
-                gamma = (gamma + last) / 2
-                continue
-            if abs(objective_old - objective) <= tol * (abs(objective) + 1e-3):
-                converged = True
-                break
-            objective_old = objective
-            last = gamma
-            info_z = a.T @ info @ a / m
-            score_z = a.T @ score / m
-            gamma = _penalized_quadratic(info_z, score_z, gamma, lam, active, tol * 1e-3)
-        beta = to_x(gamma)
-        return float(beta[0]), np.where(active, beta[1:], 0.0), converged
+        per_fold = _packed_gram(rows, q)
+        everything = (sum(n for n, _ in per_fold.values()), sum(g for _, g in per_fold.values()))
+        left = {f: (everything[0] - n, everything[1] - g) for f, (n, g) in per_fold.items()} if fold else {_WHOLE: everything}
+        setup = {}
+        for f, (n, g) in left.items():
+            if n:
+                mean = g[0, 1:] / n
+                sd = np.sqrt(np.maximum(np.diag(g)[1:] / n - mean * mean, 0.0))
+                active = sd > 1e-12 * np.maximum(1.0, np.abs(mean))
+                scale = np.where(active, sd, 1.0)
+                # [1, z] = [1, x] A  with  z_j = (x_j - m_j) / s_j
+                a = np.eye(q)
+                a[0, 1:] = -mean / scale
+                a[1:, 1:] = np.diag(1.0 / scale)
+                setup[f] = (a, active)
+        gamma = {f: np.zeros(q) for f in setup}
+        paths: dict[int | None, list[tuple[float, np.ndarray, bool]]] = {f: [] for f in setup}
+        for lam in lams:
+            state = {f: {"old": math.inf, "last": None, "done": False} for f in setup}
+            for _ in range(max_iter):
+                todo = [f for f in setup if not state[f]["done"]]
+                if not todo:
+                    break
+                sums = _logit_pass(rows, {f: setup[f][0] @ gamma[f] for f in todo})
+                for f in todo:
+                    a, active = setup[f]
+                    info, score, dev, m = sums[f]
+                    st = state[f]
+                    objective = dev / (2 * m) + lam * float(np.sum(np.abs(gamma[f][1:])))
+                    if objective > st["old"] + 1e-12 * abs(st["old"]) and st["last"] is not None:
+                        gamma[f] = (gamma[f] + st["last"]) / 2
+                        continue
+                    if abs(st["old"] - objective) <= tol * (abs(objective) + 1e-3):
+                        st["done"] = True
+                        continue
+                    st["old"], st["last"] = objective, gamma[f]
+                    gamma[f] = _penalized_quadratic(a.T @ info @ a / m, a.T @ score / m, gamma[f], lam, active, tol * 1e-3)
+            for f, (a, active) in setup.items():
+                beta = a @ gamma[f]
+                paths[f].append((float(beta[0]), np.where(active, beta[1:], 0.0), state[f]["done"]))
+        if fold:
+            return paths
+        return {None: paths.get(_WHOLE, [(float("nan"), np.zeros(len(terms)), False) for _ in lams])}
     finally:
-        if not persisted:
-            rows.unpersist()
-
-
-def _logit_pass_by_fold(rows: DataFrame, cols: list[str], label: str, fold: str,
-                        betas: Mapping[int, np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray, float, int]]:
-    """One pass giving every fold model's information matrix, score, deviance, row count and largest |eta|.
+        rows.unpersist()
 
-    The model of fold f trains on the rows of all other folds, so each row
-    adds to the sums of every model but its own fold's.
-    """
-    names = [f"c{i}" for i in range(len(cols))]
-    data = rows.selectExpr(*_as_doubles(cols), f"CAST({_quoted(label)} AS DOUBLE) AS y", f"CAST({_quoted(fold)} AS LONG) AS f")
-    q = len(cols) + 1
-    folds = sorted(betas)
-    coefs = {f: np.asarray(betas[f], dtype=float) for f in folds}
 
-    def partial(batches):
-        acc = {f: [np.zeros((q, q)), np.zeros(q), 0.0, 0, 0.0] for f in folds}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.hstack([np.ones((len(pdf), 1)), pdf[names].to_numpy(dtype=float)])
-            y = pdf["y"].to_numpy(dtype=float)
-            own = pdf["f"].to_numpy()
-            for f in folds:
-                m = own != f
-                if not m.any():
-                    continue
-                xm, ym = x[m], y[m]
-                eta = xm @ coefs[f]
-                p = 1 / (1 + np.exp(-eta))
-                a = acc[f]
-                a[0] += (xm * (p * (1 - p))[:, None]).T @ xm
-                a[1] += xm.T @ (ym - p)
-                a[2] += -2 * float(np.sum(ym * -np.logaddexp(0, -eta) + (1 - ym) * -np.logaddexp(0, eta)))
-                a[3] += int(m.sum())
-                a[4] = max(a[4], float(np.max(np.abs(eta))))
-        for f, (info, score, dev, n, top) in acc.items():
-            vec = np.concatenate([info.ravel(), score, [dev, n, top]])
-            at = np.flatnonzero(vec)  # dummies and their products leave most cells of a wide design at zero
-            yield pd.DataFrame({"fold": f, "i": at, "v": vec[at]})
-
-    parts = data.mapInPandas(partial, "fold long, i int, v double")
-    out = {f: np.zeros(q * q + q + 3) for f in folds}
-    sums = parts.groupBy("fold", "i").agg(F.sum("v").alias("v"), F.max("v").alias("m")).toArrow()
-    fold_of, at, total, top = (sums[c].to_numpy() for c in ("fold", "i", "v", "m"))
-    for f, own in out.items():
-        mine = fold_of == f
-        own[at[mine]] = np.where(at[mine] == q * q + q + 2, top[mine], total[mine])
-    return {f: (v[:q * q].reshape(q, q), v[q * q:q * q + q], float(v[q * q + q]), int(v[q * q + q + 1]),
-                float(v[q * q + q + 2])) for f, v in out.items()}
+def fit_lasso_logit(df: DataFrame, label: str, terms: Sequence[str], lam: float, max_iter: int = 100,
+                    tol: float = 1e-10) -> tuple[float, np.ndarray, bool]:
+    """Intercept, slopes and convergence of one L1 logit; see :func:`lasso_logit_paths`. Without rows the intercept is NaN."""
+    return lasso_logit_paths(df, label, terms, [lam], None, max_iter, tol)[None][0]
 
 
 def logit_by_fold(df: DataFrame, label: str, terms: Sequence[str], fold: str, factor_dummies: Sequence[str] = (),
@@ -716,11 +736,9 @@ def logit_by_fold(df: DataFrame, label: str, terms: Sequence[str], fold: str, fa
     """
     terms = list(terms)
     names = [INTERCEPT] + terms
-    rows = df.select(*[F.col(f"`{t}`").cast("double").alias(t) for t in terms],
-                     F.col(label).cast("double").alias(label), F.col(fold).cast("long").alias(fold)) \
-        .dropna().persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _packed(df, label, terms, fold).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        per_fold = gram(rows, terms, group=fold)
+        per_fold = _packed_gram(rows, len(names))
         total = sum(m for _, m in per_fold.values())
         keep, aliased = {}, {}
         for f, (_, gf) in per_fold.items():
@@ -730,19 +748,20 @@ def logit_by_fold(df: DataFrame, label: str, terms: Sequence[str], fold: str, fa
         blocked = set()
         dummies = [d for d in factor_dummies if d in terms]
         if dummies:
-            y = F.col(label)
+            y = F.col("y")
             base = F.lit(True)
+            value = {d: F.col("x")[terms.index(d)] for d in dummies}
             for d in dummies:
-                base = base & (F.col(d) == 0)
-            levels = [(d, F.col(d) == 1) for d in dummies] + [("(baseline)", base)]
-            counts = rows.groupBy(fold).agg(*[x for i, (_, c) in enumerate(levels) for x in (
+                base = base & (value[d] == 0)
+            levels = [(d, value[d] == 1) for d in dummies] + [("(baseline)", base)]
+            counts = rows.groupBy("f").agg(*[x for i, (_, c) in enumerate(levels) for x in (
                 F.count_if(c).alias(f"n{i}"), F.sum(F.when(c, y)).alias(f"p{i}"))]).collect()
             for f in per_fold:
                 for i, (d, _) in enumerate(levels):
                     if d != "(baseline)" and names.index(d) not in keep[f]:
                         continue
-                    n = sum(r[f"n{i}"] for r in counts if r[fold] != f)
-                    p = sum(r[f"p{i}"] or 0.0 for r in counts if r[fold] != f)
+                    n = sum(r[f"n{i}"] for r in counts if r["f"] != f)
+                    p = sum(r[f"p{i}"] or 0.0 for r in counts if r["f"] != f)
                     if n and (p == 0 or p == n):
                         blocked.add(f)
         beta = {f: np.zeros(len(names)) for f in per_fold}
@@ -753,9 +772,9 @@ def logit_by_fold(df: DataFrame, label: str, terms: Sequence[str], fold: str, fa
             todo = [f for f in per_fold if not state[f]["done"]]
             if not todo:
                 break
-            sums = _logit_pass_by_fold(rows, terms, label, fold, {f: beta[f] for f in todo})
+            sums = _logit_pass(rows, {f: beta[f] for f in todo})
             for f in todo:
-                info, score, dev, _, _ = sums[f]
+                info, score, dev, _ = sums[f]
                 st, k = state[f], keep[f]
                 st["info"], st["it"] = info, it
                 if abs(st["old"] - dev) <= tol * (abs(dev) + 0.1):
@@ -794,66 +813,6 @@ def logit_by_fold(df: DataFrame, label: str, terms: Sequence[str], fold: str, fa
         rows.unpersist()
 
 
-def lasso_logit_paths_by_fold(df: DataFrame, label: str, terms: Sequence[str], fold: str, lams: Sequence[float],
-                              max_iter: int = 100, tol: float = 1e-10) -> dict[int, list[tuple[float, np.ndarray]]]:
-    """The L1-logit penalty path of every cross-validation fold model, all folds in lockstep.
-
-    Same objective and standardisation as :func:`fit_lasso_logit`, each fold
-    model standardised by its own training rows. Every proximal Newton step
-    is one pass over the rows for all folds together, and each penalty starts
-    from the previous penalty's solution. Returns, per fold, (intercept,
-    slopes) for each penalty in order.
-    """
-    terms = list(terms)
-    rows = df.select(*[F.col(f"`{t}`").cast("double").alias(t) for t in terms],
-                     F.col(label).cast("double").alias(label), F.col(fold).cast("long").alias(fold)) \
-        .dropna().persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        per_fold = gram(rows, terms, group=fold)
-        total = sum(m for _, m in per_fold.values())
-        n_total = sum(n for n, _ in per_fold.values())
-        q = len(terms) + 1
-        setup = {}
-        for f, (nf, gf) in per_fold.items():
-            g, n = total - gf, n_total - nf
-            mean = g[0, 1:] / n
-            sd = np.sqrt(np.maximum(np.diag(g)[1:] / n - mean * mean, 0.0))
-            active = sd > 1e-12 * np.maximum(1.0, np.abs(mean))
-            scale = np.where(active, sd, 1.0)
-            a = np.eye(q)
-            a[0, 1:] = -mean / scale
-            a[1:, 1:] = np.diag(1.0 / scale)
-            setup[f] = (a, active)
-        gamma = {f: np.zeros(q) for f in setup}
-        paths: dict[int, list[tuple[float, np.ndarray]]] = {f: [] for f in setup}
-        for lam in lams:
-            state = {f: {"old": math.inf, "last": None, "done": False} for f in setup}
-            for _ in range(max_iter):
-                todo = [f for f in setup if not state[f]["done"]]
-                if not todo:
-                    break
-                sums = _logit_pass_by_fold(rows, terms, label, fold, {f: setup[f][0] @ gamma[f] for f in todo})
-                for f in todo:
-                    a, active = setup[f]
-                    info, score, dev, m, _ = sums[f]
-                    st = state[f]
-                    objective = dev / (2 * m) + lam * float(np.sum(np.abs(gamma[f][1:])))
-                    if objective > st["old"] + 1e-12 * abs(st["old"]) and st["last"] is not None:
-                        gamma[f] = (gamma[f] + st["last"]) / 2
-                        continue
-                    if abs(st["old"] - objective) <= tol * (abs(objective) + 1e-3):
-                        st["done"] = True
-                        continue
-                    st["old"], st["last"] = objective, gamma[f]
-                    gamma[f] = _penalized_quadratic(a.T @ info @ a / m, a.T @ score / m, gamma[f], lam, active)
-            for f, (a, active) in setup.items():
-                beta = a @ gamma[f]
-                paths[f].append((float(beta[0]), np.where(active, beta[1:], 0.0)))
-        return paths
-    finally:
-        rows.unpersist()
-
-
 # --------------------------------------------------------------------------- smoothers
 
 def _loess_radii(cells: DataFrame, grid: Sequence[float], q: int, n: int) -> list[float]:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from tabpredict.operators.linear import (
     fit_lasso_logit,
     fit_logit,
     gram,
+    lasso_logit_paths,
     linear_predictor,
     loess_grid,
     marginal_effect_errors,
@@ -274,19 +276,11 @@ def drop_aliased(spark: SparkSession, folder: str, year: int = 2012) -> DataFram
 def lasso_logit_path(spark: SparkSession, folder: str) -> DataFrame:
     """Non-zero coefficient counts along the ten-point penalty grid of the L1 logit.
 
-    The design is persisted once and each penalty starts from the previous
-    solution, so the path costs a few passes per penalty.
+    Each penalty starts from the previous solution, so the path costs a few passes per penalty.
     """
-    from pyspark import StorageLevel
     design = growth_design(growth_sample(spark, folder))
-    data = design.frame.select(*[F.col(f"`{t}`").cast("double").alias(t) for t in design.terms],
-                               F.col("label").cast("double")).dropna().persist(StorageLevel.MEMORY_AND_DISK)
-    rows, start = [], None
-    for lam in LASSO_LOGIT_GRID:
-        b0, slopes, ok = fit_lasso_logit(data, "label", design.terms, lam, start=start, persisted=True)
-        start = (b0, slopes)
-        rows.append((float(lam), float(b0), int(sum(1 for b in slopes if b != 0)), ok))
-    data.unpersist()
+    path = lasso_logit_paths(design.frame, "label", design.terms, LASSO_LOGIT_GRID)[None]
+    rows = [(float(lam), b0, int(np.count_nonzero(slopes)), ok) for lam, (b0, slopes, ok) in zip(LASSO_LOGIT_GRID, path)]
     return spark.createDataFrame(rows, "penalty double, intercept double, nonzero int, converged boolean")
 
 

@@ -144,7 +144,7 @@ def test_forest_attributions_add_up_to_spark_predictions(spark, forest_data):
 
 
 def test_fold_paths_in_lockstep_equal_separate_fits(spark):
-    from tabpredict.operators.linear import lasso_logit_paths_by_fold
+    from tabpredict.operators.linear import lasso_logit_paths
     rng = np.random.default_rng(6)
     x = rng.normal(size=(300, 2))
     y = (rng.uniform(size=300) < 1 / (1 + np.exp(-(x[:, 0] + 0.5)))).astype(float)
@@ -152,9 +152,10 @@ def test_fold_paths_in_lockstep_equal_separate_fits(spark):
     df = spark.createDataFrame([(float(a), float(b), float(c), int(f)) for (a, b), c, f in zip(x, y, fold)],
                                "a double, b double, y double, fold long").repartition(4)
     lams = [0.05, 0.01, 0.001]
-    paths = lasso_logit_paths_by_fold(df, "y", ["a", "b"], "fold", lams)
+    paths = lasso_logit_paths(df, "y", ["a", "b"], lams, "fold")
     for f in range(3):
-        for lam, (b0, b) in zip(lams, paths[f]):
+        for lam, (b0, b, converged) in zip(lams, paths[f]):
+            assert converged
             b0_alone, b_alone, _ = fit_lasso_logit(df.where(f"fold != {f}"), "y", ["a", "b"], lam)
             assert b0 == pytest.approx(b0_alone, abs=1e-6)
             np.testing.assert_allclose(b, b_alone, atol=1e-6)
