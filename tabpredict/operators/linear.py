@@ -603,7 +603,7 @@ def lasso_path(g: np.ndarray, n: int, lambdas: Sequence[float], tol: float = 1e-
     Works from the Gram matrix alone (covariance updates), so a whole penalty
     path costs one pass over the data. Features are standardised by mean and
     population sd; constant features get coefficient 0. Returns, per lambda,
-    intercept and slopes on the original scale.
+    intercept and slopes on the original scale. A fit that does not settle raises an error.
     """
     mean, sd, cxx, cxy, ybar = _standardized_system(g, n)
     active = sd > 1e-12
@@ -625,6 +625,9 @@ def lasso_path(g: np.ndarray, n: int, lambdas: Sequence[float], tol: float = 1e-
                 beta[j] = new
             if delta < tol:
                 break
+        else:
+            if delta > 1e-6 * max(1.0, float(np.max(np.abs(beta)))):
+                raise RuntimeError(f"the LASSO with penalty {lam} did not converge in {max_iter} rounds")
         b = np.where(active, beta / scale, 0.0)
         slopes.append(b.copy())
         intercepts.append(float(ybar - mean @ b))

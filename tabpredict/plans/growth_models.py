@@ -298,7 +298,8 @@ FP_COST, FN_COST = 1000.0, 5000.0
 PROB_FOREST_MTRY = (5, 6, 7)
 PROB_FOREST_MIN_NODE = (10, 15)
 # Growth ends at the minimum node size; 30 levels are the most MLlib grows.
-FOREST_TREES, FOREST_DEPTH = 100, 30
+# Grid points are compared with 100 trees; the chosen forest is grown with 500.
+FOREST_TREES, FINAL_TREES, FOREST_DEPTH = 100, 500, 30
 VOTE_TREES = 101
 # Industry segments by pooled two-digit code: manufacturing 26 to 33, accommodation and food services 55 and 56.
 # All other firms form a segment of their own.

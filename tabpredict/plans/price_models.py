@@ -67,7 +67,8 @@ DEFAULT_PENALTY = 0.05
 FOREST_MTRY = (5, 7, 9)
 FOREST_MIN_NODE = (5, 10)
 # Growth ends at the minimum node size; 30 levels are the most MLlib grows.
-FOREST_TREES, FOREST_DEPTH = 50, 30
+# Grid points are compared, and forests explained, with 50 trees; forests that a study judges on other rows have 500.
+FOREST_TREES, FINAL_TREES, FOREST_DEPTH = 50, 500, 30
 # Boosting: 1, 3 and 4 levels hold trees of 1, 5 and 10 splits; each model is judged at every tree count; learning rate 0.1.
 BOOST_DEPTHS = (1, 3, 4)
 BOOST_TREES = tuple(range(200, 501, 50))
@@ -377,7 +378,7 @@ def listing_price_study(spark: SparkSession, folder: str) -> DataFrame:
         boost_search = pool.submit(boosting_cv, data, names)
         frows, best = forest_search.result()
         brows, bbest = boost_search.result()
-        forest_fit = pool.submit(_forest(best["mtry"], best["min_node"]).fit, data)
+        forest_fit = pool.submit(_forest(best["mtry"], best["min_node"], FINAL_TREES).fit, data)
         boost_fit = pool.submit(boosted, everything, names, [(bbest["depth"], -1)], [bbest["trees"]])
         model, final = forest_fit.result(), boost_fit.result()
     n, rmse, root_sse = _holdout_metrics(model.transform(hold_data))
@@ -412,7 +413,7 @@ def listing_snapshot_validation(spark: SparkSession, folder: str, fit_on: str =
     data, names, levels = tree_frame(train)
     data = stored_for_fitting(data)
     other_data, _, _ = tree_frame(other, levels)
-    rf = _forest(7, 5).fit(data)
+    rf = _forest(7, 5, FINAL_TREES).fit(data)
     marked = lambda frame, fold: frame.select(*names, LABEL, F.lit(fold).alias("fold"))
     found = boosted(marked(data, 0).unionByName(marked(other_data, 1)), names, [(max(BOOST_DEPTHS), 1)], [max(BOOST_TREES)])
     boosting = found.predictions(spark, 0)
