@@ -174,14 +174,15 @@ def listing_latest_state(spark: SparkSession, folder: str) -> DataFrame:
 FIRM_KEY = ["comp_id", "year"]
 FIRM_COLUMNS = [f.name for f in FIRM_PANEL_SCHEMA.fields]
 DUPLICATE_COUNTS = ["incoming", "repeated_in_batch", "already_stored"]
+ARRIVAL = "_arrival"
 
 
 def merge_panel(incoming: DataFrame, existing: DataFrame | None) -> DataFrame:
-    """Per (firm, year): the incoming row if there is one (exact copies collapse), else the stored row."""
-    rows = incoming.select(*FIRM_COLUMNS, F.lit(1).alias("_batch"))
+    """Per (firm, year): the incoming row that arrived last if there is one (exact copies collapse), else the stored row."""
+    rows = incoming.select(*FIRM_COLUMNS, F.lit(1).alias("_batch"), ARRIVAL)
     if existing is not None:
-        rows = rows.unionByName(existing.select(*FIRM_COLUMNS, F.lit(0).alias("_batch")))
-    best = F.max_by(F.struct(*FIRM_COLUMNS), F.col("_batch"))
+        rows = rows.unionByName(existing.select(*FIRM_COLUMNS, F.lit(0).alias("_batch")), allowMissingColumns=True)
+    best = F.max_by(F.struct(*FIRM_COLUMNS), F.struct("_batch", ARRIVAL))
     return rows.groupBy(*FIRM_KEY).agg(best.alias("r")).select("r.*")
 
 
@@ -197,8 +198,12 @@ def duplicate_counts(incoming: DataFrame, existing: DataFrame | None) -> dict[st
 
 
 def upsert_panel_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> dict[str, int]:
-    """Merge one delivery of firm-year rows; the later delivery wins. Returns the duplicate report."""
-    batch = batch.select(*FIRM_COLUMNS).persist()
+    """Merge a batch of firm-year rows; the later delivery wins. Returns the duplicate report.
+
+    A batch of several deliveries has the time of each row's arrival in the column ``_arrival``.
+    """
+    arrival = F.col(ARRIVAL) if ARRIVAL in batch.columns else F.lit(None).cast("timestamp").alias(ARRIVAL)
+    batch = batch.select(*FIRM_COLUMNS, arrival).persist()
     years = [r[0] for r in batch.select("year").distinct().collect()]
     report = duplicate_counts(batch, read_keyed(spark, table_path, years))
     upsert(spark, table_path, batch, "year", lambda inc, ex: merge_panel(inc, ex).select(*FIRM_COLUMNS))
@@ -207,9 +212,12 @@ def upsert_panel_batch(spark: SparkSession, table_path: str, batch: DataFrame) -
 
 
 def panel_upsert_into(spark: SparkSession, source: str, table_path: str, checkpoint: str) -> list[dict[str, int]]:
-    """Stream arriving firm-panel files into the keyed panel table (partitioned by year)."""
+    """Stream arriving firm-panel files into the keyed panel table (partitioned by year).
+
+    All waiting files are merged at once, so each year is written once however many files there are.
+    """
     reports: list[dict[str, int]] = []
-    stream = file_stream(spark, source, "firm_panel", FIRM_PANEL_SCHEMA, files_per_batch=1)
+    stream = file_stream(spark, source, "firm_panel", FIRM_PANEL_SCHEMA).withColumn(ARRIVAL, F.col("_metadata.file_modification_time"))
     run_to_end(stream, checkpoint, lambda b, i: reports.append(upsert_panel_batch(spark, table_path, b)))
     return reports
 
@@ -217,7 +225,7 @@ def panel_upsert_into(spark: SparkSession, source: str, table_path: str, checkpo
 def firm_panel_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The firm panel merged into a table keyed by firm and year, one row per key.
 
-    Repeated rows of each delivery are counted in the report ``firm_panel_upsert``.
+    Repeated rows of each batch are counted in the report ``firm_panel_upsert``.
     """
     root = scratch_path(spark, "firm-panel-upsert")
     counts = [tuple(r[c] for c in DUPLICATE_COUNTS) for r in panel_upsert_into(spark, folder, f"{root}/table", f"{root}/checkpoint")]

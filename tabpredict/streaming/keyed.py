@@ -80,12 +80,12 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, partition_col: s
         raise RuntimeError(f"another writer has changed {path}")
 
 
-def file_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int | None = None):
-    """Stream the Parquet files named ``<name>*.parquet`` that arrive in ``folder``, with a declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+def file_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType):
+    """Stream the deliveries ``<name>*.parquet`` that arrive in ``folder``, with a declared schema.
+
+    A delivery is one Parquet file, or a folder of them as Spark writes it.
+    """
+    return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def run_to_end(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None],

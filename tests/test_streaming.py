@@ -4,6 +4,7 @@ All rows are made up for the test.
 """
 
 import datetime as dt
+import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -139,3 +140,27 @@ def test_an_upsert_that_stops_halfway_leaves_the_old_table_and_can_be_replayed(s
     assert sales() == [(1, 5.0), (2, 7.0)]
     ingest.upsert_panel_batch(spark, table, second)
     assert sales() == [(1, 6.0), (2, 7.0), (3, 1.0)]
+
+
+def deliver(spark, rows, schema, path, in_folder):
+    """A delivery as one file, or as a folder with a file for each row."""
+    if in_folder:
+        path.mkdir()
+    for i, part in enumerate([[row] for row in rows] if in_folder else [rows]):
+        write(spark, part, schema, str(path / f"part-{i}.parquet" if in_folder else path))
+
+
+@pytest.mark.parametrize("in_folder", [False, True])
+def test_panel_deliveries_are_files_or_folders(spark, tmp_path, in_folder):
+    rows = [firm_row(1, 2010, 5.0), firm_row(1, 2010, 5.0), firm_row(2, 2011, 7.0)]
+    deliver(spark, rows, FIRM_PANEL_SCHEMA, tmp_path / "firm_panel.parquet", in_folder)
+    assert sorted(r["sales"] for r in ingest.firm_panel_upsert(spark, str(tmp_path)).collect()) == [5.0, 7.0]
+
+
+def test_of_panel_files_that_wait_together_the_later_wins(spark, tmp_path):
+    for name, sales, time in (("firm_panel-b.parquet", 5.0, 1_000_000_000), ("firm_panel-a.parquet", 6.0, 1_000_000_100)):
+        write(spark, [firm_row(1, 2010, sales)], FIRM_PANEL_SCHEMA, str(tmp_path / name))
+        os.utime(tmp_path / name, (time, time))
+    reports = ingest.panel_upsert_into(spark, str(tmp_path), str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    assert reports == [{"incoming": 2, "repeated_in_batch": 0, "already_stored": 0}]
+    assert [r["sales"] for r in read_keyed(spark, str(tmp_path / "table")).collect()] == [6.0]
