@@ -164,3 +164,12 @@ def test_of_panel_files_that_wait_together_the_later_wins(spark, tmp_path):
     reports = ingest.panel_upsert_into(spark, str(tmp_path), str(tmp_path / "table"), str(tmp_path / "checkpoint"))
     assert reports == [{"incoming": 2, "repeated_in_batch": 0, "already_stored": 0}]
     assert [r["sales"] for r in read_keyed(spark, str(tmp_path / "table")).collect()] == [6.0]
+
+
+@pytest.mark.parametrize("in_folder", [False, True])
+def test_scrape_deliveries_are_files_or_folders(spark, tmp_path, in_folder):
+    day, time = dt.date(2023, 9, 12), dt.datetime(2023, 9, 12)
+    rows = [listing_row(1, day, time, "$10.00"), listing_row(2, day, time, "$20.00")]
+    deliver(spark, rows, LISTINGS_SCHEMA, tmp_path / "listings.parquet", in_folder)
+    assert sorted(r["price"] for r in ingest.listing_latest_state(spark, str(tmp_path)).collect()) == ["$10.00", "$20.00"]
+    assert [r["price_sum"] for r in ingest.listing_scrape_stream(spark, str(tmp_path)).collect()] == [30.0]
