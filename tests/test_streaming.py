@@ -173,3 +173,12 @@ def test_scrape_deliveries_are_files_or_folders(spark, tmp_path, in_folder):
     deliver(spark, rows, LISTINGS_SCHEMA, tmp_path / "listings.parquet", in_folder)
     assert sorted(r["price"] for r in ingest.listing_latest_state(spark, str(tmp_path)).collect()) == ["$10.00", "$20.00"]
     assert [r["price_sum"] for r in ingest.listing_scrape_stream(spark, str(tmp_path)).collect()] == [30.0]
+
+
+@pytest.mark.parametrize("in_folder", [False, True])
+def test_survey_deliveries_are_files_or_folders(spark, tmp_path, in_folder):
+    rows = [survey_row(1, 40, 500.0, 30), survey_row(2, None, 500.0, 30)]
+    deliver(spark, rows, SURVEY_PEOPLE_SCHEMA, tmp_path / "survey_people.parquet", in_folder)
+    assert [r["x"] for r in ingest.wage_sample_stream(spark, str(tmp_path)).collect()] == [1]
+    held = {r["rule"]: r["rows"] for r in ingest.wage_quarantine_report(spark, str(tmp_path)).collect()}
+    assert held == {"hours": 1, "earnings": 0, "age": 0}
