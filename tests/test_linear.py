@@ -6,6 +6,7 @@ import os
 import numpy as np
 import pytest
 
+from tabpredict.operators import linear
 from tabpredict.plans import wage_models
 
 
@@ -76,3 +77,16 @@ def test_wage_study_compares_four_models(spark, folder):
     assert out.model.tolist() == ["model1", "model2", "model3", "model4"]
     assert (out.regressors.diff().dropna() >= 0).all()
     assert out.rmse_cv.notna().all() and (out.rmse_full > 0).all()
+
+
+def test_penalised_quadratic_settles_for_closely_related_columns():
+    """At the minimum, the slope is the penalty where a coefficient is in use, and at most that elsewhere."""
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(3000, 50))[:, rng.integers(0, 50, 200)] + 0.01 * rng.normal(size=(3000, 200))
+    x = np.hstack([np.ones((3000, 1)), (x - x.mean(axis=0)) / x.std(axis=0)])
+    info, score, penalty = x.T @ x / 12000, x.T @ (rng.normal(size=3000) + x[:, 1] - x[:, 5]) / 3000, 0.05
+    found = linear._penalized_quadratic(info, score, np.zeros(201), penalty, np.ones(200, bool), 1e-13)
+    slope = score - info @ found
+    used = np.flatnonzero(found[1:]) + 1
+    assert abs(slope[0]) < 1e-9 and np.abs(slope[1:]).max() < penalty + 1e-9
+    np.testing.assert_allclose(slope[used], penalty * np.sign(found[used]), atol=1e-9)
