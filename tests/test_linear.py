@@ -90,3 +90,11 @@ def test_penalised_quadratic_settles_for_closely_related_columns():
     used = np.flatnonzero(found[1:]) + 1
     assert abs(slope[0]) < 1e-9 and np.abs(slope[1:]).max() < penalty + 1e-9
     np.testing.assert_allclose(slope[used], penalty * np.sign(found[used]), atol=1e-9)
+
+
+def test_aliased_columns_are_found_beside_large_amounts():
+    rng = np.random.default_rng(2)
+    flags, amounts = (rng.random((500, 6)) < 0.3).astype(float), rng.lognormal(12, 2, (500, 4))
+    x = np.column_stack([np.ones(500), amounts, flags, flags[:, 0] + flags[:, 1], amounts[:, 0] - 2 * amounts[:, 1]])
+    names = ["1", *[f"amount{i}" for i in range(4)], *[f"flag{i}" for i in range(6)], "two flags", "two amounts"]
+    assert linear.aliased_columns(x.T @ x, names) == ["two flags", "two amounts"]
