@@ -166,7 +166,10 @@ def listing_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     """The most recent scraped row of every listing, with the number of scrapes it appeared in."""
     root = scratch_path(spark, "listing-latest-state")
     latest_state_into(spark, folder, f"{root}/table", f"{root}/checkpoint")
-    return latest_state_table(read_keyed(spark, f"{root}/table"))
+    rows = read_keyed(spark, f"{root}/table")
+    if rows is None:
+        rows = merge_latest(spark.createDataFrame([], LISTINGS_SCHEMA).withColumn("bucket", F.lit(0)), None)
+    return latest_state_table(rows)
 
 
 # --------------------------------------------------------------------------- firm panel
@@ -230,7 +233,8 @@ def firm_panel_upsert(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "firm-panel-upsert")
     counts = [tuple(r[c] for c in DUPLICATE_COUNTS) for r in panel_upsert_into(spark, folder, f"{root}/table", f"{root}/checkpoint")]
     store_report(spark, "firm_panel_upsert", spark.createDataFrame(counts, ", ".join(f"{c} long" for c in DUPLICATE_COUNTS)))
-    return read_keyed(spark, f"{root}/table").select(*FIRM_COLUMNS)
+    rows = read_keyed(spark, f"{root}/table")
+    return (spark.createDataFrame([], FIRM_PANEL_SCHEMA) if rows is None else rows).select(*FIRM_COLUMNS)
 
 
 # --------------------------------------------------------------------------- SQL statements of the results

@@ -182,3 +182,14 @@ def test_survey_deliveries_are_files_or_folders(spark, tmp_path, in_folder):
     assert [r["x"] for r in ingest.wage_sample_stream(spark, str(tmp_path)).collect()] == [1]
     held = {r["rule"]: r["rows"] for r in ingest.wage_quarantine_report(spark, str(tmp_path)).collect()}
     assert held == {"hours": 1, "earnings": 0, "age": 0}
+
+
+@pytest.mark.parametrize("in_folder", [None, False])
+def test_keyed_tables_are_empty_before_any_row_has_arrived(spark, tmp_path, in_folder):
+    if in_folder is not None:
+        deliver(spark, [], LISTINGS_SCHEMA, tmp_path / "listings.parquet", in_folder)
+        deliver(spark, [], FIRM_PANEL_SCHEMA, tmp_path / "firm_panel.parquet", in_folder)
+    state = ingest.listing_latest_state(spark, str(tmp_path))
+    assert state.columns == [*ingest.LATEST_STATE_COLUMNS, "seen"] and state.collect() == []
+    panel = ingest.firm_panel_upsert(spark, str(tmp_path))
+    assert panel.columns == FIRM_PANEL_SCHEMA.names and panel.collect() == []
