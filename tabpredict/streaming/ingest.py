@@ -71,7 +71,8 @@ def wage_sample_stream(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_counts(spark: SparkSession, quarantine_path: str) -> DataFrame:
     """Rows held back per failed rule; a rule that holds back nothing counts 0."""
     rules = spark.createDataFrame([(name,) for name, _ in SAMPLE_FILTERS], "rule string")
-    held = spark.read.schema("x long, rule string").parquet(quarantine_path).groupBy("rule").count()
+    held = (spark.read.schema("x long, rule string").parquet(quarantine_path) if path_exists(spark, quarantine_path)
+            else spark.createDataFrame([], "x long, rule string")).groupBy("rule").count()
     return rules.join(held, "rule", "left").select("rule", F.coalesce("count", F.lit(0)).cast("long").alias("rows"))
 
 

@@ -193,3 +193,8 @@ def test_keyed_tables_are_empty_before_any_row_has_arrived(spark, tmp_path, in_f
     assert state.columns == [*ingest.LATEST_STATE_COLUMNS, "seen"] and state.collect() == []
     panel = ingest.firm_panel_upsert(spark, str(tmp_path))
     assert panel.columns == FIRM_PANEL_SCHEMA.names and panel.collect() == []
+
+
+def test_every_rule_is_reported_before_any_survey_row_has_arrived(spark, tmp_path):
+    held = {r["rule"]: r["rows"] for r in ingest.wage_quarantine_report(spark, str(tmp_path)).collect()}
+    assert held == {"hours": 0, "earnings": 0, "age": 0}
