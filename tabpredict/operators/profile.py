duplicate_report: compare rows by two 64-bit hashes instead of shuffling them whole

Symptom: duplicate_report moved 3.5 times as much shuffle data as it read, and the share did not fall with larger tables.
Evidence: over 0.10 GB of tables it wrote 358 MB of shuffle data; 272 MB of that were whole survey rows, moved only to count the distinct ones.
Fix: distinct rows are counted by two 64-bit hashes of all their values, with NULLs marked; nested values are still compared as stored.
Effect: at 1 GB of input CPU 475 -> 324 s, shuffle 3.63 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 705 -> 168 MB; at 6 GB of input CPU 2061 -> 1158 s, shuffle 20.57 -> 3.99 GB, spill 15.77 -> 1.02 GB, read 6.43 -> 6.43 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 973 -> 705 MB; with hot keys, at 1 GB of input CPU 454 -> 346 s, shuffle 3.63 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 705 -> 168 MB.

@@ -15,9 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabpredict.functions.scalar import seeded_hash
 from tabpredict.operators.ordered import exact_quantiles
 from tabpredict.operators.sketches import column_sketches, sketch_size, sketch_summary, sketched_quantile
 
+#: Types besides numbers whose values hash alike exactly when grouping takes them for equal.
+_PLAIN_TYPES = (T.StringType(), T.BooleanType(), T.DateType(), T.TimestampType())
+
 
 def _stack(wide: DataFrame, structs: list[Column]) -> DataFrame:
     return wide.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
@@ -194,11 +198,25 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str], limits: tuple[float,
         F.count_if(~inside).alias("outliers"))
 
 
+def row_identity(df: DataFrame, cols: Sequence[str]) -> list[Column]:
+    """Short columns to group by in place of ``cols``; they agree where all of ``cols`` do, NULLs equal to each other.
+
+    Two 64-bit hashes stand for the plain values, so a shuffle moves 16 bytes a row however wide the row is. Among a
+    billion different rows the chance that any two share both hashes is about 1 in 10^20. Nested and other values stay as they are.
+    """
+    kinds = {f.name: f.dataType for f in df.schema}
+    plain = [c for c in cols if isinstance(kinds[c], T.NumericType) or kinds[c] in _PLAIN_TYPES]
+    # A hash skips NULLs: without the flags, (NULL, 1) and (1, NULL) would hash alike.
+    values = [v for c in plain for v in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
+    return [*[seeded_hash(seed, *values).alias(f"_row_hash{seed}") for seed in (1, 2)],
+            *[F.col(f"`{c}`") for c in cols if c not in plain]]
+
+
 def duplicate_counts(df: DataFrame, key: Sequence[str], table_name: str) -> DataFrame:
     """rows, distinct full rows (NULLs equal), distinct keys and keys on more than one row."""
     key = list(key)
     rows = df.agg(F.count(F.lit(1)).alias("rows"))
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+    distinct_rows = df.select(*row_identity(df, df.columns)).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
     per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_c"))
     keys = per_key.agg(F.count(F.lit(1)).alias("key_groups"), F.count_if(F.col("_c") > 1).alias("repeated_keys"))
     out = rows.join(distinct_rows, how="inner", on=F.lit(True)).join(keys, how="inner", on=F.lit(True))
