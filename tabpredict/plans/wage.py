repeat_interviews: group interviews by row hashes instead of shuffling all columns

Symptom: repeat_interviews moved more than four times as much shuffle data as the survey file holds.
Evidence: over 0.05 GB (2,207,333 survey rows) its one shuffle wrote 248 MB, since the window was partitioned by all 22 columns of an interview.
Fix: rows are cut down to row number, household and two 64-bit hashes of the interview before the shuffle; the window groups by these.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 280 -> 241 s, shuffle 2.50 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 218 -> 168 MB; at 6 GB of input CPU 918 -> 594 s, shuffle 15.00 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 3.25 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 252 -> 168 MB; with hot keys, at 1 GB of input CPU 295 -> 242 s, shuffle 2.50 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 218 -> 168 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabpredict.operators.ordered import exact_quantiles
 from tabpredict.operators.curves import quadratic_by_group, with_peak
-from tabpredict.operators.profile import chosen_histograms
+from tabpredict.operators.profile import chosen_histograms, row_identity
 from tabpredict.session import scratch_path, store_report
 from tabpredict.sources.tables import SURVEY_PEOPLE_SCHEMA, read_table, table_path, write_table
 
@@ -269,8 +269,9 @@ FROM feats GROUP BY 1, 2
 def repeat_interviews(spark: SparkSession, folder: str) -> DataFrame:
     """Survey rows that repeat another row in everything but the row number, each with the first row's number."""
     people = read_table(spark, folder, "survey_people")
-    same = Window.partitionBy(*[c for c in people.columns if c != "x"])
-    return (people.withColumn("original_x", F.min("x").over(same)).where("x > original_x").select("x", "original_x", "hhid"))
+    rows = people.select("x", "hhid", *row_identity(people, [c for c in people.columns if c != "x"]))
+    same = Window.partitionBy(*[c for c in rows.columns if c != "x"])
+    return rows.withColumn("original_x", F.min("x").over(same)).where("x > original_x").select("x", "original_x", "hhid")
 
 
 REPEAT_INTERVIEWS_SQL = """
